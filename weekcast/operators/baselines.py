@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekcast.config import DEFAULT, ForecastConfig
-from weekcast.operators.features import U, W
+from weekcast.operators.features import series_window, units
 
 def sba_factor(alpha: float) -> float:
     """Syntetos-Boylan bias correction of Croston's forecast."""
@@ -27,16 +27,16 @@ def sba_factor(alpha: float) -> float:
 
 def _croston_terms(panel: DataFrame, alpha: float) -> DataFrame:
     """Per row: sale number, interval and the exponentially scaled terms of a sale."""
-    sold = U > 0
+    sold = units() > 0
     c = -math.log(1.0 - alpha)
-    prev_sale = F.max(F.when(sold, F.col("t"))).over(W.rowsBetween(Window.unboundedPreceding, -1))
-    n_sale = F.sum(sold.cast("int")).over(W.rowsBetween(Window.unboundedPreceding, 0))
+    prev_sale = F.max(F.when(sold, F.col("t"))).over(series_window().rowsBetween(Window.unboundedPreceding, -1))
+    n_sale = F.sum(sold.cast("int")).over(series_window().rowsBetween(Window.unboundedPreceding, 0))
     q = F.when(prev_sale.isNull(), F.col("t") + 1).otherwise(F.col("t") - prev_sale)
     return (panel.withColumn("_i", F.when(sold, n_sale))
                  .withColumn("_q", F.when(sold, q).cast("double"))
-                 .withColumn("_first_u", F.when(sold & prev_sale.isNull(), U))
+                 .withColumn("_first_u", F.when(sold & prev_sale.isNull(), units()))
                  .withColumn("_first_q", F.when(sold & prev_sale.isNull(), F.col("_q")))
-                 .withColumn("_eu", F.when(sold & prev_sale.isNotNull(), U * F.exp(F.lit(c) * F.col("_i"))))
+                 .withColumn("_eu", F.when(sold & prev_sale.isNotNull(), units() * F.exp(F.lit(c) * F.col("_i"))))
                  .withColumn("_eq", F.when(sold & prev_sale.isNotNull(),
                                           F.col("_q") * F.exp(F.lit(c) * F.col("_i")))))
 
@@ -66,7 +66,7 @@ def croston_backtest(panel: DataFrame, skus: DataFrame | None = None, cfg: Forec
     a, h = cfg.croston_alpha, cfg.horizon
     mh = cfg.croston_min_history if min_history is None else min_history
     base = panel if skus is None else panel.join(skus.select("sku"), "sku", "left_semi")
-    frame = W.rowsBetween(Window.unboundedPreceding, -cfg.gap)
+    frame = series_window().rowsBetween(Window.unboundedPreceding, -cfg.gap)
     fc, _, _ = _croston_from_frame(frame, a, h)
     enough = (F.col("t") - cfg.gap + 1) >= mh
     croston = F.when(enough, F.coalesce(fc, F.lit(0.0))).otherwise(F.lit(0.0))
@@ -97,8 +97,8 @@ def latest_baselines(panel: DataFrame, last_t: int, cfg: ForecastConfig = DEFAUL
     h = cfg.horizon
     t = F.col("t")
     sums = panel.groupBy("sku").agg(
-        F.coalesce(F.sum(F.when(t >= last_t - (h - 1), U)), F.lit(0.0)).alias("naive_last"),
-        F.coalesce(F.avg(F.when(t >= last_t - 3, U)) * h, F.lit(0.0)).alias("ma4_last"))
+        F.coalesce(F.sum(F.when(t >= last_t - (h - 1), units())), F.lit(0.0)).alias("naive_last"),
+        F.coalesce(F.avg(F.when(t >= last_t - 3, units())) * h, F.lit(0.0)).alias("ma4_last"))
     cro = croston_state(panel, cfg).select("sku", F.col("croston").alias("croston_last"),
                                            F.col("sba").alias("sba_last"))
     return sums.join(cro, "sku").select("sku", "naive_last", "ma4_last", "croston_last", "sba_last")

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from weekcast.config import DEFAULT, ForecastConfig
 
-U = F.col("units")
-POS = F.when(U > 0, U)
+def _positive_units() -> Column:
+    return F.when(F.col("units") > 0, F.col("units"))
 
 
 def _stat_aggs() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("n_weeks"),
-        F.count(POS).alias("n_pos"),
-        F.avg(POS).alias("mean_pos"),
-        F.stddev_samp(POS).alias("sd_pos"),
+        F.count(_positive_units()).alias("n_pos"),
+        F.avg(_positive_units()).alias("mean_pos"),
+        F.stddev_samp(_positive_units()).alias("sd_pos"),
     ]
 
 
@@ -50,9 +50,9 @@ def classify_demand(panel: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFram
     train_flag = F.col("iso_year") < cfg.test_year
     stats = panel.groupBy("sku").agg(
         F.count_if(train_flag).alias("n_weeks"),
-        F.count(F.when(train_flag & (U > 0), U)).alias("n_pos"),
-        F.avg(F.when(train_flag & (U > 0), U)).alias("mean_pos"),
-        F.stddev_samp(F.when(train_flag & (U > 0), U)).alias("sd_pos"),
+        F.count(F.when(train_flag & (F.col("units") > 0), F.col("units"))).alias("n_pos"),
+        F.avg(F.when(train_flag & (F.col("units") > 0), F.col("units"))).alias("mean_pos"),
+        F.stddev_samp(F.when(train_flag & (F.col("units") > 0), F.col("units"))).alias("sd_pos"),
     )
     stats = _derive(stats)
     has_sales = F.col("n_pos") > 0

@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from weekcast.config import DEFAULT, ForecastConfig
 from weekcast.functions.exprs import clip
 
-W = Window.partitionBy("sku").orderBy("t")
-U = F.col("units")
-SOLD = U > 0
+def series_window():
+    """The per-SKU window ordered by the gap-free week index."""
+    return Window.partitionBy("sku").orderBy("t")
+
+
+def units() -> Column:
+    return F.col("units")
 
 LAGS = (1, 5, 9, 52)
 ROLL_MEANS = (4, 8, 12)
@@ -28,22 +32,22 @@ EWM_SPANS = (4, 8, 12)
 
 def past(n: int, gap: int = 1):
     """Frame of the ``n`` weeks ending ``gap`` weeks before the row."""
-    return W.rowsBetween(-(gap + n - 1), -gap)
+    return series_window().rowsBetween(-(gap + n - 1), -gap)
 
 
 def history(gap: int = 1):
-    return W.rowsBetween(Window.unboundedPreceding, -gap)
+    return series_window().rowsBetween(Window.unboundedPreceding, -gap)
 
 
 def lag_features(panel: DataFrame, gap: int = 1) -> DataFrame:
     lags = sorted({gap, gap + 4, gap + 8, max(52, gap)})
     names = {gap: "lag_1w", gap + 4: "lag_5w", gap + 8: "lag_9w", max(52, gap): "lag_52w"}
-    return panel.withColumns({names[k]: F.lag(U, k).over(W) for k in lags})
+    return panel.withColumns({names[k]: F.lag(units(), k).over(series_window()) for k in lags})
 
 
 def rolling_features(panel: DataFrame, gap: int = 1) -> DataFrame:
-    cols = {f"roll_{n}w": F.avg(U).over(past(n, gap)) for n in ROLL_MEANS}
-    cols.update({f"roll_std_{n}w": F.coalesce(F.stddev_samp(U).over(past(n, gap)), F.lit(0.0))
+    cols = {f"roll_{n}w": F.avg(units()).over(past(n, gap)) for n in ROLL_MEANS}
+    cols.update({f"roll_std_{n}w": F.coalesce(F.stddev_samp(units()).over(past(n, gap)), F.lit(0.0))
                  for n in ROLL_SDS})
     return panel.withColumns(cols)
 
@@ -61,8 +65,8 @@ def ewm_column(span: int, gap: int = 1) -> Column:
     a = 2.0 / (span + 1)
     c = -math.log(1.0 - a)
     k = F.col("t") - gap
-    scaled = F.sum(U * F.exp(F.lit(c) * F.col("t"))).over(history(gap))
-    u0 = F.first(U).over(history(gap))
+    scaled = F.sum(units() * F.exp(F.lit(c) * F.col("t"))).over(history(gap))
+    u0 = F.first(units()).over(history(gap))
     value = F.lit(a) * F.exp(-F.lit(c) * k) * scaled + F.pow(F.lit(1.0 - a), k + 1) * u0
     return F.when(k >= 0, value)
 
@@ -71,7 +75,7 @@ def ewm_fold_column(span: int, gap: int = 1, frame_weeks: int | None = None) ->
     """Exact recursive EWM by folding the collected history (O(T * frame))."""
     a = 2.0 / (span + 1)
     frame = history(gap) if frame_weeks is None else past(frame_weeks, gap)
-    hist = F.collect_list(U).over(frame)
+    hist = F.collect_list(units()).over(frame)
     folded = F.aggregate(F.slice(hist, 2, F.size(hist)), F.element_at(hist, 1),
                          lambda s, x: F.lit(a) * x + F.lit(1.0 - a) * s)
     return F.when(F.size(hist) > 0, folded)
@@ -92,11 +96,11 @@ def ewm_features(panel: DataFrame, gap: int = 1, last_t: int | None = None) -> D
 
 
 def ratio_features(panel: DataFrame, gap: int = 1) -> DataFrame:
-    recent = F.avg(U).over(past(4, gap))
-    before = F.avg(U).over(W.rowsBetween(-(gap + 7), -(gap + 4)))
+    recent = F.avg(units()).over(past(4, gap))
+    before = F.avg(units()).over(series_window().rowsBetween(-(gap + 7), -(gap + 4)))
     trend = F.when(recent.isNull() | before.isNull() | (before == 0), F.lit(1.0)).otherwise(recent / before)
-    lag1 = F.lag(U, gap).over(W)
-    lag52 = F.lag(U, max(52, gap)).over(W)
+    lag1 = F.lag(units(), gap).over(series_window())
+    lag52 = F.lag(units(), max(52, gap)).over(series_window())
     return panel.withColumns({
         "trend_4v4": clip(trend, 0.1, 10.0),
         "ratio_yoy": clip(lag1 / (lag52 + 0.1), 0.0, 20.0),
@@ -104,18 +108,18 @@ def ratio_features(panel: DataFrame, gap: int = 1) -> DataFrame:
 
 
 def recency_features(panel: DataFrame, gap: int = 1) -> DataFrame:
-    last_sale = F.max(F.when(SOLD, F.col("t"))).over(history(gap))
+    last_sale = F.max(F.when((units() > 0), F.col("t"))).over(history(gap))
     tsls = (F.when(last_sale.isNull(), F.lit(52))
              .otherwise(F.least(F.col("t") - last_sale, F.lit(104)))).cast("int")
-    freq = F.coalesce(F.sum(SOLD.cast("int")).over(past(12, gap)), F.lit(0)).cast("int")
+    freq = F.coalesce(F.sum((units() > 0).cast("int")).over(past(12, gap)), F.lit(0)).cast("int")
     return panel.withColumns({"tsls": tsls, "sale_freq_12w": freq})
 
 
 def lifecycle_features(panel: DataFrame, gap: int = 1) -> DataFrame:
-    first_code = F.min(F.when(SOLD, F.col("iso_year") * 100 + F.col("iso_week"))).over(history(gap))
+    first_code = F.min(F.when((units() > 0), F.col("iso_year") * 100 + F.col("iso_week"))).over(history(gap))
     fy, fw = F.floor(first_code / 100), F.pmod(first_code, F.lit(100))
     age = F.greatest(52 * (F.col("iso_year") - fy) + F.col("iso_week") - fw, F.lit(0))
-    ratio = F.avg(U).over(past(12, gap)) / (F.avg(U).over(past(52, gap)) + 0.1)
+    ratio = F.avg(units()).over(past(12, gap)) / (F.avg(units()).over(past(52, gap)) + 0.1)
     return panel.withColumns({
         "age_weeks": F.coalesce(age, F.lit(0)).cast("int"),
         "lifecycle_ratio": F.coalesce(clip(ratio, 0.0, 10.0), F.lit(1.0)),
@@ -125,7 +129,7 @@ def lifecycle_features(panel: DataFrame, gap: int = 1) -> DataFrame:
 def stockout_proxy(panel: DataFrame, gap: int = 1, outside_season_only: bool = False) -> DataFrame:
     """Zero weeks after steady demand (>= 4 observed weeks, mean > 2), counted over 12 weeks."""
     prior = past(12, 1)
-    flag = (U == 0) & (F.count(U).over(prior) >= 4) & (F.avg(U).over(prior) > 2)
+    flag = (units() == 0) & (F.count(units()).over(prior) >= 4) & (F.avg(units()).over(prior) > 2)
     if outside_season_only:
         flag = flag & ~F.col("iso_week").between(14, 39)
     flagged = panel.withColumn("_stockout", flag.cast("int"))
@@ -135,9 +139,9 @@ def stockout_proxy(panel: DataFrame, gap: int = 1, outside_season_only: bool = F
 
 def forward_target(panel: DataFrame, horizon: int = 12) -> DataFrame:
     """Sum of units over t+1..t+horizon; rows without a full horizon are dropped."""
-    frame = W.rowsBetween(1, horizon)
-    return (panel.withColumn("_n_ahead", F.count(U).over(frame))
-                 .withColumn("target", F.sum(U).over(frame))
+    frame = series_window().rowsBetween(1, horizon)
+    return (panel.withColumn("_n_ahead", F.count(units()).over(frame))
+                 .withColumn("target", F.sum(units()).over(frame))
                  .where(F.col("_n_ahead") == horizon)
                  .drop("_n_ahead"))
 
@@ -146,8 +150,8 @@ def naive_baselines(panel: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFram
     """Naive = sum of the last 12 weeks; MA4 = 12 x mean of the last 4 (both 12-week totals)."""
     h, g = cfg.horizon, cfg.gap
     return panel.withColumns({
-        "naive": F.coalesce(F.sum(U).over(past(h, g)), F.lit(0.0)),
-        "ma4": F.coalesce(F.avg(U).over(past(4, g)) * h, F.lit(0.0)),
+        "naive": F.coalesce(F.sum(units()).over(past(h, g)), F.lit(0.0)),
+        "ma4": F.coalesce(F.avg(units()).over(past(4, g)) * h, F.lit(0.0)),
     })
 
 

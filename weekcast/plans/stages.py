@@ -104,11 +104,11 @@ class Stages:
     def panel_windows(self) -> DataFrame:
         """Panel with history features, naive/MA4 and the (nullable) target, all rows."""
         h = self.cfg.horizon
-        frame = features.W.rowsBetween(1, h)
+        frame = features.series_window().rowsBetween(1, h)
         return (features.history_features(self.panel, self.cfg, self.last_t)
                 .transform(lambda d: features.naive_baselines(d, self.cfg))
-                .withColumn("target", F.when(F.count(features.U).over(frame) == h,
-                                             F.sum(features.U).over(frame))))
+                .withColumn("target", F.when(F.count(features.units()).over(frame) == h,
+                                             F.sum(features.units()).over(frame))))
 
     @cached_property
     def labelled(self) -> DataFrame:
