@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -26,12 +28,16 @@ def build_session(master: str | None = None, app: str = "weekcast", conf: dict |
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job state (``spark.checkpoint.dir``).
 
-    Falls back to the SparkContext checkpoint directory.  Fails when neither is
-    set, since a machine-local folder would not survive a lost executor.
+    Falls back to the SparkContext checkpoint directory.  On a cluster it fails
+    when neither is set, since a machine-local folder would not survive a lost
+    executor; a single-machine (``local``) session gets a fresh folder of its own.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        d = tempfile.mkdtemp(prefix="weekcast-")
+        spark.conf.set("spark.checkpoint.dir", d)
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     spark.sparkContext.setCheckpointDir(d)
