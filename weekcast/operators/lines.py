@@ -18,17 +18,24 @@ TYPED_COLUMNS = [
 ]
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
+TYPING_INPUTS = ["line_id", "note_series", "delivery_date_text", "product_code", "customer_code", "units",
+                 "net_amount", "discount2_pct", "loaded_at"]
+
+
+def current_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest version of every line_id (greatest ``loaded_at``).
 
     Exact repeats collapse; the result does not depend on the order or the
     number of times rows arrive.  ``max_by`` is an aggregate, so each task
-    pre-reduces its own versions before the shuffle on ``line_id``.
+    pre-reduces its own versions before the shuffle on ``line_id``.  Pass
+    ``columns`` to carry only what later steps read (the scan is pruned to
+    them; free-text remarks never reach the shuffle).
     """
-    cols = [c for c in LINE_COLUMNS if c in lines.columns]
+    wanted = columns or LINE_COLUMNS
+    cols = [c for c in wanted if c in lines.columns and c != "line_id"]
     return (lines.groupBy("line_id")
                  .agg(F.max_by(F.struct(*cols), F.col("loaded_at")).alias("v"))
-                 .select("v.*"))
+                 .select("line_id", "v.*"))
 
 
 def parse_dates(lines: DataFrame) -> DataFrame:

@@ -45,10 +45,10 @@ def event_rollup(races: DataFrame) -> DataFrame:
                       F.lit(1).alias("had_race")))
 
 
-def week_bounds(scoped: DataFrame) -> tuple[dt.date, dt.date] | None:
-    """Mondays of the first and last ISO week holding a line (one-row summary)."""
-    monday = F.date_trunc("week", F.col("delivery_date")).cast("date")
-    row = scoped.agg(F.min(monday).alias("lo"), F.max(monday).alias("hi")).first()
+def week_bounds(weekly: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """Mondays of the first and last ISO week holding a line (one-row summary of the weekly sums)."""
+    monday = dates.iso_week_monday(F.col("iso_year"), F.col("iso_week"))
+    row = weekly.agg(F.min(monday).alias("lo"), F.max(monday).alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
     return row["lo"], row["hi"]

@@ -51,9 +51,14 @@ class Stages:
     def current(self) -> DataFrame:
         return lines.current_lines(self.raw_lines)
 
+    @cached_property
+    def current_for_typing(self) -> DataFrame:
+        """Current lines with only the columns typing reads."""
+        return lines.current_lines(self.raw_lines, lines.TYPING_INPUTS)
+
     @cached_property
     def typed(self) -> DataFrame:
-        return lines.typed_lines(self.current)
+        return lines.typed_lines(self.current_for_typing)
 
     @cached_property
     def product_dim(self) -> DataFrame:
@@ -74,7 +79,7 @@ class Stages:
     # ---- calendar and panel ---------------------------------------------
     @cached_property
     def bounds(self):
-        b = panel.week_bounds(self.scoped)
+        b = panel.week_bounds(self.weekly)
         if b is None:
             raise ValueError("no scoped delivery lines: the panel would be empty")
         return b
@@ -91,7 +96,7 @@ class Stages:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return panel.dense_panel(self.weekly, self.scoped, self.calendar,
+        return panel.dense_panel(self.weekly, self.weekly, self.calendar,
                                  panel.weather_rollup(self.src.weekly_weather),
                                  panel.event_rollup(self.src.race_calendar))
 
