@@ -240,7 +240,7 @@ CLIMATE_CONTEXT_SQL = _with(*_CHAIN, CALENDAR) + """SELECT avg(temp_mean) AS tem
   20.057::DOUBLE AS temp_max_top1, 9.257::DOUBLE AS temp_range_top1 FROM weather"""
 
 # job name -> statement
-BY_JOB = {
+BY_JOB_CORE = {
     "ingest_delivery_lines": INGESTED_LINES_SQL,
     "parse_spanish_date": STRICT_DATES_SQL,
     "market_scope": SCOPED_LINES_SQL,
@@ -263,3 +263,183 @@ BY_JOB = {
     "hygiene_filter": HYGIENE_LINES_SQL,
     "climate_context": CLIMATE_CONTEXT_SQL,
 }
+
+# ---- history features -----------------------------------------------------------------
+
+_H = "PARTITION BY sku ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def _past(n: int, end: int = 1) -> str:
+    return f"PARTITION BY sku ORDER BY t ROWS BETWEEN {n + end - 1} PRECEDING AND {end} PRECEDING"
+
+
+def _ewm(span: int) -> str:
+    a = 2.0 / (span + 1)
+    return (f"CASE WHEN t > 0 THEN list_reduce(list(units) OVER ({_H}), "
+            f"lambda s, x: {a!r} * x + {1.0 - a!r} * s) END")
+
+
+def _clip(expr: str, lo: float, hi: float) -> str:
+    return f"CASE WHEN ({expr}) IS NULL THEN NULL ELSE least(greatest(({expr}), {lo}), {hi}) END"
+
+
+FEATURES = f"""flagged AS (
+  SELECT *, CASE WHEN units = 0 AND count(units) OVER ({_past(12)}) >= 4 AND avg(units) OVER ({_past(12)}) > 2
+                 THEN 1 ELSE 0 END AS so_flag
+  FROM panel),
+feat AS (
+  SELECT sku, iso_year, iso_week, t,
+    lag(units, 1) OVER w AS lag_1w, lag(units, 5) OVER w AS lag_5w, lag(units, 9) OVER w AS lag_9w,
+    lag(units, 52) OVER w AS lag_52w,
+    avg(units) OVER ({_past(4)}) AS roll_4w, avg(units) OVER ({_past(8)}) AS roll_8w,
+    avg(units) OVER ({_past(12)}) AS roll_12w,
+    coalesce(stddev_samp(units) OVER ({_past(8)}), 0) AS roll_std_8w,
+    coalesce(stddev_samp(units) OVER ({_past(12)}), 0) AS roll_std_12w,
+    {_ewm(4)} AS ewm_4w, {_ewm(8)} AS ewm_8w, {_ewm(12)} AS ewm_12w,
+    {_clip(f"CASE WHEN avg(units) OVER ({_past(4)}) IS NULL OR avg(units) OVER ({_past(4, 5)}) IS NULL OR avg(units) OVER ({_past(4, 5)}) = 0 THEN 1.0 ELSE avg(units) OVER ({_past(4)}) / avg(units) OVER ({_past(4, 5)}) END", 0.1, 10.0)} AS trend_4v4,
+    {_clip("lag(units, 1) OVER w / (lag(units, 52) OVER w + 0.1)", 0.0, 20.0)} AS ratio_yoy,
+    CASE WHEN max(CASE WHEN units > 0 THEN t END) OVER ({_H}) IS NULL THEN 52
+         ELSE least(t - max(CASE WHEN units > 0 THEN t END) OVER ({_H}), 104) END::INT AS tsls,
+    coalesce(sum((units > 0)::INT) OVER ({_past(12)}), 0)::INT AS sale_freq_12w,
+    coalesce(greatest(52 * (iso_year - min(CASE WHEN units > 0 THEN iso_year * 100 + iso_week END) OVER ({_H}) // 100)
+         + iso_week - min(CASE WHEN units > 0 THEN iso_year * 100 + iso_week END) OVER ({_H}) % 100, 0), 0)::INT AS age_weeks,
+    coalesce({_clip(f"avg(units) OVER ({_past(12)}) / (avg(units) OVER ({_past(52)}) + 0.1)", 0.0, 10.0)}, 1.0)
+      AS lifecycle_ratio,
+    coalesce(sum(so_flag) OVER ({_past(12)}), 0)::INT AS stockout_freq_12w
+  FROM flagged WINDOW w AS (PARTITION BY sku ORDER BY t))"""
+
+_FEAT_CHAIN = _PANEL_CHAIN + (FEATURES,)
+
+
+def _feature_select(cols: str) -> str:
+    return _with(*_FEAT_CHAIN) + f"SELECT sku, iso_year, iso_week, {cols} FROM feat"
+
+
+ROLLING_FEATURES_SQL = _feature_select("roll_4w, roll_8w, roll_12w, roll_std_8w, roll_std_12w")
+EWM_FEATURES_SQL = _feature_select("ewm_4w, ewm_8w, ewm_12w")
+RATIO_FEATURES_SQL = _feature_select("trend_4v4, ratio_yoy")
+LIFECYCLE_FEATURES_SQL = _feature_select("age_weeks, lifecycle_ratio")
+STOCKOUT_FEATURES_SQL = _feature_select("stockout_freq_12w")
+
+CALENDAR_FEATURES_SQL = _with(*_CHAIN, CALENDAR) + """SELECT iso_year, iso_week,
+  least(greatest((iso_week - 1) // 4 + 1, 1), 12)::INT AS month,
+  ((least(greatest((iso_week - 1) // 4 + 1, 1), 12) - 1) // 3 + 1)::INT AS quarter,
+  ((iso_week - 1) % 4 + 1)::INT AS week_of_month, CASE WHEN (iso_week - 1) % 4 + 1 = 4 THEN 1 ELSE 0 END AS month_end,
+  sin(2 * pi() * iso_week / 52.18) AS sem_sin, cos(2 * pi() * iso_week / 52.18) AS sem_cos,
+  CASE WHEN iso_week BETWEEN 14 AND 39 THEN 1 ELSE 0 END AS high_season
+FROM weeks"""
+
+CATEGORIES = """cats AS (
+  SELECT sku, regexp_replace(strip_accents(range_name), '[^\\x00-\\x7F]', '', 'g') AS range_cat,
+         regexp_replace(strip_accents(product_type), '[^\\x00-\\x7F]', '', 'g') AS type_cat,
+         regexp_replace(strip_accents(material_group), '[^\\x00-\\x7F]', '', 'g') AS material_cat,
+         regexp_replace(strip_accents(competition_area), '[^\\x00-\\x7F]', '', 'g') AS area_cat
+  FROM pdim)"""
+
+NORMALIZED_CATEGORIES_SQL = _with(PRODUCTS, CATEGORIES) + "SELECT * FROM cats"
+
+FEATURE_MATRIX_SQL = _with(*_FEAT_CHAIN, WINDOWS, PRODUCTS, CATEGORIES) + """SELECT p.sku, p.iso_year, p.iso_week, p.t,
+  p.units, p.net_amount, p.discount_wavg, p.working_days, p.temp_mean, p.precip_mm, p.wind_max, p.n_races,
+  p.race_days, p.had_race,
+  least(greatest((p.iso_week - 1) // 4 + 1, 1), 12)::INT AS month,
+  ((least(greatest((p.iso_week - 1) // 4 + 1, 1), 12) - 1) // 3 + 1)::INT AS quarter,
+  ((p.iso_week - 1) % 4 + 1)::INT AS week_of_month, CASE WHEN (p.iso_week - 1) % 4 + 1 = 4 THEN 1 ELSE 0 END AS month_end,
+  sin(2 * pi() * p.iso_week / 52.18) AS sem_sin, cos(2 * pi() * p.iso_week / 52.18) AS sem_cos,
+  CASE WHEN p.iso_week BETWEEN 14 AND 39 THEN 1 ELSE 0 END AS high_season,
+  f.lag_1w, f.lag_5w, f.lag_9w, f.lag_52w, f.roll_4w, f.roll_8w, f.roll_12w, f.roll_std_8w, f.roll_std_12w,
+  f.ewm_4w, f.ewm_8w, f.ewm_12w, f.trend_4v4, f.ratio_yoy, f.tsls, f.sale_freq_12w, f.age_weeks, f.lifecycle_ratio,
+  f.stockout_freq_12w,
+  coalesce(d.sale_price, 0) AS unit_price, coalesce(d.weekly_plan, 0) AS weekly_plan,
+  coalesce(d.growth_factor, 1) AS growth_factor, coalesce(d.list_price, 0) AS list_price,
+  coalesce(c.range_cat, 'DESCONOCIDO') AS range_cat, coalesce(c.type_cat, 'DESCONOCIDO') AS type_cat,
+  coalesce(c.material_cat, 'DESCONOCIDO') AS material_cat, coalesce(c.area_cat, 'SIN_AREA') AS area_cat,
+  w.target
+FROM win w JOIN panel p USING (sku, t) JOIN feat f USING (sku, t)
+LEFT JOIN pdim d ON d.sku = p.sku LEFT JOIN cats c ON c.sku = p.sku
+WHERE w.target IS NOT NULL"""
+
+# ---- classes and baselines ---------------------------------------------------------
+
+DEMAND_STATISTICS_SQL = _with(*_PANEL_CHAIN) + """SELECT sku, count(*) AS n_weeks,
+  count(*) FILTER (WHERE units > 0) AS n_pos, avg(units) FILTER (WHERE units > 0) AS mean_pos,
+  stddev_samp(units) FILTER (WHERE units > 0) AS sd_pos,
+  coalesce(pow(stddev_samp(units) FILTER (WHERE units > 0) / avg(units) FILTER (WHERE units > 0), 2), 0) AS cv2,
+  count(*) / count(*) FILTER (WHERE units > 0) AS adi
+FROM panel WHERE iso_year < 2024 GROUP BY sku HAVING count(*) FILTER (WHERE units > 0) > 0"""
+
+_CLASS_CHAIN = _PANEL_CHAIN + (CLASSES,)
+
+ROUTES = """routes AS (
+  SELECT c.*, CASE WHEN n_pos > 0 AND sb_class = 'Lumpy' THEN CASE WHEN density < 0.05 THEN 'dead' ELSE 'sparse' END
+                   ELSE 'n/a' END AS lumpy_subtype,
+         CASE WHEN n_pos = 0 THEN 'newborn' WHEN sb_class IN ('Smooth', 'Erratic') THEN 'regular' ELSE 'sporadic' END
+           AS route
+  FROM classes c)"""
+
+CLASS_DISTRIBUTION_SQL = _with(*_CLASS_CHAIN, ROUTES) + """SELECT 'sb_class' AS dimension, sb_class AS value,
+  count(*) AS n_skus FROM routes GROUP BY 2
+UNION ALL SELECT 'lumpy_subtype', lumpy_subtype, count(*) FROM routes GROUP BY 2
+UNION ALL SELECT 'reliability', reliability, count(*) FROM routes GROUP BY 2
+UNION ALL SELECT 'route', route, count(*) FROM routes GROUP BY 2"""
+
+FOLD_CLASSES_SQL = _with(*_CLASS_CHAIN) + """, fy AS (SELECT unnest([2022, 2023, 2024]) AS fold_year),
+fs AS (
+  SELECT fy.fold_year, p.sku, count(*) AS n_weeks, count(*) FILTER (WHERE units > 0) AS n_pos,
+         stddev_samp(units) FILTER (WHERE units > 0) / avg(units) FILTER (WHERE units > 0) AS ratio
+  FROM fy JOIN panel p ON p.iso_year < fy.fold_year GROUP BY fy.fold_year, p.sku),
+fc AS (
+  SELECT fold_year, sku, n_weeks / n_pos AS adi, coalesce(pow(ratio, 2), 0) AS cv2 FROM fs WHERE n_pos > 0)
+SELECT fy.fold_year::INT AS fold_year, c.sku,
+  coalesce(CASE WHEN fc.adi < 1.32 AND fc.cv2 < 0.49 THEN 'Smooth' WHEN fc.adi < 1.32 THEN 'Erratic'
+                WHEN fc.cv2 < 0.49 THEN 'Intermittent' WHEN fc.adi IS NOT NULL THEN 'Lumpy' END, c.sb_class) AS sb_class,
+  fc.adi IS NULL AS from_global
+FROM classes c CROSS JOIN fy LEFT JOIN fc ON fc.sku = c.sku AND fc.fold_year = fy.fold_year""".replace(
+    _with(*_CLASS_CHAIN), _with(*_CLASS_CHAIN)[:-1])
+
+_CROSTON_LIST = """list({'z': units, 'p': q}) FILTER (WHERE units > 0)"""
+
+CROSTON = """sales AS (
+  SELECT sku, t, iso_year, iso_week, units,
+         coalesce(t - max(CASE WHEN units > 0 THEN t END) OVER (PARTITION BY sku ORDER BY t
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), t + 1)::DOUBLE AS q
+  FROM panel),
+cro AS (
+  SELECT sku, t, iso_year, iso_week,
+         list_reduce(list({'z': units, 'p': q}) FILTER (WHERE units > 0) OVER (PARTITION BY sku ORDER BY t
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                     lambda acc, x: {'z': acc.z + 0.1 * (x.z - acc.z), 'p': acc.p + 0.1 * (x.p - acc.p)}) AS zp
+  FROM sales)"""
+
+CROSTON_BACKTEST_SQL = _with(*_CLASS_CHAIN, CROSTON) + """SELECT sku, iso_year, iso_week,
+  CASE WHEN t >= 12 AND zp IS NOT NULL THEN 12 * zp.z / zp.p ELSE 0 END AS croston,
+  CASE WHEN t >= 12 AND zp IS NOT NULL THEN 12 * zp.z / zp.p ELSE 0 END * 0.95 AS sba
+FROM cro WHERE iso_year >= 2024 AND sku IN (SELECT sku FROM classes WHERE sb_class = 'Intermittent')"""
+
+LATEST_BASELINES_SQL = _with(*_PANEL_CHAIN, CROSTON) + """, last AS (SELECT max(t) AS L FROM weeks),
+whole AS (
+  SELECT sku, list_reduce(list({'z': units, 'p': q} ORDER BY t) FILTER (WHERE units > 0),
+                          lambda acc, x: {'z': acc.z + 0.1 * (x.z - acc.z), 'p': acc.p + 0.1 * (x.p - acc.p)}) AS zp
+  FROM sales GROUP BY sku)
+SELECT p.sku, coalesce(sum(units) FILTER (WHERE t >= L - 11), 0) AS naive_last,
+  coalesce(12 * avg(units) FILTER (WHERE t >= L - 3), 0) AS ma4_last,
+  coalesce(any_value(12 * zp.z / zp.p), 0) AS croston_last, coalesce(any_value(12 * zp.z / zp.p), 0) * 0.95 AS sba_last
+FROM panel p, last JOIN whole w ON true WHERE w.sku = p.sku GROUP BY p.sku""".replace(
+    _with(*_PANEL_CHAIN, CROSTON), _with(*_PANEL_CHAIN, CROSTON)[:-1])
+
+
+BY_JOB = {
+    **BY_JOB_CORE,
+    "rolling_features": ROLLING_FEATURES_SQL,
+    "ewm_features": EWM_FEATURES_SQL,
+    "ratio_features": RATIO_FEATURES_SQL,
+    "lifecycle_features": LIFECYCLE_FEATURES_SQL,
+    "stockout_proxy": STOCKOUT_FEATURES_SQL,
+    "calendar_features": CALENDAR_FEATURES_SQL,
+    "normalize_categories": NORMALIZED_CATEGORIES_SQL,
+    "build_feature_matrix": FEATURE_MATRIX_SQL,
+    "demand_statistics": DEMAND_STATISTICS_SQL,
+    "class_distribution": CLASS_DISTRIBUTION_SQL,
+    "fold_classes": FOLD_CLASSES_SQL,
+    "croston_sba_backtest": CROSTON_BACKTEST_SQL,
+    "latest_baselines": LATEST_BASELINES_SQL,
+}
