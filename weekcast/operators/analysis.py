@@ -13,24 +13,21 @@ DAMAGED_HOME_NAME = "ESPAA"
 OTHER_COUNTRY = "OTROS"
 
 
-def analysis_star(current: DataFrame, customers: DataFrame, product_dim: DataFrame, products: DataFrame,
+def analysis_star(current: DataFrame, customers: DataFrame, product_dim: DataFrame,
                   countries: DataFrame) -> DataFrame:
     """Current lines with a known customer and product, lenient dates and a repaired country name."""
     cust = (customers.groupBy("customer_code")
             .agg(F.min(F.struct("country_code", "customer_type")).alias("_c"))
             .select("customer_code", "_c.country_code", "_c.customer_type"))
-    flags = (products.withColumn("sku", F.trim("product_code")).groupBy("sku")
-             .agg(F.min(F.struct("obsolete_flag")).alias("_f")).select("sku", "_f.obsolete_flag"))
-    skus = product_dim.select("sku")
+    flags = product_dim.select("sku", "obsolete_flag")
     names = (countries.groupBy("country_code").agg(F.min("country_name").alias("_name"))
              .select("country_code",
                      F.when(F.col("_name") == DAMAGED_HOME_NAME, HOME_NAME).otherwise(F.col("_name")).alias("_name")))
     d = dates.parse_lenient_date(F.col("delivery_date_text"))
     base = (current.select("line_id", "delivery_date_text", F.trim("product_code").alias("sku"), "customer_code",
                            "units", "net_amount")
-            .join(skus, "sku", "left_semi")
+            .join(flags, "sku", "inner")
             .join(cust, "customer_code", "inner")
-            .join(flags, "sku", "left")
             .join(F.broadcast(names), "country_code", "left"))
     return base.select(
         "line_id", d.alias("delivery_date"),

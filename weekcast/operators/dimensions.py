@@ -75,6 +75,7 @@ def product_dimension(products: DataFrame, families: DataFrame) -> DataFrame:
                 "description",
                 "family_code",
                 F.coalesce(F.lower(F.trim(F.col("obsolete_flag"))) == "si", F.lit(False)).alias("obsolete"),
+                "obsolete_flag",
             ))
 
 

@@ -337,8 +337,7 @@ def planning_table(spark, base):
 # ---- analyses ----------------------------------------------------------------
 
 def _star(st: Stages) -> DataFrame:
-    return analysis.analysis_star(st.current, st.src.trade_customers, st.product_dim, st.src.products,
-                                  st.src.countries)
+    return analysis.analysis_star(st.current, st.src.trade_customers, st.product_dim, st.src.countries)
 
 
 def analysis_star(spark, base):

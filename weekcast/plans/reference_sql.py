@@ -443,3 +443,232 @@ BY_JOB = {
     "croston_sba_backtest": CROSTON_BACKTEST_SQL,
     "latest_baselines": LATEST_BASELINES_SQL,
 }
+
+# ---- evaluation of the naive forecast ------------------------------------------------
+
+
+def _with_extra(ctes: tuple, extra: str) -> str:
+    """WITH clause of ``ctes`` followed by more CTEs written inline."""
+    return "WITH " + ",\n".join(ctes) + ",\n" + extra + "\n"
+
+
+def _metrics(y: str = "y", p: str = "p") -> str:
+    return f"""count(*) AS n_rows, avg(abs({y} - {p})) AS mae,
+  100 * sum(abs({y} - {p})) / greatest(sum(abs({y})), 1) AS wmape_pct,
+  CASE WHEN var_pop({y}) * count(*) > 0 THEN 1 - sum(pow({y} - {p}, 2)) / (var_pop({y}) * count(*)) ELSE 0 END AS r2,
+  100 * avg({p} - {y}) / greatest(avg({y}), 1) AS bias_pct"""
+
+
+_EVAL_CHAIN = _PANEL_CHAIN + (WINDOWS, EVAL, CLASSES, PRODUCTS)
+EVS = """evs AS (
+  SELECT ev.*, coalesce(d.abc_class, 'C') AS abc_class, c.sb_class
+  FROM ev LEFT JOIN pdim d USING (sku) LEFT JOIN classes c USING (sku))"""
+
+SEGMENT_METRICS_SQL = _with(*_EVAL_CHAIN, EVS) + f"""SELECT 'abc' AS dimension, abc_class AS segment, {_metrics()}
+FROM evs GROUP BY abc_class
+UNION ALL SELECT 'sb_class', sb_class, {_metrics()} FROM evs GROUP BY sb_class
+UNION ALL SELECT 'all', 'ALL', {_metrics()} FROM evs"""
+
+ABC_CLASS_MATRIX_SQL = _with(*_EVAL_CHAIN, EVS) + """SELECT a.abc_class, k.sb_class,
+  count(e.y)::BIGINT AS n_rows,
+  CASE WHEN count(e.y) > 0 THEN 100 * sum(abs(e.y - e.p)) / greatest(sum(abs(e.y)), 1) END AS wmape_pct
+FROM (SELECT DISTINCT abc_class FROM evs) a
+CROSS JOIN (SELECT unnest(['Smooth', 'Erratic', 'Intermittent', 'Lumpy']) AS sb_class) k
+LEFT JOIN evs e ON e.abc_class = a.abc_class AND e.sb_class = k.sb_class
+GROUP BY a.abc_class, k.sb_class"""
+
+ERRORS = """errs AS (
+  SELECT sku, count(*) AS n_weeks, sum(y) AS total_actual, sum(p) AS total_pred, sum(abs(y - p)) AS total_abs_error,
+         sum(p - y) AS total_bias,
+         100 * sum(abs(y - p)) / greatest(sum(y), 1) AS wmape_pct, 100 * sum(p - y) / greatest(sum(y), 1) AS bias_pct,
+         CASE WHEN sum(p - y) > 0 THEN 'over' WHEN sum(p - y) < 0 THEN 'under' ELSE 'exact' END AS direction
+  FROM ev GROUP BY sku),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY total_abs_error DESC, sku)::INT AS rank FROM errs)"""
+
+ERROR_ANALYSIS_SQL = _with(*_EVAL_CHAIN, ERRORS) + "SELECT * FROM ranked"
+
+ERROR_CONCENTRATION_SQL = _with(*_EVAL_CHAIN, ERRORS) + """SELECT k::INT AS k,
+  count(*) FILTER (WHERE rank <= k) AS n_skus,
+  CASE WHEN sum(total_abs_error) > 0
+       THEN 100 * coalesce(sum(total_abs_error) FILTER (WHERE rank <= k), 0) / sum(total_abs_error) END AS error_share_pct
+FROM ranked, (SELECT unnest([10, 50]) AS k) GROUP BY k"""
+
+ROOT_CAUSE_TAGS_SQL = _with(*_EVAL_CHAIN, ERRORS) + """SELECT r.sku, r.rank, c.sb_class,
+  coalesce(d.abc_class, 'C') AS abc_class,
+  CASE WHEN concat_ws(', ',
+      CASE WHEN bias_pct < -30 AND total_actual > 500 THEN 'underforecast' END,
+      CASE WHEN c.sb_class = 'Lumpy' AND total_actual > 200 THEN 'lumpy_volume' END,
+      CASE WHEN c.sb_class = 'Erratic' AND abs(bias_pct) > 25 THEN 'erratic_bias' END,
+      CASE WHEN coalesce(d.abc_class, 'C') = 'A' THEN 'class_a' END,
+      CASE WHEN c.sb_class = 'Intermittent' AND wmape_pct > 80 THEN 'intermittent_miss' END,
+      CASE WHEN bias_pct > 30 THEN 'overforecast' END) = '' THEN 'within range'
+    ELSE concat_ws(', ',
+      CASE WHEN bias_pct < -30 AND total_actual > 500 THEN 'underforecast' END,
+      CASE WHEN c.sb_class = 'Lumpy' AND total_actual > 200 THEN 'lumpy_volume' END,
+      CASE WHEN c.sb_class = 'Erratic' AND abs(bias_pct) > 25 THEN 'erratic_bias' END,
+      CASE WHEN coalesce(d.abc_class, 'C') = 'A' THEN 'class_a' END,
+      CASE WHEN c.sb_class = 'Intermittent' AND wmape_pct > 80 THEN 'intermittent_miss' END,
+      CASE WHEN bias_pct > 30 THEN 'overforecast' END) END AS tags
+FROM ranked r LEFT JOIN classes c USING (sku) LEFT JOIN pdim d USING (sku) WHERE r.rank <= 15"""
+
+WEEKLY_WF = """wf AS (
+  SELECT iso_year, iso_week, 100 * sum(abs(y - p)) / greatest(sum(abs(y)), 1) AS wmape_pct,
+         100 * (sum(p) - sum(y)) / greatest(sum(y), 1) AS bias_pct, 100 * avg((p < y)::DOUBLE) AS pct_under
+  FROM ev GROUP BY iso_year, iso_week)"""
+
+STABILITY_SUMMARY_SQL = _with(*_EVAL_CHAIN, WEEKLY_WF) + """SELECT count(*) AS n_weeks, avg(wmape_pct) AS wmape_mean,
+  stddev_samp(wmape_pct) AS wmape_sd, avg(bias_pct) AS bias_mean, count(*) FILTER (WHERE bias_pct > 0) AS weeks_over,
+  (SELECT iso_year * 100 + iso_week FROM wf ORDER BY wmape_pct, iso_year, iso_week LIMIT 1)::INT AS best_week,
+  (SELECT iso_year * 100 + iso_week FROM wf ORDER BY wmape_pct DESC, iso_year, iso_week LIMIT 1)::INT AS worst_week,
+  avg(pct_under) AS stockout_rate_mean
+FROM wf"""
+
+_MODEL_ROWS = _FEAT_CHAIN + (WINDOWS,)
+STANDIN = """standin AS (
+  SELECT w.sku, w.iso_year, w.iso_week, w.t, w.target AS y, w.naive AS p, 12 * coalesce(f.ewm_12w, 0) AS m
+  FROM win w JOIN feat f USING (sku, t) WHERE w.target IS NOT NULL)"""
+
+OVERFITTING_CHECK_SQL = _with(*_MODEL_ROWS, STANDIN) + """SELECT *, wmape_test_pct - wmape_train_pct AS gap,
+  CASE WHEN wmape_test_pct - wmape_train_pct < 6.5 THEN 'optimal' WHEN wmape_test_pct - wmape_train_pct < 15
+       THEN 'moderate' ELSE 'alert' END AS verdict
+FROM (SELECT 100 * coalesce(sum(abs(y - m)) FILTER (WHERE iso_year < 2024), 0)
+               / greatest(coalesce(sum(abs(y)) FILTER (WHERE iso_year < 2024), 0), 1) AS wmape_train_pct,
+             100 * coalesce(sum(abs(y - m)) FILTER (WHERE iso_year >= 2024), 0)
+               / greatest(coalesce(sum(abs(y)) FILTER (WHERE iso_year >= 2024), 0), 1) AS wmape_test_pct
+      FROM standin)"""
+
+_FVA_AGG = """count(*) AS n_rows, 100 * sum(abs(y - p)) / greatest(sum(abs(y)), 1) AS wmape_naive,
+  100 * sum(abs(y - m)) / greatest(sum(abs(y)), 1) AS wmape_model, avg(abs(y - m)) AS mae_model,
+  CASE WHEN var_pop(y) * count(*) > 0 THEN 1 - sum(pow(y - m, 2)) / (var_pop(y) * count(*)) ELSE 0 END AS r2_model"""
+
+FORECAST_VALUE_ADDED_SQL = _with(*_MODEL_ROWS, STANDIN, CLASSES) + f"""SELECT segment, n_rows, wmape_naive, wmape_model,
+  wmape_naive - wmape_model AS fva, mae_model, r2_model,
+  CASE WHEN segment = 'ALL' THEN CASE WHEN wmape_naive - wmape_model > 10 THEN 'high'
+       WHEN wmape_naive - wmape_model > 5 THEN 'moderate' WHEN wmape_naive - wmape_model > 0 THEN 'marginal' ELSE 'none' END
+       ELSE CASE WHEN wmape_naive - wmape_model > 2 THEN 'adds' WHEN wmape_naive - wmape_model > -2 THEN 'neutral'
+       ELSE 'harms' END END AS verdict
+FROM (SELECT c.sb_class AS segment, {_FVA_AGG} FROM standin s LEFT JOIN classes c USING (sku)
+      WHERE s.iso_year >= 2024 GROUP BY c.sb_class
+      UNION ALL SELECT 'ALL', {_FVA_AGG} FROM standin WHERE iso_year >= 2024)"""
+
+_REGION_CASE = """coalesce(CASE {col}
+           WHEN 'GALICIA' THEN 'Noroeste' WHEN 'ASTURIAS' THEN 'Norte' WHEN 'CANTABRIA' THEN 'Norte'
+           WHEN 'PAIS VASCO' THEN 'Norte' WHEN 'NAVARRA' THEN 'Norte' WHEN 'LA RIOJA' THEN 'Norte'
+           WHEN 'ARAGON' THEN 'Noreste' WHEN 'CATALUÑA' THEN 'Noreste' WHEN 'ISLAS BALEARES' THEN 'Noreste'
+           WHEN 'COMUNIDAD DE MADRID' THEN 'Centro' WHEN 'CASTILLA Y LEON' THEN 'Centro'
+           WHEN 'CASTILLA-LA MANCHA' THEN 'Centro' WHEN 'EXTREMADURA' THEN 'Centro'
+           WHEN 'COMUNIDAD VALENCIANA' THEN 'Este' WHEN 'REGION DE MURCIA' THEN 'Sur' WHEN 'ANDALUCIA' THEN 'Sur'
+           WHEN 'CEUTA' THEN 'Sur' WHEN 'MELILLA' THEN 'Sur' WHEN 'CANARIAS' THEN 'Canarias' END, 'Otros')"""
+
+CUSTOMERS = """cust1 AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT customer_code, municipality, province, country_code, customer_type,
+           row_number() OVER (PARTITION BY customer_code ORDER BY municipality NULLS FIRST, province NULLS FIRST,
+                              country_code NULLS FIRST, customer_type NULLS FIRST) AS rn
+    FROM trade_customers) WHERE rn = 1),
+prov1 AS (SELECT province, min(community) AS community FROM provinces GROUP BY province),
+cdim AS (
+  SELECT c.customer_code, c.municipality, c.province, p.community,
+         {region} AS region,
+         c.country_code, c.customer_type
+  FROM cust1 c LEFT JOIN prov1 p ON p.province = c.province)""".replace("{region}", _REGION_CASE.format(col="p.community"))
+
+CUSTOMER_DIMENSION_SQL = _with(CUSTOMERS) + "SELECT * FROM cdim"
+
+ENRICHED_LINES_SQL = _with_extra((CURRENT, TYPED, CUSTOMERS), """chan AS (
+  SELECT series_code, min(channel_group) AS channel_group FROM channel_map
+  WHERE series_code IS NOT NULL GROUP BY series_code)""") + """SELECT t.line_id, t.iso_year, t.iso_week, t.sku, t.customer_code, coalesce(ch.channel_group, 'Otros') AS channel_group,
+  d.municipality, d.province, d.community, coalesce(d.region, 'Otros') AS region, d.country_code, d.customer_type,
+  t.units, t.net_amount
+FROM typed t LEFT JOIN chan ch ON ch.series_code = t.note_series LEFT JOIN cdim d USING (customer_code)"""
+
+PROFILE = """byprov AS (
+  SELECT s.sku, d.province, greatest(sum(s.units), 0) AS u
+  FROM scoped s JOIN cdim d USING (customer_code)
+  WHERE s.iso_year < 2024 AND d.province IS NOT NULL GROUP BY s.sku, d.province),
+prof AS (
+  SELECT sku, sum(u) AS total, arg_min(province, (-u, province)) AS top, max(u) AS umax,
+         count(*) FILTER (WHERE u > 0) AS n, sum(u * u) AS ss
+  FROM byprov GROUP BY sku),
+profile AS (
+  SELECT k.sku, CASE WHEN total > 0 THEN top ELSE 'SIN_DATOS' END AS top_province,
+         CASE WHEN total > 0 THEN umax / total ELSE 0 END AS share_top1,
+         CASE WHEN total > 0 THEN n ELSE 0 END::INT AS n_provinces,
+         CASE WHEN total > 0 THEN ss / (total * total) ELSE 1 END AS hhi
+  FROM (SELECT DISTINCT sku FROM scoped) k LEFT JOIN prof USING (sku))"""
+
+PROVINCIAL_PROFILE_SQL = _with(*_CHAIN, CUSTOMERS, PROFILE) + "SELECT * FROM profile"
+
+TOP_DOWN_SPLIT_SQL = _with(*_EVAL_CHAIN, CUSTOMERS, PROFILE) + """SELECT ev.sku, iso_year, iso_week,
+  coalesce(top_province, 'SIN_DATOS') AS top_province, p AS pred, p * coalesce(share_top1, 0) AS pred_top1,
+  p - p * coalesce(share_top1, 0) AS pred_rest
+FROM ev LEFT JOIN profile USING (sku)"""
+
+FINANCIAL_IMPACT_SQL = _with(*_EVAL_CHAIN) + """SELECT ev.sku, iso_year, iso_week,
+  coalesce(d.sale_price, 0) AS unit_price, coalesce(d.standard_cost, 0) AS unit_cost,
+  greatest(y - p, 0) * coalesce(d.sale_price, 0) AS sales_at_risk,
+  greatest(p - y, 0) * coalesce(d.standard_cost, 0) AS tied_capital
+FROM ev LEFT JOIN pdim d USING (sku)"""
+
+CONFIDENCE_SQL = _with(*_CLASS_CHAIN) + """SELECT sku,
+  CASE WHEN sb_class = 'Smooth' AND reliability = 'stable' THEN 'Alta'
+       WHEN sb_class IN ('Smooth', 'Erratic') THEN 'Media' ELSE 'Baja' END AS confidence
+FROM classes"""
+
+FIXED_BAND_SQL = _with(*_EVAL_CHAIN) + """SELECT sku, iso_year, iso_week, p AS pred, 0.7 * p AS pred_p10,
+  1.4 * p AS pred_p90 FROM ev"""
+
+REGION_RECODE_SQL = ("SELECT community, " + _REGION_CASE.format(col="community")
+                     + " AS region FROM (SELECT DISTINCT community FROM provinces)")
+
+QUARANTINE_SQL = _with(CURRENT, PRODUCTS) + f"""SELECT reason, n_lines, 100.0 * n_lines / total AS share_pct FROM (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE {STRICT_DATE} IS NULL) AS bad_date,
+    count(*) FILTER (WHERE trim(product_code, ' ') NOT IN (SELECT sku FROM pdim)) AS unknown_product,
+    count(*) FILTER (WHERE customer_code NOT IN (SELECT customer_code FROM trade_customers)) AS unknown_customer,
+    count(*) FILTER (WHERE units IS NULL) AS null_units,
+    count(*) FILTER (WHERE net_amount IS NULL) AS null_amount,
+    count(*) FILTER (WHERE note_series IS NULL OR note_series NOT IN
+      (SELECT series_code FROM channel_map WHERE series_code IS NOT NULL)) AS unmapped_series
+  FROM cur) UNPIVOT (n_lines FOR reason IN (bad_date, unknown_product, unknown_customer, null_units, null_amount,
+                                              unmapped_series))"""
+
+_LENIENT = ("coalesce(" + STRICT_DATE + ", CASE WHEN strpos(regexp_replace(delivery_date_text, '^\\s+|\\s+$', '', 'g'), ',') = 0 THEN "
+            "(SELECT " + _FIVE_TOKENS + " FROM (SELECT " + _tokens("delivery_date_text") + " AS tok)) END, "
+            "CASE WHEN regexp_full_match(regexp_replace(delivery_date_text, '^\\s+|\\s+$', '', 'g'), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+            "THEN try_strptime(regexp_replace(delivery_date_text, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d')::DATE END)")
+
+LENIENT_DATES_SQL = f"""SELECT line_id, loaded_at, d AS delivery_date, year(d)::INT AS cal_year, month(d)::INT AS cal_month
+FROM (SELECT line_id, loaded_at, {_LENIENT} AS d
+      FROM (SELECT DISTINCT line_id, loaded_at, delivery_date_text FROM delivery_lines))"""
+
+FLEET_WEEKLY_SQL = _with_extra((CURRENT, TYPED), """chan AS (
+  SELECT series_code, min(channel_group) AS channel_group FROM channel_map WHERE series_code IS NOT NULL
+  GROUP BY series_code)""") + """SELECT sku, iso_year, iso_week, count(*) AS n_lines, greatest(sum(units), 0) AS units, sum(net_amount) AS net_amount
+FROM typed t LEFT JOIN chan c ON c.series_code = t.note_series
+WHERE coalesce(c.channel_group, 'Otros') = 'FLEET' AND iso_year >= 2021
+  AND customer_code IN (SELECT customer_code FROM trade_customers WHERE country_code = 108)
+GROUP BY sku, iso_year, iso_week"""
+
+BY_JOB.update({
+    "segment_metrics": SEGMENT_METRICS_SQL,
+    "abc_class_matrix": ABC_CLASS_MATRIX_SQL,
+    "error_analysis": ERROR_ANALYSIS_SQL,
+    "error_concentration": ERROR_CONCENTRATION_SQL,
+    "root_cause_tags": ROOT_CAUSE_TAGS_SQL,
+    "stability_summary": STABILITY_SUMMARY_SQL,
+    "overfitting_check": OVERFITTING_CHECK_SQL,
+    "forecast_value_added": FORECAST_VALUE_ADDED_SQL,
+    "build_customer_dimension": CUSTOMER_DIMENSION_SQL,
+    "enrich_delivery_lines": ENRICHED_LINES_SQL,
+    "provincial_profile": PROVINCIAL_PROFILE_SQL,
+    "top_down_split": TOP_DOWN_SPLIT_SQL,
+    "financial_impact": FINANCIAL_IMPACT_SQL,
+    "confidence_light": CONFIDENCE_SQL,
+    "fixed_band_interval": FIXED_BAND_SQL,
+    "region_recode": REGION_RECODE_SQL,
+    "quarantine_report": QUARANTINE_SQL,
+    "parse_lenient_date": LENIENT_DATES_SQL,
+    "fleet_weekly_demand": FLEET_WEEKLY_SQL,
+})
