@@ -672,3 +672,73 @@ BY_JOB.update({
     "parse_lenient_date": LENIENT_DATES_SQL,
     "fleet_weekly_demand": FLEET_WEEKLY_SQL,
 })
+
+# ---- analyses over the analysis star --------------------------------------------------
+
+STAR = f"""star AS (
+  SELECT c.line_id, {_LENIENT.replace('delivery_date_text', 'c.delivery_date_text')} AS delivery_date,
+         trim(c.product_code, ' ') AS sku, c.customer_code, k.country_code,
+         coalesce(CASE WHEN n.country_name = 'ESPAA' THEN 'ESPAÑA' ELSE n.country_name END, 'OTROS') AS country_name,
+         k.customer_type, d.obsolete_flag, c.units, c.net_amount
+  FROM cur c
+  JOIN pdim d ON d.sku = trim(c.product_code, ' ')
+  JOIN (SELECT * EXCLUDE (rn) FROM (SELECT customer_code, country_code, customer_type,
+          row_number() OVER (PARTITION BY customer_code ORDER BY country_code NULLS FIRST, customer_type NULLS FIRST) rn
+          FROM trade_customers) WHERE rn = 1) k ON k.customer_code = c.customer_code
+  LEFT JOIN (SELECT country_code, min(country_name) AS country_name FROM countries GROUP BY country_code) n
+    ON n.country_code = k.country_code),
+star2 AS (SELECT *, year(delivery_date)::INT AS cal_year, month(delivery_date)::INT AS cal_month FROM star),
+active AS (
+  SELECT * FROM star2 WHERE country_code = 108 AND units > 0 AND obsolete_flag = 'No' AND delivery_date IS NOT NULL)"""
+
+_PRODUCTS_RAW_FLAG = PRODUCTS.replace("coalesce(lower(trim(obsolete_flag, ' ')) = 'si', false) AS obsolete",
+                                      "coalesce(lower(trim(obsolete_flag, ' ')) = 'si', false) AS obsolete, obsolete_flag")
+_STAR_CHAIN = (CURRENT, _PRODUCTS_RAW_FLAG, STAR)
+
+ANALYSIS_STAR_SQL = _with(*_STAR_CHAIN) + """SELECT line_id, delivery_date, cal_year, cal_month, sku, customer_code,
+  country_code, country_name, customer_type, obsolete_flag, units, net_amount FROM star2"""
+
+MARKET_SHARE_SQL = _with(*_STAR_CHAIN) + """SELECT country_name, revenue, 100 * revenue / sum(revenue) OVER () AS share_pct,
+  row_number() OVER (ORDER BY revenue DESC, country_name)::INT AS rank,
+  row_number() OVER (ORDER BY revenue DESC, country_name) <= 10 AS in_top10, country_name = 'ESPAÑA' AS is_home
+FROM (SELECT country_name, coalesce(sum(net_amount), 0) AS revenue FROM star2 WHERE units > 0 GROUP BY country_name)"""
+
+MONTHLY_SEASONALITY_SQL = _with(*_STAR_CHAIN) + """SELECT cal_year, cal_month, sum(units) AS units FROM active
+WHERE cal_year BETWEEN 2018 AND 2024 GROUP BY cal_year, cal_month"""
+
+FORTNIGHT = """chl AS (
+  SELECT *, CASE WHEN customer_type = 'FLEET' THEN 'FLEET' ELSE 'REGULAR' END AS channel FROM active),
+anchor AS (
+  SELECT channel, min(delivery_date) + ((7 - isodow(min(delivery_date))) % 7)::INT AS a, max(delivery_date) AS hi
+  FROM chl GROUP BY channel),
+grid AS (
+  SELECT channel, (a + CAST(14 * i AS INTEGER))::DATE AS bucket_end
+  FROM anchor, range(0, CAST(ceil(greatest(hi - a, 0) / 14.0) AS BIGINT) + 1) r(i)),
+sums AS (
+  SELECT c.channel, (n.a + CAST(14 * greatest(ceil((c.delivery_date - n.a) / 14.0), 0) AS INTEGER))::DATE AS bucket_end,
+         sum(units) AS units
+  FROM chl c JOIN anchor n USING (channel) GROUP BY 1, 2),
+fort AS (SELECT g.channel, g.bucket_end, coalesce(s.units, 0) AS units
+         FROM grid g LEFT JOIN sums s USING (channel, bucket_end))"""
+
+FORTNIGHTLY_SQL = _with(*_STAR_CHAIN, FORTNIGHT) + "SELECT * FROM fort"
+
+CHANNEL_VOLATILITY_SQL = _with(*_STAR_CHAIN, FORTNIGHT) + """SELECT channel, count(*) AS n_buckets, avg(units) AS mean,
+  stddev_samp(units) AS sd, min(units) AS min, quantile_cont(units, 0.25) AS q25, quantile_cont(units, 0.5) AS median,
+  quantile_cont(units, 0.75) AS q75, max(units) AS max, stddev_samp(units) / avg(units) AS cv
+FROM fort GROUP BY channel"""
+
+DATA_QUALITY_SQL = _with(*_STAR_CHAIN) + """SELECT 'obsolete_flag' AS measure,
+  coalesce(upper(substr(trim(obsolete_flag, ' '), 1, 1)) || lower(substr(trim(obsolete_flag, ' '), 2)), 'Nan') AS value,
+  count(*) AS n_lines FROM star2 GROUP BY 2
+UNION ALL SELECT 'units_sign', 'positive', count(*) FILTER (WHERE units > 0) FROM star2
+UNION ALL SELECT 'units_sign', 'non_positive', count(*) FILTER (WHERE units <= 0) FROM star2"""
+
+BY_JOB.update({
+    "analysis_star": ANALYSIS_STAR_SQL,
+    "market_share_by_country": MARKET_SHARE_SQL,
+    "monthly_seasonality": MONTHLY_SEASONALITY_SQL,
+    "fortnightly_channel_demand": FORTNIGHTLY_SQL,
+    "channel_volatility": CHANNEL_VOLATILITY_SQL,
+    "data_quality_profile": DATA_QUALITY_SQL,
+})
