@@ -742,3 +742,126 @@ BY_JOB.update({
     "channel_volatility": CHANNEL_VOLATILITY_SQL,
     "data_quality_profile": DATA_QUALITY_SQL,
 })
+
+# ---- selection, hybrid rule and intervals --------------------------------------------
+
+_SEL_CHAIN = _FEAT_CHAIN + (WINDOWS, EVAL, CLASSES, CROSTON)
+
+CANDIDATES = """crost AS (
+  SELECT sku, t, CASE WHEN t >= 12 AND zp IS NOT NULL THEN 12 * zp.z / zp.p ELSE 0 END AS croston FROM cro),
+cand AS (
+  SELECT e.sku, e.iso_year, e.iso_week, e.t, e.y AS actual, 12 * coalesce(f.ewm_12w, 0) AS ml, e.p AS naive,
+         coalesce(k.croston, 0) AS croston, coalesce(k.croston, 0) * 0.95 AS sba
+  FROM ev e JOIN feat f USING (sku, t) LEFT JOIN crost k USING (sku, t)
+  WHERE e.sku IN (SELECT sku FROM classes WHERE sb_class = 'Intermittent'))"""
+
+_ARGMIN4 = """CASE WHEN {ml} <= {naive} AND {ml} <= {croston} AND {ml} <= {sba} THEN 'ml'
+       WHEN {naive} <= {croston} AND {naive} <= {sba} THEN 'naive'
+       WHEN {croston} <= {sba} THEN 'croston' ELSE 'sba' END"""
+
+HINDSIGHT_SQL = _with(*_SEL_CHAIN, CANDIDATES) + """SELECT sku, e_ml AS err_ml, e_naive AS err_naive,
+  e_croston AS err_croston, e_sba AS err_sba, """ + _ARGMIN4.format(
+    ml="e_ml", naive="e_naive", croston="e_croston", sba="e_sba") + """ AS best_method
+FROM (SELECT sku, sum(abs(actual - ml)) AS e_ml, sum(abs(actual - naive)) AS e_naive,
+             sum(abs(actual - croston)) AS e_croston, sum(abs(actual - sba)) AS e_sba FROM cand GROUP BY sku)"""
+
+_KNOWN = "PARTITION BY sku ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND 12 PRECEDING"
+WALK = f"""known AS (
+  SELECT *, count(*) OVER ({_KNOWN})::INT AS n_known,
+         sum(abs(actual - ml)) OVER ({_KNOWN}) AS k_ml, sum(abs(actual - naive)) OVER ({_KNOWN}) AS k_naive,
+         sum(abs(actual - croston)) OVER ({_KNOWN}) AS k_croston, sum(abs(actual - sba)) OVER ({_KNOWN}) AS k_sba
+  FROM cand),
+walk AS (
+  SELECT sku, iso_year, iso_week, t, actual, ml, naive, croston, sba, n_known,
+         CASE WHEN n_known = 0 THEN 'naive' ELSE {_ARGMIN4.format(ml="k_ml", naive="k_naive", croston="k_croston", sba="k_sba")} END
+           AS method
+  FROM known),
+chosen AS (
+  SELECT sku, iso_year, iso_week, t, method, CASE method WHEN 'ml' THEN ml WHEN 'naive' THEN naive
+         WHEN 'croston' THEN croston ELSE sba END AS pred, actual, n_known FROM walk)"""
+
+WALK_FORWARD_SQL = _with(*_SEL_CHAIN, CANDIDATES, WALK) + """SELECT sku, iso_year, iso_week, method, pred, actual, n_known
+FROM chosen"""
+
+SELECTOR_REPORT_SQL = _with_extra((*_SEL_CHAIN, CANDIDATES, WALK), """modal AS (
+  SELECT sku, arg_min(method, (-c, method)) AS method FROM (
+    SELECT sku, method, count(*) AS c FROM chosen WHERE n_known > 0 GROUP BY sku, method) GROUP BY sku),
+both_levels AS (
+  SELECT 'rows' AS level, method, count(*) AS n FROM chosen GROUP BY method
+  UNION ALL SELECT 'skus', method, count(*) FROM modal GROUP BY method)""") + """SELECT level, method, n, 100.0 * n / sum(n) OVER (PARTITION BY level) AS share_pct FROM both_levels"""
+
+HYBRID = """hyb AS (
+  SELECT e.sku, e.iso_year, e.iso_week, c.sb_class,
+         CASE WHEN c.n_pos > 0 AND c.sb_class = 'Lumpy' THEN CASE WHEN c.density < 0.05 THEN 'dead' ELSE 'sparse' END
+              ELSE 'n/a' END AS lumpy_subtype,
+         CASE WHEN coalesce(c.n_pos, 0) = 0 THEN 'zero' WHEN c.sb_class IN ('Smooth', 'Erratic') THEN 'ml'
+              WHEN c.sb_class = 'Lumpy' AND c.density >= 0.05 THEN 'ml'
+              WHEN c.sb_class = 'Intermittent' THEN coalesce(ch.method, 'naive')
+              WHEN c.sb_class = 'Lumpy' THEN 'ma4' ELSE 'ml' END AS method,
+         12 * coalesce(f.ewm_12w, 0) AS pred_ml, w.ma4, ch.pred AS sel_pred, e.y AS actual
+  FROM ev e JOIN feat f USING (sku, t) JOIN win w USING (sku, t) LEFT JOIN classes c USING (sku)
+  LEFT JOIN chosen ch ON ch.sku = e.sku AND ch.t = e.t),
+hyb2 AS (
+  SELECT *, CASE WHEN method = 'zero' THEN 0 WHEN method = 'ma4' THEN ma4
+                 WHEN sb_class = 'Intermittent' AND sel_pred IS NOT NULL THEN sel_pred ELSE pred_ml END AS pred
+  FROM hyb)"""
+
+HYBRID_SQL = _with(*_SEL_CHAIN, CANDIDATES, WALK, HYBRID) + """SELECT sku, iso_year, iso_week, sb_class, lumpy_subtype,
+  method, pred_ml, pred, actual, abs(actual - pred) AS abs_error, pred - actual AS bias FROM hyb2"""
+
+RESIDUALS = """val AS (
+  SELECT w.sku, c.sb_class, w.target - w.naive AS r FROM win w LEFT JOIN classes c USING (sku)
+  WHERE w.iso_year = 2023 AND w.target IS NOT NULL),
+pooled AS (SELECT quantile_cont(r, 0.1) AS p10, quantile_cont(r, 0.9) AS p90 FROM val),
+perclass AS (
+  SELECT sb_class, count(*) AS n, quantile_cont(r, 0.1) AS q10, quantile_cont(r, 0.9) AS q90 FROM val GROUP BY sb_class),
+qs AS (
+  SELECT k.sb_class, CASE WHEN k.n <= 10 THEN p.p10 ELSE k.q10 END AS q10,
+         CASE WHEN k.n <= 10 THEN p.p90 ELSE k.q90 END AS q90 FROM perclass k, pooled p),
+ri AS (
+  SELECT e.sku, e.iso_year, e.iso_week, c.sb_class, e.p AS pred, coalesce(q.q10, pl.p10) AS q10,
+         coalesce(q.q90, pl.p90) AS q90
+  FROM ev e LEFT JOIN classes c USING (sku) LEFT JOIN qs q ON q.sb_class = c.sb_class, pooled pl)"""
+
+RESIDUAL_INTERVALS_SQL = _with(*_EVAL_CHAIN, RESIDUALS) + """SELECT sku, iso_year, iso_week, sb_class, pred, q10, q90,
+  greatest(pred + q10, 0) AS pred_p10, greatest(pred + q90, 0) AS pred_p90 FROM ri"""
+
+_MAPI_AGG = """count(*) AS n_rows, avg(mapi) AS mapi_mean, quantile_cont(mapi, 0.5) AS mapi_median,
+  count(*) FILTER (WHERE mapi <= 50) AS n_le_50, count(*) FILTER (WHERE mapi > 50 AND mapi <= 100) AS n_50_100,
+  count(*) FILTER (WHERE mapi > 100 AND mapi <= 200) AS n_100_200, count(*) FILTER (WHERE mapi > 200) AS n_gt_200"""
+
+INTERVAL_WIDTH_SQL = _with_extra((*_EVAL_CHAIN, RESIDUALS), """mp AS (
+  SELECT ri.sb_class, coalesce(d.abc_class, 'C') AS abc_class,
+         100 * greatest(greatest(pred + q90, 0) - greatest(pred + q10, 0), 0) / greatest(pred, 1) AS mapi
+  FROM ri LEFT JOIN pdim d USING (sku))""") + f"""SELECT 'all' AS dimension, 'ALL' AS segment, {_MAPI_AGG} FROM mp
+UNION ALL SELECT 'sb_class', sb_class, {_MAPI_AGG} FROM mp GROUP BY sb_class
+UNION ALL SELECT 'abc', abc_class, {_MAPI_AGG} FROM mp GROUP BY abc_class"""
+
+RECALIBRATION_SQL = _with_extra((*_SEL_CHAIN, CANDIDATES, WALK, HYBRID), """crost_all AS (
+  SELECT sku, t, CASE WHEN t >= 12 AND zp IS NOT NULL THEN 12 * zp.z / zp.p ELSE 0 END AS croston FROM cro),
+vrows AS (
+  SELECT w.sku, c.sb_class, w.target, 12 * coalesce(f.ewm_12w, 0) AS ml, w.naive, w.ma4,
+         coalesce(k.croston, 0) AS croston, coalesce(k.croston, 0) * 0.95 AS sba
+  FROM win w JOIN feat f USING (sku, t) LEFT JOIN crost_all k USING (sku, t) LEFT JOIN classes c USING (sku)
+  WHERE w.iso_year = 2023 AND w.target IS NOT NULL),
+res AS (
+  SELECT sb_class, method, target - v AS r FROM vrows
+  UNPIVOT (v FOR method IN (ml, naive, ma4, croston, sba))),
+pm AS (SELECT method, quantile_cont(r, 0.1) AS m10, quantile_cont(r, 0.9) AS m90 FROM res GROUP BY method),
+pc AS (SELECT sb_class, method, count(*) AS n, quantile_cont(r, 0.1) AS q10, quantile_cont(r, 0.9) AS q90
+       FROM res GROUP BY sb_class, method),
+q AS (SELECT pc.sb_class, pc.method, CASE WHEN n <= 10 THEN m10 ELSE q10 END AS q10,
+             CASE WHEN n <= 10 THEN m90 ELSE q90 END AS q90 FROM pc JOIN pm USING (method))""") + """SELECT h.sku, h.iso_year, h.iso_week, h.method, h.pred,
+  CASE WHEN h.method = 'zero' THEN 0 ELSE greatest(least(h.pred + coalesce(q.q10, pm.m10, 0), h.pred), 0) END AS pred_p10,
+  CASE WHEN h.method = 'zero' THEN 0 ELSE greatest(h.pred + coalesce(q.q90, pm.m90, 0), h.pred) END AS pred_p90
+FROM hyb2 h LEFT JOIN q ON q.sb_class = h.sb_class AND q.method = h.method LEFT JOIN pm ON pm.method = h.method"""
+
+BY_JOB.update({
+    "hindsight_selector": HINDSIGHT_SQL,
+    "walk_forward_selector": WALK_FORWARD_SQL,
+    "selector_report": SELECTOR_REPORT_SQL,
+    "hybrid_strategy": HYBRID_SQL,
+    "residual_intervals": RESIDUAL_INTERVALS_SQL,
+    "interval_width": INTERVAL_WIDTH_SQL,
+    "interval_recalibration": RECALIBRATION_SQL,
+})
