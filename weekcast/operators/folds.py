@@ -115,9 +115,11 @@ def outlier_caps(folded: DataFrame, classes: DataFrame, cfg: ForecastConfig = DE
                         F.when(F.col("n") > cfg.cap_min_positive, F.col("cap")).alias("cap")))
 
 
-def median_fill_values(folded: DataFrame, numeric: list[str]) -> DataFrame:
-    """Per fold: training median of every numeric input that has a null anywhere, else 0."""
-    nulls = folded.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in numeric]).first()
+def median_fill_values(folded: DataFrame, numeric: list[str], matrix: DataFrame | None = None) -> DataFrame:
+    """Per fold: training median of every numeric input that has a null anywhere in ``matrix``
+    (default: the folded rows), else 0."""
+    nulls = (matrix if matrix is not None else folded).agg(
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in numeric]).first()
     with_nulls = [c for c in numeric if nulls[c] > 0]
     spark = folded.sparkSession
     if not with_nulls:

@@ -474,7 +474,7 @@ def outlier_capping(spark, base):
 
 def median_imputation(spark, base):
     st = _st(spark, base)
-    return folds.median_fill_values(_folded(st), NUMERIC_FEATURES)
+    return folds.median_fill_values(_folded(st), NUMERIC_FEATURES, st.feature_matrix)
 
 
 def sku_sample(spark, base):

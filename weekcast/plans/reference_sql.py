@@ -865,3 +865,77 @@ BY_JOB.update({
     "interval_width": INTERVAL_WIDTH_SQL,
     "interval_recalibration": RECALIBRATION_SQL,
 })
+
+# ---- folds and training-set preparation ---------------------------------------------
+
+_FM_CHAIN = _FEAT_CHAIN + (WINDOWS, PRODUCTS, CATEGORIES, CLASSES)
+FM = """fm AS (""" + FEATURE_MATRIX_SQL[FEATURE_MATRIX_SQL.index("SELECT p.sku, p.iso_year"):] + """),
+starts AS (SELECT iso_year AS fold_year, min(t) AS t0 FROM weeks WHERE iso_year IN (2022, 2023, 2024) GROUP BY iso_year),
+assigned AS (
+  SELECT s.fold_year::INT AS fold_year, fm.*, 'train' AS role FROM fm JOIN starts s
+    ON fm.iso_year < s.fold_year AND fm.t <= s.t0 - 13
+  UNION ALL
+  SELECT s.fold_year::INT, fm.*, 'test' FROM fm JOIN starts s ON fm.iso_year = s.fold_year),
+folded AS (
+  SELECT * FROM assigned WHERE fold_year IN (
+    SELECT fold_year FROM assigned GROUP BY fold_year
+    HAVING count(*) FILTER (WHERE role = 'train') > 0 AND count(*) FILTER (WHERE role = 'test') > 0))"""
+
+EXPANDING_FOLDS_SQL = _with(*_FM_CHAIN, FM) + "SELECT fold_year, sku, iso_year, iso_week, role FROM folded"
+
+EARLY_STOPPING_SQL = _with(*_FM_CHAIN, FM) + """, tr AS (SELECT * FROM folded WHERE fold_year = 2024 AND role = 'train'),
+m AS (SELECT max(t) AS m FROM tr)
+SELECT sku, iso_year, iso_week, t,
+  CASE WHEN t > m - 12 THEN 'validation' WHEN t <= m - 24 THEN 'fit' ELSE 'gap' END AS role
+FROM tr, m"""
+EARLY_STOPPING_SQL = EARLY_STOPPING_SQL.replace(_with(*_FM_CHAIN, FM) + ",", _with(*_FM_CHAIN, FM)[:-1] + ",")
+
+TARGET_ENCODING_SQL = _with(*_FM_CHAIN, FM) + """, tr AS (SELECT * FROM folded WHERE role = 'train'),
+g AS (SELECT fold_year, avg(target) AS global_mean FROM tr GROUP BY fold_year),
+per AS (
+  SELECT fold_year, 'sku' AS "column", sku AS value, count(*) AS n_rows, avg(target) AS m FROM tr GROUP BY 1, 3
+  UNION ALL SELECT fold_year, 'range_cat', range_cat, count(*), avg(target) FROM tr GROUP BY 1, 3
+  UNION ALL SELECT fold_year, 'area_cat', area_cat, count(*), avg(target) FROM tr GROUP BY 1, 3)
+SELECT per.fold_year, "column", value, n_rows, (n_rows * m + 30 * global_mean) / (n_rows + 30) AS encoding, global_mean
+FROM per JOIN g USING (fold_year)"""
+TARGET_ENCODING_SQL = TARGET_ENCODING_SQL.replace(_with(*_FM_CHAIN, FM) + ",", _with(*_FM_CHAIN, FM)[:-1] + ",")
+
+OUTLIER_CAPPING_SQL = _with(*_FM_CHAIN, FM) + """, pos AS (
+  SELECT f.fold_year, c.sb_class, f.target FROM folded f JOIN classes c USING (sku)
+  WHERE f.role = 'train' AND f.target > 0 AND c.sb_class IN ('Intermittent', 'Lumpy')),
+q AS (SELECT fold_year, sb_class, count(*) AS n, quantile_cont(target, 0.995) AS cap FROM pos GROUP BY 1, 2)
+SELECT g.fold_year, g.sb_class, coalesce(q.n, 0) AS n_positive, CASE WHEN q.n > 10 THEN q.cap END AS cap
+FROM (SELECT DISTINCT fold_year FROM folded) y
+CROSS JOIN (SELECT unnest(['Intermittent', 'Lumpy']) AS sb_class) k
+JOIN (SELECT DISTINCT fold_year FROM folded) g ON g.fold_year = y.fold_year AND true
+LEFT JOIN q ON q.fold_year = g.fold_year AND q.sb_class = k.sb_class""".replace(
+    "SELECT g.fold_year, g.sb_class", "SELECT g.fold_year, k.sb_class")
+OUTLIER_CAPPING_SQL = OUTLIER_CAPPING_SQL.replace(_with(*_FM_CHAIN, FM) + ",", _with(*_FM_CHAIN, FM)[:-1] + ",")
+
+_NUMERIC = ["iso_week", "discount_wavg", "working_days", "temp_mean", "precip_mm", "wind_max", "n_races", "race_days",
+            "had_race", "month", "quarter", "week_of_month", "month_end", "sem_sin", "sem_cos", "high_season", "lag_1w",
+            "lag_5w", "lag_9w", "lag_52w", "roll_4w", "roll_8w", "roll_12w", "roll_std_8w", "roll_std_12w", "ewm_4w",
+            "ewm_8w", "ewm_12w", "trend_4v4", "ratio_yoy", "tsls", "sale_freq_12w", "age_weeks", "lifecycle_ratio",
+            "stockout_freq_12w", "unit_price", "weekly_plan", "growth_factor", "list_price"]
+
+MEDIAN_IMPUTATION_SQL = _with(*_FM_CHAIN, FM) + """, longfm AS (
+  SELECT * FROM (SELECT {casts} FROM fm) UNPIVOT INCLUDE NULLS (v FOR feature IN ({cols}))),
+nullable AS (SELECT feature FROM longfm GROUP BY feature HAVING count(*) FILTER (WHERE v IS NULL) > 0),
+longtr AS (
+  SELECT * FROM (SELECT fold_year, {casts} FROM folded WHERE role = 'train')
+  UNPIVOT INCLUDE NULLS (v FOR feature IN ({cols})))
+SELECT y.fold_year, n.feature, coalesce(quantile_cont(l.v, 0.5), 0) AS fill_value
+FROM (SELECT DISTINCT fold_year FROM folded) y CROSS JOIN nullable n
+LEFT JOIN longtr l ON l.fold_year = y.fold_year AND l.feature = n.feature
+GROUP BY y.fold_year, n.feature""".format(
+    casts=", ".join(f"{c}::DOUBLE AS {c}" for c in ["iso_year"] + _NUMERIC),
+    cols=", ".join(["iso_year"] + _NUMERIC))
+MEDIAN_IMPUTATION_SQL = MEDIAN_IMPUTATION_SQL.replace(_with(*_FM_CHAIN, FM) + ",", _with(*_FM_CHAIN, FM)[:-1] + ",")
+
+BY_JOB.update({
+    "expanding_folds": EXPANDING_FOLDS_SQL,
+    "early_stopping_split": EARLY_STOPPING_SQL,
+    "target_encoding": TARGET_ENCODING_SQL,
+    "outlier_capping": OUTLIER_CAPPING_SQL,
+    "median_imputation": MEDIAN_IMPUTATION_SQL,
+})
