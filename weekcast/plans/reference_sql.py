@@ -939,3 +939,23 @@ BY_JOB.update({
     "outlier_capping": OUTLIER_CAPPING_SQL,
     "median_imputation": MEDIAN_IMPUTATION_SQL,
 })
+
+PLANNING_TABLE_SQL = _with(*_EVAL_CHAIN, CUSTOMERS, PROFILE) + """SELECT e.sku, e.iso_year, e.iso_week,
+  coalesce(d.description, '') AS description, coalesce(d.range_name, 'DESCONOCIDO') AS range_name,
+  coalesce(d.abc_class, 'C') AS abc_class, c.sb_class, c.reliability,
+  CASE WHEN c.sb_class = 'Smooth' AND c.reliability = 'stable' THEN 'Alta'
+       WHEN c.sb_class IN ('Smooth', 'Erratic') THEN 'Media' ELSE 'Baja' END AS confidence,
+  coalesce(pr.top_province, 'SIN_DATOS') AS top_province, coalesce(pr.n_provinces, 0) AS n_provinces,
+  coalesce(pr.hhi, 1) AS hhi, coalesce(pr.share_top1, 0) AS share_top1,
+  round(e.y, 2) AS actual, round(e.p, 2) AS pred, round(0.7 * e.p, 2) AS pred_p10, round(1.4 * e.p, 2) AS pred_p90,
+  round(least(100 * e.p / greatest(e.y, 0.01), 999), 2) AS coverage_pct,
+  round(e.p * coalesce(pr.share_top1, 0), 2) AS pred_top1,
+  round(e.p - e.p * coalesce(pr.share_top1, 0), 2) AS pred_rest,
+  round(abs(e.y - e.p), 2) AS abs_error, round(e.p - e.y, 2) AS bias,
+  round(coalesce(d.sale_price, 0), 2) AS unit_price, round(coalesce(d.standard_cost, 0), 2) AS standard_cost,
+  round(greatest(e.y - e.p, 0) * coalesce(d.sale_price, 0), 2) AS sales_at_risk,
+  round(greatest(e.p - e.y, 0) * coalesce(d.standard_cost, 0), 2) AS tied_capital,
+  round((SELECT avg(temp_mean) FROM weather), 2) AS temp_mean_global
+FROM ev e LEFT JOIN classes c USING (sku) LEFT JOIN pdim d USING (sku) LEFT JOIN profile pr USING (sku)"""
+
+BY_JOB["export_planning_table"] = PLANNING_TABLE_SQL
