@@ -215,3 +215,15 @@ def test_history_does_not_see_the_current_week(spark, fn):
     base = features.history_features(series(spark, X + [0, 0]), last_t=15)
     changed = features.history_features(series(spark, X[:10] + [99, 99, 99, 99, 99, 99]), last_t=15)
     assert at(base, 10, fn) == at(changed, 10, fn)
+
+
+def test_attribution_is_additive(spark, sf_small):
+    """Contributions of one row add up to its log-scale prediction minus the base value."""
+    from weekcast.plans import experiments
+    attr = experiments.prediction_attribution(spark, sf_small)
+    per_row = attr.groupBy("sku", "iso_year", "iso_week").agg(
+        F.sum("contribution").alias("s"), F.first("log_prediction").alias("eta"), F.first("base_value").alias("b"))
+    gap = per_row.agg(F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("s") + F.col("b") - F.col("eta"))).alias("g")).first()
+    assert gap["n"] > 0 and gap["g"] < 1e-6
+    ranks = {r["feature"]: r["global_rank"] for r in attr.select("feature", "global_rank").distinct().collect()}
+    assert sorted(ranks.values()) == list(range(1, len(ranks) + 1))

@@ -69,11 +69,9 @@ def prepare(split: Split, cfg: ForecastConfig = DEFAULT) -> DataFrame:
         out = out.join(enc, c, "left").withColumn(f"te_{c}", F.coalesce(F.col(f"te_{c}"), F.lit(float(g))))
     numeric, _ = model_inputs()
     nullable = [c for c in numeric if not c.startswith("te_")]
-    fills = exact_quantiles(
-        fit.select(F.lit(1).alias("_k"), F.explode(F.array(*[
-            F.struct(F.lit(c).alias("f"), F.col(c).cast("double").alias("v")) for c in nullable])).alias("_s"))
-           .select("_k", "_s.f", "_s.v"), ["_k", "f"], "v", {"median": 0.5}).collect()
-    med = {r["f"]: (r["median"] if r["median"] is not None else 0.0) for r in fills}
+    # fill values only need to be typical, so a mergeable sketch (rank error 1e-4) replaces an exact sort
+    row = fit.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, 10000).alias(c) for c in nullable]).first()
+    med = {c: (row[c] if row[c] is not None else 0.0) for c in nullable}
     out = out.fillna({c: float(med.get(c, 0.0)) for c in nullable})
     for c in numeric:
         out = out.withColumn(c, F.col(c).cast("double"))
@@ -112,7 +110,8 @@ def gbt_pipeline(kind: str, cfg: ForecastConfig = DEFAULT, max_iter: int | None
                  label: str = "label", step: float = 0.1, with_validation: bool = True) -> Pipeline:
     numeric, cats = model_inputs()
     asm = VectorAssembler(inputCols=numeric + [f"{c}_idx" for c in cats], outputCol="features", handleInvalid="keep")
-    common = dict(labelCol=label, maxIter=max_iter or cfg.gbt_max_iter, maxBins=256, stepSize=step, seed=cfg.seed)
+    common = dict(labelCol=label, maxIter=max_iter or cfg.gbt_max_iter, maxBins=256, stepSize=step, seed=cfg.seed,
+                  cacheNodeIds=True, checkpointInterval=10)
     if with_validation:
         common["validationIndicatorCol"] = "is_validation"
     if kind == "occurrence":
@@ -166,22 +165,34 @@ def score_hurdle(occ: PipelineModel, vol: PipelineModel, shift: float, rows: Dat
     return v.withColumn("pred", pred)
 
 
-def importances(model: PipelineModel, names: list[str]) -> list[tuple[str, float]]:
-    """Importance share per input (percent); the GLM uses |coefficient| per input."""
+def slot_inputs(scored: DataFrame, column: str = "features") -> list[str]:
+    """Model input behind each slot of an assembled vector, read from its ML metadata.
+
+    One-hot slots map back to their categorical input and log1p inputs to the
+    raw input, so per-input sums never depend on counting category levels.
+    """
+    attrs = scored.schema[column].metadata["ml_attr"]["attrs"]
+    slots = sorted((a["idx"], a["name"]) for group in attrs.values() for a in group)
+    _, cats = model_inputs()
+    out = []
+    for _, name in slots:
+        cat = next((c for c in cats if name.startswith(f"{c}_ohe") or name.startswith(f"{c}_idx")), None)
+        out.append(cat if cat else (name[3:] if name.startswith("_l_") else name))
+    return out
+
+
+def importances(model: PipelineModel, scored: DataFrame) -> list[tuple[str, float]]:
+    """Importance share per input (percent); the GLM uses |coefficient| per input.
+
+    ``scored`` is any output of ``model.transform`` (only its schema is read).
+    """
     last = model.stages[-1]
-    if hasattr(last, "featureImportances"):
-        vals = list(last.featureImportances.toArray())
-        return _share(list(zip(names, vals)))
-    coefs = list(last.coefficients.toArray())
-    numeric, cats = model_inputs()
-    out = [(n, abs(c)) for n, c in zip(numeric, coefs[:len(numeric)])]
-    rest = coefs[len(numeric):]
-    sizes = [len(s.labels) + 1 for s in model.stages[:len(cats)]]
-    pos = 0
-    for c, size in zip(cats, sizes):
-        out.append((c, sum(abs(x) for x in rest[pos:pos + size - 1])))
-        pos += size - 1
-    return _share(out)
+    vals = (list(last.featureImportances.toArray()) if hasattr(last, "featureImportances")
+            else [abs(c) for c in last.coefficients.toArray()])
+    totals: dict[str, float] = {}
+    for name, v in zip(slot_inputs(scored), vals):
+        totals[name] = totals.get(name, 0.0) + v
+    return _share(list(totals.items()))
 
 
 def _share(pairs):
@@ -189,6 +200,3 @@ def _share(pairs):
     return [(n, 100.0 * v / tot) for n, v in pairs]
 
 
-def input_names() -> list[str]:
-    numeric, cats = model_inputs()
-    return numeric + cats

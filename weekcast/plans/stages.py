@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from weekcast.config import DEFAULT, ForecastConfig
 from weekcast.operators import baselines, classify, dimensions, features, lines, panel, scope
+from weekcast.session import shared_dir
 from weekcast.sources.tables import Sources, require_columns
 
 FEATURE_COLUMNS = [
@@ -74,7 +75,14 @@ class Stages:
 
     @cached_property
     def weekly(self) -> DataFrame:
-        return panel.weekly_demand(self.scoped)
+        """Weekly sums, checkpointed to the shared folder.
+
+        The calendar bounds (a one-row summary collected on the driver) and the
+        panel both read this table, so the delivery lines are scanned, typed and
+        shuffled once.  One row per product-week is far smaller than the lines.
+        """
+        shared_dir(self.spark)
+        return panel.weekly_demand(self.scoped).checkpoint()
 
     # ---- calendar and panel ---------------------------------------------
     @cached_property
