@@ -20,6 +20,7 @@ TYPED_COLUMNS = [
 
 TYPING_INPUTS = ["line_id", "note_series", "delivery_date_text", "product_code", "customer_code", "units",
                  "net_amount", "discount2_pct", "loaded_at"]
+"""Columns read by typing, validation and the market analyses (free-text remarks excluded)."""
 
 
 def current_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -35,12 +35,13 @@ def typed_delivery_lines(spark, base):
 
 def quarantined_delivery_lines(spark, base):
     st = _st(spark, base)
-    return lines.quarantined_lines(st.current)
+    return lines.quarantined_lines(st.current_for_typing)
 
 
 def quarantine_report(spark, base):
     st = _st(spark, base)
-    return lines.quarantine_report(st.current, st.product_dim, st.src.trade_customers, st.src.channel_map)
+    return lines.quarantine_report(st.current_for_typing, st.product_dim, st.src.trade_customers,
+                                   st.src.channel_map)
 
 
 def spanish_dates(spark, base):
@@ -337,7 +338,7 @@ def planning_table(spark, base):
 # ---- analyses ----------------------------------------------------------------
 
 def _star(st: Stages) -> DataFrame:
-    return analysis.analysis_star(st.current, st.src.trade_customers, st.product_dim, st.src.countries)
+    return analysis.analysis_star(st.current_for_typing, st.src.trade_customers, st.product_dim, st.src.countries)
 
 
 def analysis_star(spark, base):
