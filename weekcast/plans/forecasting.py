@@ -259,4 +259,6 @@ def production_forecast(spark: SparkSession, base: str, cfg: ForecastConfig = DE
     val = scored.where(F.col("role") == "validation")
     res = val.select("sb_class", F.col("_src").alias("method"), (F.col("target") - F.col("pred")).alias("r"))
     iv = intervals.recalibrate(chosen.select(*KEY, "sb_class", "method", "pred"), res, cfg)
-    return chosen.select(*KEY, "sb_class", "method").join(iv.select(*KEY, "pred", "pred_p10", "pred_p90"), KEY)
+    final = chosen.select(*KEY, "sb_class", "method").join(iv.select(*KEY, "pred", "pred_p10", "pred_p90"), KEY)
+    # the forward planning table, kept with the fitted models of this run
+    return stage(spark, f"{path}/forecast", lambda: final)
