@@ -227,3 +227,34 @@ def test_attribution_is_additive(spark, sf_small):
     assert gap["n"] > 0 and gap["g"] < 1e-6
     ranks = {r["feature"]: r["global_rank"] for r in attr.select("feature", "global_rank").distinct().collect()}
     assert sorted(ranks.values()) == list(range(1, len(ranks) + 1))
+
+
+def test_compat_options(spark):
+    trend = features.ratio_features(series(spark, [1, 1, 1, 1, 2, 2, 2, 2, 0]), compat=True)
+    # literal denominator mean8 - mean4 = 1.5 - 2.0 < 0, so the ratio clips to 0.1
+    assert at(trend, 8, "trend_4v4") == 0.1
+    rec = features.recency_features(series(spark, X + [0]), compat=True)
+    assert at(rec, 14, "tsls") == 0 and at(rec, 0, "tsls") == 52
+
+
+def test_csv_and_positional_sources(spark, tmp_path):
+    from weekcast.sources.tables import MissingColumnError, read_positional, read_table
+    # made-up channel rows for the test
+    (tmp_path / "channel_map.csv").write_text("code,grp,kind,note\nA,DEALER,B2B,x\n,DEALER,B2B,y\nFL,FLEET,TENDER,z\n")
+    with pytest.raises(MissingColumnError):
+        read_table(spark, str(tmp_path), "channel_map", fmt="csv")
+    pos = read_positional(spark, str(tmp_path / "channel_map.csv"), ["series_code", "channel_group", "group_type"])
+    assert sorted(r["series_code"] for r in pos.collect()) == ["A", "FL"]
+    (tmp_path / "bad.csv").write_text("a\n1\n")
+    with pytest.raises(MissingColumnError):
+        read_positional(spark, str(tmp_path / "bad.csv"), ["series_code", "channel_group"])
+
+
+def test_csv_columns_matched_by_name(spark, tmp_path):
+    from weekcast.sources.tables import read_table
+    # made-up weather rows, columns deliberately out of order, one unreadable value
+    (tmp_path / "weekly_weather.csv").write_text(
+        "week,year,station,wind_max,precip_mm,temp_mean\n3,2023,S1,20.5,1.0,9.5\n4,2023,S1,bad,2.0,10.0\n")
+    rows = sorted(read_table(spark, str(tmp_path), "weekly_weather", fmt="csv").collect(), key=lambda r: r["week"])
+    assert rows[0]["station"] == "S1" and rows[0]["year"] == 2023 and rows[0]["temp_mean"] == 9.5
+    assert rows[1]["wind_max"] is None and rows[1]["precip_mm"] == 2.0

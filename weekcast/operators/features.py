@@ -95,9 +95,16 @@ def ewm_features(panel: DataFrame, gap: int = 1, last_t: int | None = None) -> D
     return panel.withColumns(cols)
 
 
-def ratio_features(panel: DataFrame, gap: int = 1) -> DataFrame:
+def ratio_features(panel: DataFrame, gap: int = 1, compat: bool = False) -> DataFrame:
+    """Trend = mean of the last 4 weeks over the mean of the 4 before; year-on-year ratio.
+
+    ``compat`` reproduces the literal denominator mean8 - mean4 (which equals
+    half the earlier block's mean and clips rising demand to 0.1).
+    """
     recent = F.avg(units()).over(past(4, gap))
     before = F.avg(units()).over(series_window().rowsBetween(-(gap + 7), -(gap + 4)))
+    if compat:
+        before = F.avg(units()).over(past(8, gap)) - recent
     trend = F.when(recent.isNull() | before.isNull() | (before == 0), F.lit(1.0)).otherwise(recent / before)
     lag1 = F.lag(units(), gap).over(series_window())
     lag52 = F.lag(units(), max(52, gap)).over(series_window())
@@ -107,10 +114,17 @@ def ratio_features(panel: DataFrame, gap: int = 1) -> DataFrame:
     })
 
 
-def recency_features(panel: DataFrame, gap: int = 1) -> DataFrame:
+def recency_features(panel: DataFrame, gap: int = 1, compat: bool = False) -> DataFrame:
+    """Weeks since the last sale (52 before any, capped at 104) and sale weeks among the last 12.
+
+    ``compat`` reproduces the literal recency that is 52 before the first sale
+    and 0 ever after.
+    """
     last_sale = F.max(F.when((units() > 0), F.col("t"))).over(history(gap))
     tsls = (F.when(last_sale.isNull(), F.lit(52))
              .otherwise(F.least(F.col("t") - last_sale, F.lit(104)))).cast("int")
+    if compat:
+        tsls = F.when(last_sale.isNull(), F.lit(52)).otherwise(F.lit(0)).cast("int")
     freq = F.coalesce(F.sum((units() > 0).cast("int")).over(past(12, gap)), F.lit(0)).cast("int")
     return panel.withColumns({"tsls": tsls, "sale_freq_12w": freq})
 

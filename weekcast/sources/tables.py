@@ -8,6 +8,7 @@ reads with the declared schema so that types never depend on inference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -101,32 +102,54 @@ def require_columns(df: DataFrame, columns, what: str = "input") -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, base: str, name: str, path: str | None = None) -> DataFrame:
-    """Read one raw table with its declared schema.
+def read_table(spark: SparkSession, base: str, name: str, path: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Read one raw table with its declared schema (Parquet, or CSV with a header row).
 
-    The file footer is checked first (metadata only), so a missing column
-    fails here instead of turning into a silent column of nulls.
+    The file's own header is checked first (Parquet footer or CSV header line,
+    no data scan), so a missing column fails here instead of turning into a
+    silent column of nulls.
     """
     schema = SCHEMAS[name]
+    if fmt == "csv":
+        # columns are matched by header name (never by position) and cast to the declared types;
+        # a value that does not parse becomes null instead of failing the job
+        location = path or f"{base.rstrip('/')}/{name}.csv"
+        raw = spark.read.option("header", True).option("inferSchema", False).csv(location)
+        require_columns(raw, schema.fieldNames(), f"table {name}")
+        return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
     location = path or table_path(base, name)
     found = spark.read.parquet(location)
     require_columns(found, schema.fieldNames(), f"table {name}")
     return spark.read.schema(schema).parquet(location)
 
 
+def read_positional(spark: SparkSession, location: str, names: list[str], fmt: str = "csv") -> DataFrame:
+    """Read a table whose header is not trusted: the first columns are renamed by position.
+
+    Used for channel maps exported with free-form headers; rows with a null
+    first column are dropped.
+    """
+    df = (spark.read.option("header", True).csv(location) if fmt == "csv" else spark.read.parquet(location))
+    if len(df.columns) < len(names):
+        raise MissingColumnError(f"{location} has {len(df.columns)} columns, {len(names)} expected")
+    renamed = df.select(*[df.columns[i] for i in range(len(names))]).toDF(*names)
+    return renamed.dropna(subset=[names[0]])
+
+
 class Sources:
     """Lazy access to the raw tables under one base folder."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet"):
         self.spark = spark
         self.base = base
+        self.fmt = fmt
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base, name)
+            self._cache[name] = read_table(self.spark, self.base, name, fmt=self.fmt)
         return self._cache[name]
 
 
