@@ -72,9 +72,12 @@ def prepare(split: Split, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     # fill values only need to be typical, so a mergeable sketch (rank error 1e-4) replaces an exact sort
     row = fit.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, 10000).alias(c) for c in nullable]).first()
     med = {c: (row[c] if row[c] is not None else 0.0) for c in nullable}
-    out = out.fillna({c: float(med.get(c, 0.0)) for c in nullable})
+    types = dict(out.dtypes)
+    out = out.fillna({c: (float(med.get(c, 0.0)) if types[c] == "double" else int(round(med.get(c, 0.0))))
+                      for c in nullable})
     for c in numeric:
-        out = out.withColumn(c, F.col(c).cast("double"))
+        if c != "iso_week":  # a key column as well as an input; the assembler takes it as an int
+            out = out.withColumn(c, F.col(c).cast("double"))
     shared_dir(rows.sparkSession)
     return out.checkpoint()
 
@@ -121,6 +124,15 @@ def gbt_pipeline(kind: str, cfg: ForecastConfig = DEFAULT, max_iter: int | None
     return Pipeline(stages=[*_indexers(cats), asm, est])
 
 
+def has_rows(df: DataFrame) -> bool:
+    return df.limit(1).count() > 0
+
+
+def naive_equivalent() -> F.Column:
+    """12 x the trailing 12-week mean: the naive 12-week total, used when a segment cannot be fitted."""
+    return F.coalesce(F.col("roll_12w") * 12.0, F.lit(0.0))
+
+
 def fit_regular(prepared: DataFrame, cfg: ForecastConfig = DEFAULT, **kw) -> PipelineModel:
     fit = with_log_inputs(prepared.where(F.col("role") == "fit"))
     return regular_pipeline(cfg, **kw).fit(fit)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,41 @@ from weekcast.models import training as tr
 from weekcast.operators import baselines, evaluation, folds, intervals, panel, selection
 from weekcast.plans.stages import Stages
 from weekcast.session import shared_dir
+from weekcast.sources.tables import SCHEMAS, table_path
 
 KEY = ["sku", "iso_year", "iso_week"]
 
 
+def _code_fingerprint() -> str:
+    """Hash of this library's source, so stages written by other code are never reused."""
+    root = Path(__file__).resolve().parents[1]
+    h = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.read_bytes())
+    return h.hexdigest()
+
+
+def _input_fingerprint(spark: SparkSession, base: str) -> str:
+    """Sizes and modification times of the input files (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in SCHEMAS:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()
+
+
 def run_dir(spark: SparkSession, base: str, job: str, cfg: ForecastConfig = DEFAULT) -> str:
-    key = hashlib.sha1(f"{base}|{cfg!r}".encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/weekcast/{job}/{key}"
+    """Folder of one run's stages, keyed by code, input files and configuration."""
+    key = hashlib.sha1(f"{base}|{cfg!r}|{_code_fingerprint()}|{_input_fingerprint(spark, base)}".encode())
+    return f"{shared_dir(spark)}/weekcast/{job}/{key.hexdigest()[:16]}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -69,10 +98,14 @@ class ModelRun:
 
 def _regular_scores(run: ModelRun, save_to: str | None = None) -> DataFrame:
     rows = run.regular_rows()
+    scored_rows = rows.where(F.col("role").isin("validation", "test"))
+    if not tr.has_rows(rows.where(F.col("role") == "fit")):
+        # no regular product has fit weeks: score with the naive-equivalent forecast
+        return scored_rows.withColumn("pred", tr.naive_equivalent())
     model = tr.fit_regular(rows, run.cfg)
     if save_to:
         model.write().overwrite().save(save_to)
-    return tr.score_regular(model, rows.where(F.col("role").isin("validation", "test")))
+    return tr.score_regular(model, scored_rows)
 
 
 def _with_intervals(scored: DataFrame, cfg: ForecastConfig) -> DataFrame:
@@ -91,8 +124,23 @@ def regular_demand_model(spark: SparkSession, base: str, cfg: ForecastConfig = D
     return _with_intervals(scored, cfg).select(*KEY, "actual", "pred", "pred_p10", "pred_p90")
 
 
+def _naive_hurdle(rows: DataFrame) -> DataFrame:
+    """Occurrence = share of sale weeks among the last 12, volume = naive total / occurrence."""
+    p = F.col("sale_freq_12w") / 12.0
+    return (rows.withColumn("p_occurrence", p)
+                .withColumn("volume", F.when(p > 0, tr.naive_equivalent() / p).otherwise(F.lit(0.0)))
+                .withColumn("pred", tr.naive_equivalent()))
+
+
+def _hurdle_fittable(rows: DataFrame) -> bool:
+    train = rows.where(F.col("role").isin("fit", "validation"))
+    return tr.has_rows(train.where(F.col("target") > 0)) and tr.has_rows(train.where(F.col("target") <= 0))
+
+
 def _hurdle_scores(run: ModelRun, save_to: str | None = None, hard: bool = False) -> DataFrame:
     rows = run.sporadic_rows()
+    if not _hurdle_fittable(rows):
+        return _naive_hurdle(rows.where(F.col("role").isin("validation", "test")))
     occ, vol, shift = tr.fit_hurdle(rows, run.cfg)
     if save_to:
         occ.write().overwrite().save(f"{save_to}/occurrence")
@@ -231,13 +279,23 @@ def production_forecast(spark: SparkSession, base: str, cfg: ForecastConfig = DE
     sporadic = prepared.where(F.col("sb_class").isin("Intermittent", "Lumpy") & (F.col("n_pos") > 0))
 
     def scores() -> DataFrame:
-        reg_model = tr.fit_regular(regular, cfg)
-        reg_model.write().overwrite().save(f"{path}/models/regular")
-        occ, vol, shift = tr.fit_hurdle(sporadic, cfg)
-        occ.write().overwrite().save(f"{path}/models/occurrence")
-        vol.write().overwrite().save(f"{path}/models/volume")
-        r = tr.score_regular(reg_model, regular.where(F.col("role") != "fit")).withColumn("_src", F.lit("ml"))
-        h = tr.score_hurdle(occ, vol, shift, sporadic.where(F.col("role") != "fit"), cfg).withColumn("_src", F.lit("hurdle"))
+        reg_rows = regular.where(F.col("role") != "fit")
+        if tr.has_rows(regular.where(F.col("role") == "fit")):
+            reg_model = tr.fit_regular(regular, cfg)
+            reg_model.write().overwrite().save(f"{path}/models/regular")
+            r = tr.score_regular(reg_model, reg_rows)
+        else:
+            r = reg_rows.withColumn("pred", tr.naive_equivalent())
+        r = r.withColumn("_src", F.lit("ml"))
+        spo_rows = sporadic.where(F.col("role") != "fit")
+        if _hurdle_fittable(sporadic):
+            occ, vol, shift = tr.fit_hurdle(sporadic, cfg)
+            occ.write().overwrite().save(f"{path}/models/occurrence")
+            vol.write().overwrite().save(f"{path}/models/volume")
+            h = tr.score_hurdle(occ, vol, shift, spo_rows, cfg)
+        else:
+            h = _naive_hurdle(spo_rows)
+        h = h.withColumn("_src", F.lit("hurdle"))
         cols = [*KEY, "role", "sb_class", "target", "pred", "_src"]
         return r.select(*cols).unionByName(h.select(*cols))
 
