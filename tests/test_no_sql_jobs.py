@@ -47,3 +47,24 @@ def test_regular_model_beats_naive_on_held_out_rows(spark, sf_small):
     err = both.agg(F.sum(F.abs(F.col("actual") - F.col("pred"))).alias("m"),
                    F.sum(F.abs(F.col("actual") - F.col("naive"))).alias("n")).first()
     assert err["m"] < err["n"]
+
+
+def test_hygiene_drop_counts_cover_the_gap(spark, sf_small):
+    dropped = sum(r["n_lines"] for r in jobs.hygiene_drop_counts(spark, sf_small).collect())
+    assert dropped == jobs.scoped_lines(spark, sf_small).count() - jobs.hygiene_lines(spark, sf_small).count()
+
+
+def test_financial_totals_are_row_sums(spark, sf_small):
+    rows = jobs.financial_impact(spark, sf_small).agg(F.sum("sales_at_risk").alias("a"),
+                                                      F.sum("tied_capital").alias("b")).first()
+    tot = jobs.financial_totals(spark, sf_small).first()
+    assert math.isclose(tot["total_sales_at_risk"], rows["a"]) and math.isclose(tot["total_tied_capital"], rows["b"])
+
+
+def test_hybrid_report_matches_rows(spark, sf_small):
+    h = jobs.hybrid_strategy(spark, sf_small).collect()
+    den = max(sum(abs(r["actual"]) for r in h), 1.0)
+    rep = jobs.hybrid_report(spark, sf_small).first()
+    assert rep["n_rows"] == len(h)
+    assert math.isclose(rep["wmape_after_pct"], 100 * sum(r["abs_error"] for r in h) / den)
+    assert math.isclose(rep["wmape_before_pct"], 100 * sum(abs(r["actual"] - r["pred_ml"]) for r in h) / den)
