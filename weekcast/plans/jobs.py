@@ -34,27 +34,32 @@ def typed_delivery_lines(spark, base):
 
 
 def quarantined_delivery_lines(spark, base):
+    """Current lines whose delivery date cannot be read, set aside with their raw text."""
     st = _st(spark, base)
     return lines.quarantined_lines(st.current_for_typing)
 
 
 def quarantine_report(spark, base):
+    """Current lines per data-quality problem (all six reasons) with their share of all lines."""
     st = _st(spark, base)
     return lines.quarantine_report(st.current_for_typing, st.product_dim, st.src.trade_customers,
                                    st.src.channel_map)
 
 
 def spanish_dates(spark, base):
+    """Strict parse of the long Spanish date text of every line version."""
     return lines.parse_dates(_st(spark, base).src.delivery_lines)
 
 
 def lenient_dates(spark, base):
+    """Lenient date parse (no weekday, ISO form accepted) with calendar year and month."""
     return lines.parse_lenient(_st(spark, base).src.delivery_lines)
 
 
 # ---- dimensions and scope ---------------------------------------------------
 
 def product_dimension(spark, base):
+    """Cleaned product master with family attributes, one row per trimmed product code."""
     st = _st(spark, base)
     return st.product_dim.select("sku", "abc_class", "growth_factor", "annual_plan_units", "weekly_plan",
                                  "list_price", "sale_price", "standard_cost", "range_name", "product_type",
@@ -62,42 +67,51 @@ def product_dimension(spark, base):
 
 
 def customer_dimension(spark, base):
+    """Customer master with province, community and macro-region, one row per code."""
     return _st(spark, base).customer_dim
 
 
 def region_recode(spark, base):
+    """Macro-region of every autonomous community in the province table."""
     return dimensions.region_recode(_st(spark, base).src.provinces)
 
 
 def category_folding(spark, base):
+    """ASCII-folded category columns of the product dimension (model inputs)."""
     return _st(spark, base).categories
 
 
 def enriched_lines(spark, base):
+    """Typed lines with channel, customer place and macro-region, never duplicated."""
     st = _st(spark, base)
     return scope.enrich_lines(st.typed, st.src.channel_map, st.customer_dim)
 
 
 def scoped_lines(spark, base):
+    """Home-market, non-fleet typed lines from the first in-scope ISO year."""
     return _st(spark, base).scoped
 
 
 def fleet_lines(spark, base):
+    """Home-market fleet lines, the side output of the market scope."""
     st = _st(spark, base)
     return scope.fleet_lines(st.typed, st.src.trade_customers, st.src.channel_map)
 
 
 def fleet_weekly_demand(spark, base):
+    """Weekly lines, units and amount per product of the home-market fleet lines."""
     st = _st(spark, base)
     return scope.fleet_weekly_demand(scope.fleet_lines(st.typed, st.src.trade_customers, st.src.channel_map))
 
 
 def hygiene_lines(spark, base):
+    """Scoped sales lines without returns, zero lines or obsolete products."""
     st = _st(spark, base)
     return scope.hygiene_filter(st.scoped, st.product_dim)
 
 
 def hygiene_drop_counts(spark, base):
+    """Lines the hygiene filter drops, by reason."""
     st = _st(spark, base)
     return scope.hygiene_drop_counts(st.scoped, st.product_dim)
 
@@ -105,27 +119,33 @@ def hygiene_drop_counts(spark, base):
 # ---- weekly roll-ups and panel -------------------------------------------
 
 def weekly_demand(spark, base):
+    """Net weekly units, amount and unit-weighted discount per product and ISO week."""
     return _st(spark, base).weekly
 
 
 def weather_rollup(spark, base):
+    """National weekly weather: station means of temperature, rain and maximum wind."""
     return panel.weather_rollup(_st(spark, base).src.weekly_weather)
 
 
 def event_rollup(spark, base):
+    """Race events per ISO week: count, racing days and a flag."""
     return panel.event_rollup(_st(spark, base).src.race_calendar)
 
 
 def working_days(spark, base):
+    """Working days of each panel week after national holidays and Good Friday."""
     return _st(spark, base).calendar.select("iso_year", "iso_week", "working_days")
 
 
 def calendar_features(spark, base):
+    """Calendar columns of each panel week."""
     return _st(spark, base).calendar.select("iso_year", "iso_week", "month", "quarter", "week_of_month",
                                             "month_end", "sem_sin", "sem_cos", "high_season")
 
 
 def weekly_panel(spark, base):
+    """Dense product-by-week panel with zero weeks and week-level exogenous columns."""
     return _st(spark, base).panel.select(*panel.PANEL_COLUMNS)
 
 
@@ -136,69 +156,85 @@ def _panel_cols(spark, base, cols):
 
 
 def lag_features(spark, base):
+    """Units 1, 5, 9 and 52 weeks before each panel week."""
     return _panel_cols(spark, base, ["lag_1w", "lag_5w", "lag_9w", "lag_52w"])
 
 
 def rolling_features(spark, base):
+    """Trailing means (4, 8, 12 weeks) and sample SDs (8, 12 weeks) before each week."""
     return _panel_cols(spark, base, ["roll_4w", "roll_8w", "roll_12w", "roll_std_8w", "roll_std_12w"])
 
 
 def ewm_features(spark, base):
+    """Exponentially weighted means of past units (spans 4, 8, 12)."""
     return _panel_cols(spark, base, ["ewm_4w", "ewm_8w", "ewm_12w"])
 
 
 def ratio_features(spark, base):
+    """Short-term trend ratio and year-on-year ratio."""
     return _panel_cols(spark, base, ["trend_4v4", "ratio_yoy"])
 
 
 def recency_features(spark, base):
+    """Weeks since the last sale and sale weeks among the previous twelve."""
     return _panel_cols(spark, base, ["tsls", "sale_freq_12w"])
 
 
 def lifecycle_features(spark, base):
+    """Product age since first sale and recent-to-yearly demand ratio."""
     return _panel_cols(spark, base, ["age_weeks", "lifecycle_ratio"])
 
 
 def stockout_features(spark, base):
+    """Suspected stock-out weeks among the previous twelve."""
     return _panel_cols(spark, base, ["stockout_freq_12w"])
 
 
 def forward_target(spark, base):
+    """Twelve-week forward demand total of every origin with a full horizon."""
     return _st(spark, base).labelled.select(*KEY, "t", "target")
 
 
 def naive_forecasts(spark, base):
+    """Naive (sum of the last 12 weeks) and MA4 12-week forecasts per panel row."""
     return _panel_cols(spark, base, ["naive", "ma4"])
 
 
 def feature_matrix(spark, base):
+    """Every model input and the forward target, one row per labelled product-week."""
     return _st(spark, base).feature_matrix
 
 
 # ---- classes and baselines -------------------------------------------------
 
 def demand_statistics(spark, base):
+    """Statistics of positive training weeks per product."""
     return classify.demand_statistics(_st(spark, base).panel)
 
 
 def demand_classes(spark, base):
+    """Demand class, reliability and lumpy subtype per product."""
     return _st(spark, base).classes
 
 
 def segment_routing(spark, base):
+    """Forecasting segment of every product: regular, sporadic or newborn."""
     return classify.route(_st(spark, base).classes)
 
 
 def class_distribution(spark, base):
+    """Products per class, subtype, reliability and route."""
     return classify.class_distribution(_st(spark, base).classes)
 
 
 def fold_classes(spark, base):
+    """Demand class recomputed on each expanding fold's training years."""
     st = _st(spark, base)
     return classify.fold_classes(st.panel, st.classes, st.cfg)
 
 
 def croston_sba_backtest(spark, base):
+    """Rolling-origin Croston and SBA forecasts of Intermittent products in the test year."""
     st = _st(spark, base)
     inter = st.classes.where(F.col("sb_class") == "Intermittent").select("sku")
     out = st.croston(inter)
@@ -206,6 +242,7 @@ def croston_sba_backtest(spark, base):
 
 
 def latest_baselines(spark, base):
+    """Naive, MA4, Croston and SBA from each product's full history."""
     st = _st(spark, base)
     return baselines.latest_baselines(st.panel, st.last_t, st.cfg)
 
@@ -220,28 +257,34 @@ def _eval_with_segments(st: Stages) -> DataFrame:
 
 
 def global_metrics(spark, base):
+    """Accuracy of the naive forecast over the test year."""
     return evaluation.global_metrics(_st(spark, base).evaluation)
 
 
 def segment_metrics(spark, base):
+    """Accuracy of the naive forecast overall, by ABC class and by demand class."""
     return evaluation.segment_metrics(_eval_with_segments(_st(spark, base)))
 
 
 def abc_class_matrix(spark, base):
+    """WMAPE and rows per ABC x demand-class cell, empty cells included."""
     return evaluation.abc_class_matrix(_eval_with_segments(_st(spark, base)))
 
 
 def error_analysis(spark, base):
+    """Per-product error totals ranked by total absolute error."""
     return evaluation.error_analysis(_st(spark, base).evaluation).select(
         "sku", "n_weeks", "total_actual", "total_pred", "total_abs_error", "total_bias", "wmape_pct", "bias_pct",
         "direction", "rank")
 
 
 def error_concentration(spark, base):
+    """Share of all error carried by the worst 10 and 50 products."""
     return evaluation.error_concentration(error_analysis(spark, base))
 
 
 def root_cause_tags(spark, base):
+    """Rule-based root-cause labels of the 15 products with the largest error."""
     st = _st(spark, base)
     errs = evaluation.error_analysis(st.evaluation)
     seg = (st.classes.select("sku", "sb_class")
@@ -251,14 +294,17 @@ def root_cause_tags(spark, base):
 
 
 def weekly_walk_forward(spark, base):
+    """Accuracy per test-year origin week."""
     return evaluation.weekly_walk_forward(_st(spark, base).evaluation)
 
 
 def stability_summary(spark, base):
+    """One-row summary of weekly accuracy."""
     return evaluation.stability_summary(weekly_walk_forward(spark, base))
 
 
 def overfitting_check(spark, base):
+    """Test minus training WMAPE of the stand-in model, with a verdict."""
     st = _st(spark, base)
     rows = st.labelled.select("iso_year", F.col("target").alias("y"),
                               (F.coalesce("ewm_12w", F.lit(0.0)) * st.cfg.horizon).alias("p"))
@@ -267,12 +313,14 @@ def overfitting_check(spark, base):
 
 
 def forecast_value_added(spark, base):
+    """Value added by the stand-in model over naive, overall and per class."""
     st = _st(spark, base)
     rows = st.evaluation.join(st.classes.select("sku", "sb_class"), "sku", "left")
     return evaluation.forecast_value_added(rows)
 
 
 def wilcoxon_test(spark, base):
+    """Signed-rank test of per-product MAE between the stand-in model and naive."""
     st = _st(spark, base)
     per = st.evaluation.groupBy("sku").agg(F.avg(F.abs(F.col("y") - F.col("p"))).alias("mae_naive"),
                                            F.avg(F.abs(F.col("y") - F.col("m"))).alias("mae_model"))
@@ -280,6 +328,7 @@ def wilcoxon_test(spark, base):
 
 
 def operating_cost(spark, base):
+    """Stock-out rate and overstock cost per demand class."""
     st = _st(spark, base)
     rows = st.evaluation.join(st.classes.select("sku", "sb_class"), "sku", "left")
     return evaluation.operating_cost(rows, unit_cost=st.cfg.overstock_unit_cost)
@@ -288,39 +337,47 @@ def operating_cost(spark, base):
 # ---- planning-table columns -------------------------------------------------
 
 def provincial_profile(spark, base):
+    """Top province, its share, active provinces and HHI of each product's training demand."""
     st = _st(spark, base)
     return reporting.provincial_profile(st.scoped, st.customer_dim, st.scoped, st.cfg)
 
 
 def top_down_split(spark, base):
+    """Forecast split between the product's top province and the rest."""
     st = _st(spark, base)
     prof = reporting.provincial_profile(st.scoped, st.customer_dim, st.scoped, st.cfg)
     return reporting.top_down_split(st.evaluation, prof)
 
 
 def financial_impact(spark, base):
+    """Sales at risk and tied-up capital per evaluation row."""
     st = _st(spark, base)
     return reporting.financial_impact(st.evaluation, st.product_dim)
 
 
 def financial_totals(spark, base):
+    """Total sales at risk and total tied-up capital."""
     return reporting.financial_totals(financial_impact(spark, base))
 
 
 def confidence_light(spark, base):
+    """Traffic-light confidence per product."""
     return reporting.confidence(_st(spark, base).classes)
 
 
 def coverage_pct(spark, base):
+    """Forecast coverage of actual demand, capped at 999 %."""
     return reporting.coverage(_st(spark, base).evaluation, cap=DEFAULT.coverage_cap)
 
 
 def climate_context(spark, base):
+    """Mean national temperature and the two fixed climate constants."""
     st = _st(spark, base)
     return reporting.climate_context(panel.weather_rollup(st.src.weekly_weather), st.cfg)
 
 
 def fixed_band_interval(spark, base):
+    """70 % and 140 % bands around the naive forecast."""
     return intervals.fixed_band(_st(spark, base).evaluation)
 
 
@@ -342,28 +399,34 @@ def _star(st: Stages) -> DataFrame:
 
 
 def analysis_star(spark, base):
+    """Current lines with known customer and product, repaired country and lenient dates."""
     return _star(_st(spark, base))
 
 
 def market_share_by_country(spark, base):
+    """Revenue share, rank and home flag per country."""
     return analysis.market_share_by_country(_star(_st(spark, base)))
 
 
 def monthly_seasonality(spark, base):
+    """Home-market units of active products per calendar year and month."""
     st = _st(spark, base)
     return analysis.monthly_seasonality(_star(st), st.cfg.home_country)
 
 
 def fortnightly_channel_demand(spark, base):
+    """Home-market units per channel in 14-day buckets ending on Sundays."""
     st = _st(spark, base)
     return analysis.fortnightly_channel_demand(_star(st), st.cfg.home_country, st.cfg.fleet_channel)
 
 
 def channel_volatility(spark, base):
+    """Spread of fortnightly demand per channel."""
     return analysis.channel_volatility(fortnightly_channel_demand(spark, base))
 
 
 def data_quality_profile(spark, base):
+    """Lines by cleaned obsolete flag and by sign of units."""
     return analysis.data_quality_profile(_star(_st(spark, base)))
 
 
@@ -375,15 +438,18 @@ def _candidates(st: Stages) -> DataFrame:
 
 
 def hindsight_selector(spark, base):
+    """Best candidate per Intermittent product over the whole test year (looks ahead)."""
     return selection.hindsight_selector(_candidates(_st(spark, base)))
 
 
 def walk_forward_selector(spark, base):
+    """Causal method choice per row from errors whose labels were already known."""
     st = _st(spark, base)
     return selection.walk_forward_selector(_candidates(st), st.cfg.selector_error_lag)
 
 
 def selector_report(spark, base):
+    """Share of rows and of products per chosen method."""
     return selection.selector_report(walk_forward_selector(spark, base))
 
 
@@ -394,10 +460,12 @@ def _hybrid(st: Stages) -> DataFrame:
 
 
 def hybrid_strategy(spark, base):
+    """Per-segment method rule applied to the test year, with error and bias."""
     return _hybrid(_st(spark, base))
 
 
 def hybrid_report(spark, base):
+    """WMAPE of the stand-in model alone and after the hybrid rule, on the same rows."""
     return selection.hybrid_report(_hybrid(_st(spark, base)))
 
 
@@ -414,6 +482,7 @@ def _validation_residuals(st: Stages, methods: dict) -> DataFrame:
 
 
 def residual_intervals(spark, base):
+    """P10-P90 around the naive forecast from per-class validation residual quantiles."""
     st = _st(spark, base)
     res = _validation_residuals(st, {"naive": F.col("naive")}).select("sb_class", "r")
     test = st.evaluation.join(st.classes.select("sku", "sb_class"), "sku", "left").select(
@@ -422,12 +491,14 @@ def residual_intervals(spark, base):
 
 
 def approx_residual_quantiles(spark, base):
+    """Sketch-based residual quantiles per class and overall."""
     st = _st(spark, base)
     res = _validation_residuals(st, {"naive": F.col("naive")}).select("sb_class", "r")
     return intervals.approx_residual_quantiles(res, st.cfg)
 
 
 def interval_width(spark, base):
+    """Relative interval width (MAPI) overall, by class and by ABC class."""
     st = _st(spark, base)
     ri = residual_intervals(spark, base)
     abc = st.product_dim.select("sku", "abc_class")
@@ -436,6 +507,7 @@ def interval_width(spark, base):
 
 
 def interval_recalibration(spark, base):
+    """Intervals around the method the hybrid rule chose."""
     st = _st(spark, base)
     h = st.cfg.horizon
     methods = {"ml": F.coalesce(F.col("ewm_12w"), F.lit(0.0)) * h, "naive": F.col("naive"), "ma4": F.col("ma4"),
@@ -453,10 +525,12 @@ def _folded(st: Stages) -> DataFrame:
 
 
 def expanding_folds(spark, base):
+    """Rows of the feature matrix assigned to expanding yearly folds (purged)."""
     return _folded(_st(spark, base)).select("fold_year", *KEY, "role")
 
 
 def early_stopping_split(spark, base):
+    """Fit, gap and validation weeks of the last fold's training rows."""
     st = _st(spark, base)
     last = max(st.cfg.fold_years)
     train = _folded(st).where((F.col("fold_year") == last) & (F.col("role") == "train")).drop("role")
@@ -464,21 +538,25 @@ def early_stopping_split(spark, base):
 
 
 def target_encoding(spark, base):
+    """Smoothed mean-target encodings per fold, column and value."""
     st = _st(spark, base)
     return folds.target_encoding(_folded(st), st.cfg)
 
 
 def outlier_capping(spark, base):
+    """Per-fold label caps of the sporadic classes."""
     st = _st(spark, base)
     return folds.outlier_caps(_folded(st), st.classes, st.cfg)
 
 
 def median_imputation(spark, base):
+    """Per-fold fill values of numeric inputs with nulls."""
     st = _st(spark, base)
     return folds.median_fill_values(_folded(st), NUMERIC_FEATURES, st.feature_matrix)
 
 
 def sku_sample(spark, base):
+    """Seeded sample of 35 % of the sporadic products."""
     st = _st(spark, base)
     pop = classify.route(st.classes).where(F.col("route") == "sporadic")
     return folds.sku_sample(pop, st.cfg.sample_fraction, st.cfg.seed)
