@@ -12,7 +12,7 @@ hash of their ids.  Every document is scored on its whole text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from weekcast.llm.words import mix, text_batches, word_hashes
 
-SAMPLE_ROWS = 20_000
-TELLING_WORDS = 400
+SAMPLE_ROWS = 12_000
+BLOCK_ROWS = 1_000
+TELLING_WORDS = 250
 FOLDS = 3
 THRESHOLD = 0.3
 
@@ -48,16 +49,19 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return words, texts, shape
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 12) -> np.ndarray:
-    """Weights of a logistic regression, the intercept last, by Newton's method."""
-    x = np.column_stack([x, np.ones(len(x))])
-    penalty = np.full(x.shape[1], ridge)
+def fit_linear(blocks: Callable[[], Iterator[tuple[np.ndarray, np.ndarray]]], width: int, ridge: float = 0.1, steps: int = 12) -> np.ndarray:
+    """Weights of a logistic regression, the intercept last, by Newton's method over blocks of (inputs, labels)."""
+    penalty = np.full(width + 1, ridge)
     penalty[-1] = 1e-3
-    w = np.zeros(x.shape[1])
+    w = np.zeros(width + 1)
     for _ in range(steps):
-        p = probability(x @ w)
-        curve = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty)
-        change = np.linalg.solve(curve, x.T @ (y - p) - penalty * w)
+        curve, slope = np.diag(penalty), -penalty * w
+        for x, y in blocks():
+            x = np.column_stack([x, np.ones(len(x))])
+            p = probability(x @ w)
+            curve += (x * (p * (1 - p) + 1e-6)[:, None]).T @ x
+            slope += x.T @ (y - p)
+        change = np.linalg.solve(curve, slope)
         w += change * min(1.0, 4 / max(np.abs(change).max(), 1e-9))
         if np.abs(change).max() < 1e-4:
             break
@@ -68,6 +72,14 @@ def probability(score: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(score, -35, 35)))
 
 
+def places(known: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word is in the sorted ``known``, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
+    return at, known[at] == words
+
+
 @dataclass
 class Chain:
     """Fitted models in the order of prediction: per category its telling words (sorted) and weights."""
@@ -80,8 +92,7 @@ class Chain:
         """Probabilities: one row per text, one column per category."""
         done = np.empty((len(shape), 0))
         for known, w in zip(self.words, self.weights):
-            at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-            hit = known[at] == words if len(known) else np.zeros(len(words), bool)
+            at, hit = places(known, words)
             score = np.bincount(texts[hit], w[at[hit]], len(shape)) + np.column_stack([shape, done]) @ w[len(known):-1] + w[-1]
             done = np.column_stack([done, probability(score)])
         return done
@@ -98,15 +109,25 @@ def fit_chain(words: np.ndarray, texts: np.ndarray, shape: np.ndarray, labels: n
         def fitted(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             used = rows[texts]
             known = telling_words(words[used], y[texts[used]], y[rows], telling)
-            return known, fit_linear(inputs(known)[rows], y[rows])
-
-        def inputs(known: np.ndarray) -> np.ndarray:
-            x = np.zeros((len(shape), len(known)))
-            if len(known):
-                at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-                hit = known[at] == words
-                x[texts[hit], at[hit]] = 1
-            return np.column_stack([x, shape, before])
+            held = holds(known)
+            return known, fit_linear(lambda: ((x, y[own]) for own, x in inputs(held, rows)), len(known) + SHAPES + k)
+
+        def holds(known: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+            """Which text holds which known word, by text."""
+            at, hit = places(known, words)
+            order = np.argsort(texts[hit], kind="stable")
+            return texts[hit][order], at[hit][order], len(known)
+
+        def inputs(held: tuple[np.ndarray, np.ndarray, int], rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            """(row numbers, inputs) of the chosen rows, a block at a time."""
+            text, column, width = held
+            for start in range(0, len(shape), BLOCK_ROWS):
+                block = shape[start:start + BLOCK_ROWS]
+                x = np.zeros((len(block), width))
+                lo, hi = np.searchsorted(text, [start, start + BLOCK_ROWS])
+                x[text[lo:hi] - start, column[lo:hi]] = 1
+                own = np.flatnonzero(rows[start:start + BLOCK_ROWS])
+                yield own + start, np.column_stack([x, block, before[start:start + BLOCK_ROWS]])[own]
 
         known, w = fitted(np.ones(len(shape), bool))
         chain.words.append(known)
@@ -114,20 +135,22 @@ def fit_chain(words: np.ndarray, texts: np.ndarray, shape: np.ndarray, labels: n
         unseen = np.zeros(len(shape))
         if k + 1 < len(categories):
             for f in range(folds):
-                own = fold == f
-                known, w = fitted(~own)
-                unseen[own] = probability(inputs(known)[own] @ w[:-1] + w[-1])
+                known, w = fitted(fold != f)
+                for own, x in inputs(holds(known), fold == f):
+                    unseen[own] = probability(x @ w[:-1] + w[-1])
         before = np.column_stack([before, unseen])
     return chain
 
 
 def telling_words(words: np.ndarray, label: np.ndarray, labels: np.ndarray, most: int) -> np.ndarray:
     """The words, sorted, whose share of texts differs most between the two classes (chi-squared, at least 10.8)."""
-    known, index, count = np.unique(words, return_inverse=True, return_counts=True)
+    known, count = np.unique(words, return_counts=True)
     n, positive = len(labels), labels.sum()
     if not len(known) or positive in (0, n):
         return known[:0]
-    with_word = np.bincount(index, label, len(known))
+    found, times = np.unique(words[label > 0], return_counts=True)
+    with_word = np.zeros(len(known))
+    with_word[np.searchsorted(known, found)] = times
     expected = count * positive / n
     rest = np.maximum(1 - count / n, 1 / n)
     chi = (np.maximum(np.abs(with_word - expected) - 0.5, 0)) ** 2 / (expected * (1 - positive / n) * rest)
@@ -153,10 +176,10 @@ def learn_chain(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
                 ["doc_id", "low_quality", "toxic", "words", "shape"])
 
     sample = rows.mapInArrow(run, "doc_id long, low_quality int, toxic int, words array<long>, shape array<double>").toArrow()
-    sample = sample.sort_by("doc_id").combine_chunks()
+    sample = sample.sort_by([("doc_id", "ascending")]).combine_chunks()
     lists = sample.column("words").combine_chunks()
     words = lists.flatten().to_numpy().view(np.uint64)
-    texts = np.repeat(np.arange(len(sample)), np.diff(lists.offsets.to_numpy()))
+    texts = np.repeat(np.arange(len(sample), dtype=np.int32), np.diff(lists.offsets.to_numpy()))
     shape = sample.column("shape").combine_chunks().flatten().to_numpy().reshape(-1, SHAPES)
     answers = np.column_stack([sample.column(c).to_numpy() for c in ("low_quality", "toxic")])
     return fit_chain(words, texts, shape, answers, ["low_quality", "toxic"])
