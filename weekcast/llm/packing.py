@@ -21,7 +21,7 @@ from weekcast.llm.pieces import in_parts, loaded, read_model
 
 ROW_TOKENS = 2048
 MATRIX_ROWS = 64
-GROUP_TOKENS = 4_000_000
+GROUP_TOKENS = 2_000_000
 END_OF_TEXT = 2
 PADDING = 0
 

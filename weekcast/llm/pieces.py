@@ -22,10 +22,11 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 REMEMBERED_LENGTH = 48
-TABLE_CHARACTERS = 383
-BATCH_CHARACTERS = 4_000_000
+TABLE_CHARACTERS = 255
+BATCH_CHARACTERS = 1_000_000
+WORDS_IN_STEP = 30_000
 
 
 class Automaton:
@@ -176,7 +177,9 @@ class PieceModel:
             self.known = {}
             new = list(set().union(*split))
         if new:
-            self.known.update(zip(new, self.segment_all(new)))
+            for at in range(0, len(new), WORDS_IN_STEP):
+                some = new[at:at + WORDS_IN_STEP]
+                self.known.update(zip(some, self.segment_all(some)))
         found = self.known.__getitem__
         return [np.frombuffer(b"".join(map(found, words)), np.int32) for words in split]
 
