@@ -67,7 +67,7 @@ def parse_lenient_date(text: Column) -> Column:
     """Strict parse first; else ``'D de MONTH de YYYY'`` or ``'YYYY-MM-DD'``."""
     stripped = _strip(text)
     iso = F.when(stripped.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(stripped, "yyyy-MM-dd"))
-    no_weekday = F.when(~F.instr(stripped, ",").cast("boolean"), _date_from_five_tokens(stripped))
+    no_weekday = F.when(stripped.rlike(r"^[^,\s]+\s+de\s+[^,\s]+\s+de\s+[^,\s]+$"), _date_from_five_tokens(stripped))
     return F.coalesce(_date_after_first_comma(text), no_weekday, iso)
 
 

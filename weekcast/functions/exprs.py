@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -18,40 +19,31 @@ def clip(c: Column, low: float | None = None, high: float | None = None) -> Colu
     return F.when(c.isNotNull(), out)
 
 
-def round_half_up(c: Column, digits: int = 2) -> Column:
-    """Round halves away from zero (Spark's ``round``)."""
-    return F.round(c, digits)
+def _fold_table() -> dict[str, str]:
+    """Every character outside ASCII whose NFKD form keeps ASCII characters, and those characters."""
+    table = {}
+    for code in range(0x80, sys.maxunicode + 1):
+        kept = "".join(c for c in unicodedata.normalize("NFKD", chr(code)) if ord(c) < 128)
+        if kept:
+            table[chr(code)] = kept
+    return table
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when den is 0 or null."""
-    return F.try_divide(num, den)
-
-
-def _fold_table(max_code: int = 0x2FF) -> tuple[str, str]:
-    """Characters whose NFKD form keeps an ASCII base letter, and that letter.
-
-    Built from ``unicodedata`` over Latin-1 and Latin Extended-A/B, which covers
-    the accented letters found in Spanish, Catalan, Galician and Basque text.
-    """
-    src, dst = [], []
-    for code in range(0x80, max_code + 1):
-        ch = chr(code)
-        ascii_part = "".join(c for c in unicodedata.normalize("NFKD", ch) if ord(c) < 128)
-        if len(ascii_part) == 1:
-            src.append(ch)
-            dst.append(ascii_part)
-    return "".join(src), "".join(dst)
-
-
-_FOLD_SRC, _FOLD_DST = _fold_table()
+_FOLD = _fold_table()
+_SINGLE = {c: kept for c, kept in _FOLD.items() if len(kept) == 1}
+_LONGER = sorted(set(_FOLD) - set(_SINGLE))
 
 
 def fold_ascii(c: Column) -> Column:
     """NFKD-decompose and drop every non-ASCII character.
 
-    Letters with a single-letter ASCII base are mapped by ``translate``; every
-    other non-ASCII character (combining marks included) is then removed, so
+    Characters that leave one ASCII character are mapped by ``translate``, those
+    that leave several ('½' -> '12', 'ﬁ' -> 'fi') one by one where a value has any;
+    every other non-ASCII character (combining marks included) is then removed, so
     'MONTAÑA' -> 'MONTANA', 'Plástico' -> 'Plastico'.  Idempotent.
     """
-    return F.regexp_replace(F.translate(c, _FOLD_SRC, _FOLD_DST), r"[^\x00-\x7F]", "")
+    single = F.translate(c, "".join(_SINGLE), "".join(_SINGLE.values()))
+    characters = F.regexp_extract_all(single, F.lit("(?s)."), F.lit(0))
+    longer = F.map_from_arrays(F.split(F.lit("\n".join(_LONGER)), "\n"), F.split(F.lit("\n".join(_FOLD[x] for x in _LONGER)), "\n"))
+    spelled = F.array_join(F.transform(characters, lambda x: F.coalesce(F.element_at(longer, x), x)), "")
+    return F.regexp_replace(F.when(single.rlike(r"[^\x00-\x7F]"), spelled).otherwise(single), r"[^\x00-\x7F]", "")

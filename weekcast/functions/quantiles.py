@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekcast.operators.evaluation import global_rank
+from weekcast.operators.evaluation import cumulative_sum
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
@@ -27,35 +27,32 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     if not keys:
         raise ValueError("exact_quantiles needs at least one group key (use a constant column)")
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()
+    # equal values are one row from here on, however many there are
+    times = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = cumulative_sum(times, [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").asc()], "_c", "_before")
+    counts = ranked.groupBy(*keys).agg(F.sum("_c").alias("n"), F.min("_before").alias("_start")).collect()
     spark = df.sparkSession
+    key_types = dict(df.dtypes)
     if not counts:
-        schema = ", ".join([f"`{k}` {dict(df.dtypes)[k]}" for k in keys] + ["n long"] +
+        schema = ", ".join([f"`{k}` {key_types[k]}" for k in keys] + ["n long"] +
                            [f"`{name}` double" for name in probs])
         return spark.createDataFrame([], schema)
-    ranked = global_rank(vals, [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").asc()], "_r")
-    # order of groups as sorted above; start offset of each group
-    key_types = dict(df.dtypes)
-
-    def sort_key(row):
-        return tuple((row[k] is not None, row[k]) for k in keys)
-
-    wanted, start = [], 0
-    for row in sorted(counts, key=sort_key):
-        n = row["n"]
+    wanted = []
+    for row in counts:
         for name, p in probs.items():
-            h = (n - 1) * p
-            lo, hi = math.floor(h), math.ceil(h)
-            frac = h - lo
-            wanted.append(tuple(row[k] for k in keys) + (name, start + lo + 1, start + hi + 1, frac))
-        start += n
+            h = (row["n"] - 1) * p
+            start = int(row["_start"])
+            wanted.append(tuple(row[k] for k in keys) + (name, start + math.floor(h), start + math.ceil(h), h - math.floor(h)))
     schema = ", ".join([f"`{k}` {key_types[k]}" for k in keys] +
-                       ["_q string", "_lo int", "_hi int", "_frac double"])
-    picks = spark.createDataFrame(wanted, schema)
-    lo_v = ranked.select(F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi_v = ranked.select(F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
-    got = (picks.join(lo_v, "_lo").join(hi_v, "_hi")
-                .withColumn("_val", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))))
+                       ["_q string", "_lo long", "_hi long", "_frac double"])
+    picks = F.broadcast(spark.createDataFrame(wanted, schema).select(F.struct(*keys).alias("_g"), "_q", "_lo", "_hi", "_frac"))
+    rows = ranked.select(F.struct(*keys).alias("_k"), "_v", "_c", "_before")
+    end = F.col("_before") + F.col("_c")
+    holds = [(F.col("_before") <= F.col(c)) & (F.col(c) < end) for c in ("_lo", "_hi")]
+    got = (rows.join(picks, F.col("_k").eqNullSafe(F.col("_g")) & (holds[0] | holds[1]))
+           .groupBy("_g", "_q", "_frac").agg(F.min("_v").alias("_vlo"), F.max("_v").alias("_vhi"))
+           .select(*[F.col("_g")[k].alias(k) for k in keys], "_q",
+                   (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_val")))
     wide = got.groupBy(*keys).pivot("_q", list(probs)).agg(F.first("_val"))
     cnt = spark.createDataFrame([tuple(r[k] for k in keys) + (r["n"],) for r in counts],
                                 ", ".join([f"`{k}` {key_types[k]}" for k in keys] + ["n long"]))

@@ -16,6 +16,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,12 +44,18 @@ class Split:
     validation_start: int
 
 
-def split_rows(labelled: DataFrame, train_end: int, test_filter, cfg: ForecastConfig = DEFAULT) -> Split:
-    """Training rows are t <= train_end; the last ``validation_weeks`` of them validate,
-    and fit rows end ``horizon`` weeks before validation so fit labels never overlap it."""
-    v, h = cfg.validation_weeks, cfg.horizon
+def split_rows(labelled: DataFrame, train_end: int, test_filter, cfg: ForecastConfig = DEFAULT,
+               holdout: str = "purged") -> Split:
+    """Training rows are t <= train_end.
+
+    ``holdout`` says which of them validate: 'purged' keeps the last
+    ``validation_weeks`` for it and drops the ``horizon`` weeks before them, so fit
+    labels never overlap validation; 'last' keeps the last ``validation_weeks`` and
+    fits on all others; 'none' fits on every training row.
+    """
+    v = 0 if holdout == "none" else cfg.validation_weeks
     val_start = train_end - v + 1
-    fit_end = train_end - v - h
+    fit_end = train_end - v - (cfg.horizon if holdout == "purged" else 0)
     role = (F.when(F.col("t") <= fit_end, "fit")
              .when((F.col("t") >= val_start) & (F.col("t") <= train_end), "validation")
              .when(test_filter, "test"))
@@ -194,13 +201,17 @@ def slot_inputs(scored: DataFrame, column: str = "features") -> list[str]:
 
 
 def importances(model: PipelineModel, scored: DataFrame) -> list[tuple[str, float]]:
-    """Importance share per input (percent); the GLM uses |coefficient| per input.
+    """Importance share per input (percent); the GLM uses |coefficient| x SD of the input.
 
-    ``scored`` is any output of ``model.transform`` (only its schema is read).
+    ``scored`` is an output of ``model.transform``: for trees only its schema is
+    read, for the GLM the SDs come from its rows.
     """
     last = model.stages[-1]
-    vals = (list(last.featureImportances.toArray()) if hasattr(last, "featureImportances")
-            else [abs(c) for c in last.coefficients.toArray()])
+    if hasattr(last, "featureImportances"):
+        vals = list(last.featureImportances.toArray())
+    else:
+        sd = scored.select(Summarizer.std(F.col("features")).alias("sd")).first()["sd"].toArray()
+        vals = [abs(c) * s for c, s in zip(last.coefficients.toArray(), sd)]
     totals: dict[str, float] = {}
     for name, v in zip(slot_inputs(scored), vals):
         totals[name] = totals.get(name, 0.0) + v

@@ -99,7 +99,7 @@ def channel_volatility(buckets: DataFrame) -> DataFrame:
 def data_quality_profile(star: DataFrame) -> DataFrame:
     """Lines by cleaned obsolete flag and by sign of units (both sign rows always present)."""
     trimmed = F.trim(F.col("obsolete_flag"))
-    capitalized = F.concat(F.upper(F.substring(trimmed, 1, 1)), F.lower(F.substring(trimmed, 2, 1 << 20)))
+    capitalized = F.concat(F.upper(F.substring(trimmed, 1, 1)), F.lower(F.substr(trimmed, F.lit(2))))
     flag = F.coalesce(capitalized, F.lit("Nan"))
     flags = star.groupBy(flag.alias("value")).agg(F.count(F.lit(1)).alias("n_lines")) \
         .select(F.lit("obsolete_flag").alias("measure"), "value", "n_lines")

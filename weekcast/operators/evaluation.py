@@ -86,7 +86,8 @@ def error_analysis(rows: DataFrame, y: str = "y", p: str = "p") -> DataFrame:
               .withColumn("bias_pct", 100.0 * F.col("total_bias") / den)
               .withColumn("direction", F.when(F.col("total_bias") > 0, "over")
                                         .when(F.col("total_bias") < 0, "under").otherwise("exact")))
-    return global_rank(per, [F.col("total_abs_error").desc(), F.col("sku").asc()], "rank")
+    ranked = global_rank(per, [F.col("total_abs_error").desc(), F.col("sku").asc()], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def _range_indexed(df: DataFrame, order: list[Column]) -> tuple[DataFrame, dict[int, int]]:
@@ -125,7 +126,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     tagged, _ = _range_indexed(df, order)
     off = _offsets(tagged, F.lit(1))
     return (tagged.join(F.broadcast(off), "_pid")
-                  .withColumn(name, (F.col("_pos") + 1 + F.col("_off")).cast("int"))
+                  .withColumn(name, F.col("_pos") + 1 + F.col("_off"))
                   .drop("_pid", "_pos", "_off"))
 
 
@@ -259,21 +260,21 @@ def wilcoxon_test(per_sku: DataFrame, model: str = "mae_model", naive: str = "ma
     wp, wm = float(stats["w_plus"]), float(stats["w_minus"])
     better = "model" if wm > wp else ("naive" if wm < wp else "neither")
     if n <= min_pairs:
-        return spark.createDataFrame([(n, None, None, None, None, False, better)], schema)
+        return spark.createDataFrame([(n, None, None, None, None, False, "neither")], schema)
     var = n * (n + 1) * (2 * n + 1) / 24.0 - float(stats["tie_term"]) / 48.0
     z = (wp - n * (n + 1) / 4.0) / math.sqrt(var) if var > 0 else 0.0
     p = math.erfc(abs(z) / math.sqrt(2.0))
     return spark.createDataFrame([(n, wp, wm, z, p, p < 0.05, better)], schema)
 
 
-def cumulative_sum(df: DataFrame, order_col: str, value_col: str, out: str) -> DataFrame:
+def cumulative_sum(df: DataFrame, order_col: str | list[Column], value_col: str, out: str) -> DataFrame:
     """Sum of ``value_col`` over all rows before each row in ``order_col`` order.
 
     Range partitioning keeps the work distributed: each partition computes a
     local running sum, and the totals of earlier partitions (one number per
     partition) are added as an offset.
     """
-    tagged, _ = _range_indexed(df, [F.col(order_col)])
+    tagged, _ = _range_indexed(df, order_col if isinstance(order_col, list) else [F.col(order_col)])
     local = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     off = _offsets(tagged, F.col(value_col))
     return (tagged.withColumn("_loc", F.coalesce(F.sum(value_col).over(local), F.lit(0)))

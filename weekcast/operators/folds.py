@@ -7,6 +7,8 @@ of it; a row belongs to every fold whose rule it meets.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,19 +90,6 @@ def target_encoding(folded: DataFrame, cfg: ForecastConfig = DEFAULT, columns=TE
                        "global_mean"))
 
 
-def apply_target_encoding(rows: DataFrame, encodings: DataFrame, fold_year: int, columns=TE_COLUMNS) -> DataFrame:
-    """Add ``te_<column>`` to rows of one fold; unseen values get the fold's global mean."""
-    enc = encodings.where(F.col("fold_year") == fold_year)
-    g = enc.agg(F.first("global_mean").alias("g")).first()
-    gm = float(g["g"]) if g and g["g"] is not None else 0.0
-    out = rows
-    for c in columns:
-        e = enc.where(F.col("column") == c).select(F.col("value").alias(c), F.col("encoding").alias(f"te_{c}"))
-        out = (out.withColumn(c, F.col(c).cast("string")).join(e, c, "left")
-                  .withColumn(f"te_{c}", F.coalesce(F.col(f"te_{c}"), F.lit(gm))))
-    return out
-
-
 def outlier_caps(folded: DataFrame, classes: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Per fold and sporadic class: the 99.5th percentile of positive training targets (> 10 positives)."""
     train = (folded.where((F.col("role") == "train") & (F.col("target") > 0))
@@ -146,7 +135,7 @@ def sku_sample(population: DataFrame, fraction: float, seed: int) -> DataFrame:
     """
     skus = population.select("sku").distinct()
     n = skus.count()
-    k = int(fraction * n)
+    k = int(Fraction(str(fraction)) * n)  # exact, where floats may fall just short
     keyed = skus.withColumn("_k", F.xxhash64(F.lit(seed), F.col("sku")))
     ranked = global_rank(keyed, [F.col("_k").asc(), F.col("sku").asc()], "_r")
     return ranked.where(F.col("_r") <= k).select("sku")

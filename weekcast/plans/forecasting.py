@@ -72,7 +72,7 @@ def stage(spark: SparkSession, path: str, build) -> DataFrame:
 class ModelRun:
     """Feature matrix, classes and the train/validation/test split of one fold."""
 
-    def __init__(self, st: Stages, fold_year: int | None = None):
+    def __init__(self, st: Stages, fold_year: int | None = None, holdout: str = "purged"):
         self.st, self.cfg = st, st.cfg
         self.fold_year = fold_year or st.cfg.test_year
         starts = folds.fold_starts(st.calendar, st.cfg)
@@ -80,7 +80,7 @@ class ModelRun:
         self.train_end = t0 - st.cfg.horizon - 1
         self.classes = st.classes.select("sku", "sb_class", "lumpy_subtype", "n_pos")
         self.matrix = st.feature_matrix.join(self.classes, "sku", "left")
-        self.split = tr.split_rows(self.matrix, self.train_end, F.col("iso_year") == self.fold_year, st.cfg)
+        self.split = tr.split_rows(self.matrix, self.train_end, F.col("iso_year") == self.fold_year, st.cfg, holdout)
         self._prepared = None
 
     @property
@@ -181,6 +181,15 @@ def hurdle_intervals(spark: SparkSession, base: str, cfg: ForecastConfig = DEFAU
         F.when(gate, F.greatest(v + q90, F.lit(0.0))).otherwise(0.0).alias("p90_hard"))
 
 
+def method_residuals(rows: DataFrame, baselines: list[str]) -> DataFrame:
+    """(sb_class, method, r): target minus the forecast of each baseline and of the learned model named by ``_src``."""
+    methods = [F.struct(F.lit(b).alias("method"), F.col(b).alias("pred")) for b in baselines]
+    methods.append(F.struct(F.col("_src").alias("method"), F.col("learned").alias("pred")))
+    stacked = rows.select("sb_class", "target", F.explode(F.array(*methods)).alias("m"))
+    return (stacked.where(F.col("m.method").isNotNull() & F.col("m.pred").isNotNull())
+            .select("sb_class", "m.method", (F.col("target") - F.col("m.pred")).alias("r")))
+
+
 def _baseline_candidates(run: ModelRun) -> DataFrame:
     st = run.st
     cro = baselines.croston_backtest(st.panel, None, st.cfg).select("sku", "t", "croston", "sba")
@@ -199,17 +208,22 @@ def backtest(spark: SparkSession, base: str, cfg: ForecastConfig = DEFAULT) -> t
         *KEY, "t", "role", "sb_class", "target", "pred"))
     learned = reg.withColumn("_src", F.lit("ml")).unionByName(hur.withColumn("_src", F.lit("hurdle")))
 
-    def assemble() -> DataFrame:
-        rows = (run.split.rows.where(F.col("role").isin("validation", "test"))
+    def candidates() -> DataFrame:
+        return (run.split.rows.where(F.col("role").isin("validation", "test"))
                 .select(*KEY, "t", "role", "sb_class", "lumpy_subtype", "n_pos", "target")
                 .join(learned.select("sku", "t", F.col("pred").alias("learned"), "_src"), ["sku", "t"], "left")
                 .join(_baseline_candidates(run), ["sku", "t"], "left"))
-        inter = rows.where(F.col("sb_class") == "Intermittent").select(
+
+    rows = stage(spark, f"{path}/candidates", candidates)
+
+    def assemble() -> DataFrame:
+        test_rows = rows.where(F.col("role") == "test")
+        inter = test_rows.where(F.col("sb_class") == "Intermittent").select(
             *KEY, "t", F.col("target").alias("actual"), F.coalesce("learned", F.lit(0.0)).alias("ml"),
             "naive", "croston", "sba")
         choice = selection.walk_forward_selector(inter, cfg.selector_error_lag).select(
             *KEY, F.col("method").alias("_sel"), F.col("pred").alias("_sel_pred"))
-        j = rows.join(choice, KEY, "left")
+        j = test_rows.join(choice, KEY, "left")
         newborn = F.coalesce(F.col("n_pos"), F.lit(0)) == 0
         method = (F.when(newborn, "zero")
                    .when(F.col("sb_class") == "Intermittent",
@@ -224,8 +238,9 @@ def backtest(spark: SparkSession, base: str, cfg: ForecastConfig = DEFAULT) -> t
 
     chosen = stage(spark, f"{path}/chosen", lambda: assemble().select(
         *KEY, "role", "sb_class", "lumpy_subtype", "method", "target", "pred"))
-    res = chosen.where(F.col("role") == "validation").select("sb_class", "method", (F.col("target") - F.col("pred")).alias("r"))
-    test = chosen.where(F.col("role") == "test")
+    # every method has residuals on the validation weeks, also where it wasn't chosen
+    res = method_residuals(rows.where(F.col("role") == "validation"), ["naive", "ma4", "croston", "sba"])
+    test = chosen
     iv = intervals.recalibrate(test.select(*KEY, "sb_class", "method", "pred"), res, cfg)
     out = (test.select(*KEY, "sb_class", "lumpy_subtype", "method", F.col("target").alias("actual"))
            .join(iv.select(*KEY, "pred", "pred_p10", "pred_p90"), KEY))
@@ -270,7 +285,7 @@ def production_forecast(spark: SparkSession, base: str, cfg: ForecastConfig = DE
     classes = st.classes.select("sku", "sb_class", "lumpy_subtype", "n_pos")
     matrix = st.feature_matrix.join(classes, "sku", "left")
     train_end = st.last_t - cfg.horizon
-    split = tr.split_rows(matrix, train_end, F.lit(False), cfg)
+    split = tr.split_rows(matrix, train_end, F.lit(False), cfg, holdout="last")
     fut = (future_rows(st).withColumn("target", F.lit(None).cast("double")).join(classes, "sku", "left")
            .withColumn("role", F.lit("test")))
     rows = split.rows.unionByName(fut.select(*split.rows.columns))
@@ -313,9 +328,10 @@ def production_forecast(spark: SparkSession, base: str, cfg: ForecastConfig = DE
     pred = (F.when(method == "zero", 0.0).when(method == "naive", F.col("naive_last"))
              .when(method == "ma4", F.col("ma4_last")).otherwise(F.coalesce(F.col("pred"), F.lit(0.0))))
     chosen = allrows.withColumn("method", method).withColumn("pred", F.greatest(pred, F.lit(0.0)))
-    # calibration residuals of the learned models on the held-out labelled weeks
-    val = scored.where(F.col("role") == "validation")
-    res = val.select("sb_class", F.col("_src").alias("method"), (F.col("target") - F.col("pred")).alias("r"))
+    # calibration residuals of all methods on the held-out labelled weeks
+    val = (scored.where(F.col("role") == "validation").withColumnRenamed("pred", "learned")
+           .join(st.labelled.select(*KEY, "naive", "ma4"), KEY))
+    res = method_residuals(val, ["naive", "ma4"])
     iv = intervals.recalibrate(chosen.select(*KEY, "sb_class", "method", "pred"), res, cfg)
     final = chosen.select(*KEY, "sb_class", "method").join(iv.select(*KEY, "pred", "pred_p10", "pred_p90"), KEY)
     # the forward planning table, kept with the fitted models of this run

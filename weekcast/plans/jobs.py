@@ -238,7 +238,7 @@ def croston_sba_backtest(spark, base):
     st = _st(spark, base)
     inter = st.classes.where(F.col("sb_class") == "Intermittent").select("sku")
     out = st.croston(inter)
-    return out.where(F.col("iso_year") >= st.cfg.test_year).select(*KEY, "croston", "sba")
+    return out.where(F.col("iso_year") == st.cfg.test_year).select(*KEY, "croston", "sba")
 
 
 def latest_baselines(spark, base):
@@ -309,7 +309,7 @@ def overfitting_check(spark, base):
     rows = st.labelled.select("iso_year", F.col("target").alias("y"),
                               (F.coalesce("ewm_12w", F.lit(0.0)) * st.cfg.horizon).alias("p"))
     return evaluation.overfitting_check(rows.where(F.col("iso_year") < st.cfg.test_year),
-                                        rows.where(F.col("iso_year") >= st.cfg.test_year))
+                                        rows.where(F.col("iso_year") == st.cfg.test_year))
 
 
 def forecast_value_added(spark, base):
@@ -392,6 +392,26 @@ def planning_table(spark, base):
     return reporting.planning_table(rows, st.classes, st.product_dim, prof, clim, st.cfg)
 
 
+def _model_table(st: Stages, forecasts: DataFrame, columns: list[str]) -> DataFrame:
+    prof = reporting.provincial_profile(st.scoped, st.customer_dim, st.weekly, st.cfg)
+    clim = reporting.climate_context(panel.weather_rollup(st.src.weekly_weather), st.cfg)
+    return reporting.planning_table(forecasts, st.classes, st.product_dim, prof, clim, st.cfg, columns)
+
+
+def backtest_planning_table(spark, base):
+    """Planning table of the backtest's own forecasts."""
+    from weekcast.plans.forecasting import backtest_forecast
+    rows = backtest_forecast(spark, base).select(*KEY, "method", "actual", "pred", "pred_p10", "pred_p90")
+    return _model_table(_st(spark, base), rows, reporting.MODEL_COLUMNS)
+
+
+def forward_planning_table(spark, base):
+    """Planning table of the next 12 weeks from the production forecasts."""
+    from weekcast.plans.forecasting import production_forecast
+    rows = production_forecast(spark, base).select(*KEY, "method", F.lit(None).cast("double").alias("actual"), "pred", "pred_p10", "pred_p90")
+    return _model_table(_st(spark, base), rows, reporting.FORWARD_COLUMNS)
+
+
 # ---- analyses ----------------------------------------------------------------
 
 def _star(st: Stages) -> DataFrame:
@@ -506,6 +526,13 @@ def interval_width(spark, base):
     return intervals.interval_width(rows)
 
 
+def product_interval_width(spark, base):
+    """Interval width per product beside its forecast error."""
+    st = _st(spark, base)
+    actual = st.evaluation.select(*KEY, F.col("y").alias("actual"))
+    return intervals.product_width(residual_intervals(spark, base).join(actual, KEY))
+
+
 def interval_recalibration(spark, base):
     """Intervals around the method the hybrid rule chose."""
     st = _st(spark, base)

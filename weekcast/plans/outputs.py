@@ -14,7 +14,7 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.operators import lines, scope
+from weekcast.operators import lines, reporting, scope
 from weekcast.plans import jobs
 from weekcast.plans.stages import Stages
 from weekcast.session import build_session
@@ -49,6 +49,14 @@ def write_planning_table(spark: SparkSession, base: str, out: str) -> None:
     write_partitioned(jobs.planning_table(spark, base), f"{out}/planning_table")
 
 
+def write_model_planning_tables(spark: SparkSession, base: str, out: str) -> None:
+    """The planning tables of the backtest and of the next 12 weeks, and the backtest's money at risk in total."""
+    write_partitioned(jobs.backtest_planning_table(spark, base), f"{out}/backtest_planning")
+    write_partitioned(jobs.forward_planning_table(spark, base), f"{out}/forward_planning")
+    table = spark.read.parquet(f"{out}/backtest_planning")
+    reporting.financial_totals(table).write.mode("overwrite").parquet(f"{out}/backtest_totals")
+
+
 def write_production_forecast(spark: SparkSession, base: str, out: str) -> None:
     from weekcast.plans.forecasting import production_forecast
     write_partitioned(production_forecast(spark, base), f"{out}/production_forecast")

@@ -131,7 +131,7 @@ class Stages:
     @cached_property
     def evaluation(self) -> DataFrame:
         """Test-year rows with a target: y = target, p = naive, m = 12 x ewm_12w."""
-        return (self.labelled.where(F.col("iso_year") >= self.cfg.test_year)
+        return (self.labelled.where(F.col("iso_year") == self.cfg.test_year)
                 .select("sku", "iso_year", "iso_week", "t",
                         F.col("target").alias("y"), F.col("naive").alias("p"),
                         F.col("ma4"),
