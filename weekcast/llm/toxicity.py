@@ -107,6 +107,8 @@ def fit_chain(words: np.ndarray, texts: np.ndarray, shape: np.ndarray, labels: n
         y = labels[:, k].astype(float)
 
         def fitted(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            if y[rows].sum() in (0, rows.sum()):  # one kind of label teaches nothing
+                return np.empty(0, np.uint64), np.array([0.0] * (SHAPES + k) + [-35.0])
             used = rows[texts]
             known = telling_words(words[used], y[texts[used]], y[rows], telling)
             held = holds(known)
