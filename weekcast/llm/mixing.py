@@ -7,35 +7,38 @@ exceeds its size is taken completely as often as it fits, and the sample fills t
 
 The running sums that end at a budget never need a whole source in one task: sums of
 narrow key ranges find the range in which the budget ends, and only that range
-is put in order.  All of it is column expressions, joins and aggregates.
+is put in order.  How many documents have each weight tells how many to expect above a
+key, so all ranges hold about equally many.  All of it is column expressions, joins and aggregates.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from weekcast.llm.graph import checkpointed
+from weekcast.llm.graph import checkpointed, small_side
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_EPOCHS = 2
 ROWS_PER_RANGE = 4096
+WEIGHT_LEVELS = 10
+BROADCAST_SOURCES = 100_000
 SEED = 11
 
 
 def quality_weight(text: Column) -> Column:
-    """Between 0.1 and 1: falls with the share of characters other than letters, digits, white space and common punctuation."""
+    """Between 0.1 and 1, in tenths: falls with the share of characters other than letters, digits, white space and common punctuation."""
     odd = F.char_length(text) - F.char_length(F.translate(text, "#$%&*|!<>{}[]\\^~=+_@", ""))
-    return F.greatest(F.lit(0.1), 1 - 4 * odd / F.greatest(F.char_length(text), F.lit(1)))
+    return F.greatest(F.lit(1), F.ceil(WEIGHT_LEVELS * (1 - 4 * odd / F.greatest(F.char_length(text), F.lit(1))))) / WEIGHT_LEVELS
 
 
 def sized(docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """Adds ``_source`` (never null), ``_size`` (words) and ``_key`` (larger is taken earlier)."""
+    """Adds ``_source`` (never null), ``_size`` (words), ``_weight`` and ``_key`` (larger is taken earlier)."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11).cast("double") + 0.5) / float(1 << 53)
     return (docs.withColumn("_source", F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")))
             .withColumn("_size", F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long"))
-            .withColumn("_key", F.pow(uniform, 1 / quality_weight(text))))
+            .withColumn("_weight", quality_weight(text)).withColumn("_key", F.pow(uniform, 1 / F.col("_weight"))))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, most: int = MOST_EPOCHS) -> DataFrame:
@@ -64,29 +67,31 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 def sampling_limits(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source: epochs, and the last key and doc_id that the sample takes.
 
-    ``rows`` has _source, doc_id, _size and _key.  The sample stops before the
+    ``rows`` has _source, doc_id, _size, _weight and _key.  The sample stops before the
     document that would exceed the budget.  ``extra`` is one later document, that of the
     size closest to the gap, if it brings the source closer to its target.
     """
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
-    counts = rows.groupBy("_source").agg(F.count("*").alias("n"))
-    goal = (targets.join(counts, "_source").withColumn("epochs", epochs).withColumn("left", F.col("target") - F.col("epochs") * F.col("source_size"))
-            .withColumn("ranges", F.ceil(F.col("n") / ROWS_PER_RANGE)).drop("n"))
-    goal = checkpointed(goal)
-    ranged = rows.join(goal.select("_source", "ranges", "left"), "_source").withColumn("range", F.floor((1 - F.col("_key")) * F.col("ranges")))
+    levels = [k / WEIGHT_LEVELS for k in range(1, WEIGHT_LEVELS + 1)]
+    counts = rows.groupBy("_source").agg(F.array(*(F.count_if(F.abs(F.col("_weight") - w) < 0.01) for w in levels)).alias("n"))
+    goal = checkpointed(targets.join(counts, "_source").withColumn("epochs", epochs)
+                        .withColumn("left", F.col("target") - F.col("epochs") * F.col("source_size")))
+    # a document of weight w has a larger key than this one with the probability 1 - key^w
+    above = sum(F.col("n")[k] * (1 - F.pow("_key", F.lit(w))) for k, w in enumerate(levels))
+    ranged = rows.join(small_side(goal.select("_source", "n", "left"), BROADCAST_SOURCES), "_source").withColumn("range", F.floor(above / ROWS_PER_RANGE)).drop("n")
     sums = ranged.groupBy("_source", "left", "range").agg(F.sum("_size").alias("words"))
     before = F.coalesce(F.sum("words").over(Window.partitionBy("_source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    last = sums.withColumn("before", before).where((F.col("before") <= F.col("left")) & (F.col("before") + F.col("words") > F.col("left"))).select(
-        "_source", "range", "before")
+    last = checkpointed(sums.withColumn("before", before).where(
+        (F.col("before") <= F.col("left")) & (F.col("before") + F.col("words") > F.col("left"))).select("_source", "range", "before"))
     order = Window.partitionBy("_source").orderBy(F.desc("_key"), "doc_id")
-    ending = (ranged.join(last, ["_source", "range"]).withColumn("sum", F.col("before") + F.sum("_size").over(order))
+    ending = (ranged.join(small_side(last, BROADCAST_SOURCES), ["_source", "range"]).withColumn("sum", F.col("before") + F.sum("_size").over(order))
               .withColumn("place", F.struct((-F.col("_key")).alias("k"), F.col("doc_id").alias("id"))))
     stop = ending.where(F.col("sum") > F.col("left")).groupBy("_source").agg(F.min("place").alias("stop"))
     spent = ending.groupBy("_source").agg(F.max(F.when(F.col("sum") <= F.col("left"), F.col("sum"))).alias("sum"), F.min("before").alias("before"))
     limits = stop.join(spent, "_source").select("_source", "stop", F.coalesce("sum", "before").alias("spent"))
     limits = checkpointed(goal.select("_source", "source_size", "target", "epochs", "left").join(limits, "_source", "left"))
     gap = F.col("left") - F.col("spent")
-    later = rows.join(limits.where("stop is not null"), "_source").withColumn("place", F.struct((-F.col("_key")).alias("k"), F.col("doc_id").alias("id")))
+    later = rows.join(small_side(limits.where("stop is not null"), BROADCAST_SOURCES), "_source").withColumn("place", F.struct((-F.col("_key")).alias("k"), F.col("doc_id").alias("id")))
     closest = (later.where((F.col("place") >= F.col("stop")) & (F.abs(F.col("_size") - gap) < gap))
                .groupBy("_source").agg(F.min_by("place", F.struct(F.abs(F.col("_size") - gap), "place")).alias("extra")))
     return checkpointed(limits.join(closest, "_source", "left"))
@@ -97,7 +102,7 @@ def takes(limits: DataFrame, rows: DataFrame) -> DataFrame:
     place = F.struct((-F.col("_key")).alias("k"), F.col("doc_id").alias("id"))
     # without a stop the epochs meet the target
     sampled = F.coalesce((place < F.col("stop")) | F.coalesce(place == F.col("extra"), F.lit(False)), F.lit(False))
-    return rows.join(limits, "_source").withColumn("_copies", F.col("epochs") + sampled.cast("long"))
+    return rows.join(small_side(limits, BROADCAST_SOURCES), "_source").withColumn("_copies", F.col("epochs") + sampled.cast("long"))
 
 
 def mix_plan(docs: DataFrame) -> DataFrame:
@@ -109,7 +114,7 @@ def mix_plan(docs: DataFrame) -> DataFrame:
     its key.  An empty table gives an empty result; other columns are ignored.
     Runs on the same rows give the same mix.
     """
-    rows = checkpointed(sized(docs.select("doc_id", "text", "source")).select("doc_id", "_source", "_size", "_key"))
+    rows = checkpointed(sized(docs.select("doc_id", "text", "source")).select("doc_id", "_source", "_size", "_weight", "_key"))
     sizes = rows.groupBy("_source").agg(F.sum("_size").alias("source_size"))
     return takes(sampling_limits(rows, source_targets(sizes)), rows).select(
         "doc_id", F.col("_size").alias("size"), "source_size", "target", (F.col("_copies") * F.col("_size")).alias("taken"))
@@ -117,7 +122,7 @@ def mix_plan(docs: DataFrame) -> DataFrame:
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is taken; columns unchanged."""
-    rows = checkpointed(sized(docs.select("doc_id", "text", "source")).select("doc_id", "_source", "_size", "_key"))
+    rows = checkpointed(sized(docs.select("doc_id", "text", "source")).select("doc_id", "_source", "_size", "_weight", "_key"))
     limits = sampling_limits(rows, source_targets(rows.groupBy("_source").agg(F.sum("_size").alias("source_size"))))
     return (takes(limits, sized(docs)).where("_copies > 0 and _size > 0")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
