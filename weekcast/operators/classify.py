@@ -37,16 +37,26 @@ def sb_class(adi: Column, cv2: Column, cfg: ForecastConfig = DEFAULT) -> Column:
              .otherwise("Lumpy"))
 
 
-def demand_statistics(panel: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Statistics of positive training weeks, for SKUs that sold in training."""
+def _all_weeks(stats: DataFrame, n_weeks: int | None) -> DataFrame:
+    return stats if n_weeks is None else stats.withColumn("n_weeks", F.lit(n_weeks).cast("long"))
+
+
+def demand_statistics(panel: DataFrame, cfg: ForecastConfig = DEFAULT, n_weeks: int | None = None) -> DataFrame:
+    """Statistics of positive training weeks, for SKUs that sold in training.
+
+    With ``n_weeks``, the number of training weeks, the rows need not hold the zero weeks.
+    """
     train = panel.where(F.col("iso_year") < cfg.test_year)
-    stats = _derive(train.groupBy("sku").agg(*_stat_aggs()))
+    stats = _derive(_all_weeks(train.groupBy("sku").agg(*_stat_aggs()), n_weeks))
     return (stats.where(F.col("n_pos") > 0)
                  .select("sku", "n_weeks", "n_pos", "mean_pos", "sd_pos", "cv2", "adi"))
 
 
-def classify_demand(panel: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Class, reliability and lumpy subtype of every panel SKU from its training weeks."""
+def classify_demand(panel: DataFrame, cfg: ForecastConfig = DEFAULT, n_weeks: int | None = None) -> DataFrame:
+    """Class, reliability and lumpy subtype of every panel SKU from its training weeks.
+
+    With ``n_weeks``, the number of training weeks, the rows need not hold the zero weeks.
+    """
     train_flag = F.col("iso_year") < cfg.test_year
     stats = panel.groupBy("sku").agg(
         F.count_if(train_flag).alias("n_weeks"),
@@ -54,7 +64,7 @@ def classify_demand(panel: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFram
         F.avg(F.when(train_flag & (F.col("units") > 0), F.col("units"))).alias("mean_pos"),
         F.stddev_samp(F.when(train_flag & (F.col("units") > 0), F.col("units"))).alias("sd_pos"),
     )
-    stats = _derive(stats)
+    stats = _derive(_all_weeks(stats, n_weeks))
     has_sales = F.col("n_pos") > 0
     density = F.when(has_sales, F.col("n_pos") / F.col("n_weeks")).otherwise(F.lit(0.0))
     cls = sb_class(F.col("adi"), F.col("cv2"), cfg)

@@ -57,8 +57,8 @@ def parse_lenient(lines: DataFrame) -> DataFrame:
                  .withColumn("cal_month", F.month("delivery_date").cast("int")))
 
 
-def type_lines(current: DataFrame) -> DataFrame:
-    """Typed lines, including those with an unreadable date (null ``delivery_date``).
+def type_lines(current: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Typed lines, including those with an unreadable date (null ``delivery_date``); ``extra`` columns stay.
 
     Use :func:`typed_lines` and :func:`quarantined_lines` to split them.
     """
@@ -78,6 +78,7 @@ def type_lines(current: DataFrame) -> DataFrame:
                 F.coalesce(F.col("discount2_pct"), F.lit(0.0)).alias("discount2_pct"),
                 "loaded_at",
                 "delivery_date_text",
+                *(extra or []),
             ))
 
 

@@ -85,20 +85,26 @@ def week_calendar(spark: SparkSession, first_monday: dt.date, last_monday: dt.da
     return calendar_features(cal)
 
 
-def dense_panel(weekly: DataFrame, skus: DataFrame, calendar: DataFrame, weather: DataFrame,
-                events: DataFrame) -> DataFrame:
+def week_context(weather: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per ISO week with weather or races; weeks without races count 0, without weather null."""
+    return weather.join(events, ["iso_year", "iso_week"], "full").select(
+        "iso_year", "iso_week", "temp_mean", "precip_mm", "wind_max",
+        F.coalesce(F.col("n_races"), F.lit(0)).cast("long").alias("n_races"),
+        F.coalesce(F.col("race_days"), F.lit(0.0)).alias("race_days"),
+        F.coalesce(F.col("had_race"), F.lit(0)).cast("int").alias("had_race"))
+
+
+def dense_panel(weekly: DataFrame, calendar: DataFrame, weather: DataFrame, events: DataFrame) -> DataFrame:
     """SKU x week grid with explicit zero weeks and the week-level exogenous columns.
 
-    The grid is generated per SKU with ``explode(sequence)`` (no join), and the
-    weekly sums are attached with one join on (sku, t).  Both sides are hash
-    partitioned by ``sku`` so that the per-SKU windows downstream reuse this
-    partitioning without another exchange.  Week-level columns come from one
-    broadcast of the calendar (bounded by the number of weeks).
+    Each SKU's sales weeks are gathered in one array, bounded by the number of
+    weeks, and the missing weeks are added to it before it is spread out again.
+    So only the sales weeks are shuffled, once and by ``sku``, and the per-SKU
+    windows downstream reuse that partitioning.  Week-level columns come from one
+    broadcast of the calendar (bounded by the number of weeks, too).
     """
     n_weeks_row = calendar.agg(F.max("t").alias("m")).first()
     last_t = int(n_weeks_row["m"])
-    grid = (skus.select("sku").distinct().repartition("sku")
-                .select("sku", F.explode(F.sequence(F.lit(0), F.lit(last_t))).alias("t")))
     week_cols = (calendar.select("t", "iso_year", "iso_week", "working_days")
                  .join(weather, ["iso_year", "iso_week"], "left")
                  .join(events, ["iso_year", "iso_week"], "left")
@@ -107,10 +113,12 @@ def dense_panel(weekly: DataFrame, skus: DataFrame, calendar: DataFrame, weather
                          F.coalesce(F.col("race_days"), F.lit(0.0)).alias("race_days"),
                          F.coalesce(F.col("had_race"), F.lit(0)).cast("int").alias("had_race")))
     week_t = F.broadcast(calendar.select("t", "iso_year", "iso_week"))
-    sales = (weekly.join(week_t, ["iso_year", "iso_week"], "inner")
-                   .select("sku", "t", "units", "net_amount", "discount_wavg")
-                   .repartition("sku"))
-    return (grid.join(sales, ["sku", "t"], "left")
+    sums = ["units", "net_amount", "discount_wavg"]
+    sales = (weekly.join(week_t, ["iso_year", "iso_week"], "inner").groupBy("sku")
+                   .agg(F.collect_list(F.struct("t", *(F.col(c).cast("double").alias(c) for c in sums))).alias("weeks")))
+    missing = F.transform(F.array_except(F.sequence(F.lit(0), F.lit(last_t)), F.col("weeks.t")),
+                          lambda t: F.struct(t.alias("t"), *(F.lit(0.0).alias(c) for c in sums)))
+    return (sales.select("sku", F.inline(F.concat("weeks", missing)))
                 .join(F.broadcast(week_cols), "t", "inner")
                 .select("sku", "iso_year", "iso_week", "t",
                         F.coalesce(F.col("units"), F.lit(0.0)).alias("units"),

@@ -36,11 +36,11 @@ def _home_lines(typed: DataFrame, customers: DataFrame, channel_map: DataFrame,
 
 
 def market_scope(typed: DataFrame, customers: DataFrame, channel_map: DataFrame,
-                 cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Home-market, non-fleet lines from ``min_iso_year`` on (units of any sign)."""
+                 cfg: ForecastConfig = DEFAULT, extra: list[str] | None = None) -> DataFrame:
+    """Home-market, non-fleet lines from ``min_iso_year`` on (units of any sign); ``extra`` columns stay."""
     return (_home_lines(typed, customers, channel_map, cfg)
             .where(F.col("channel_group") != cfg.fleet_channel)
-            .select(*SCOPED_COLUMNS))
+            .select(*SCOPED_COLUMNS, *(extra or [])))
 
 
 def fleet_lines(typed: DataFrame, customers: DataFrame, channel_map: DataFrame,

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from weekcast.config import DEFAULT, ForecastConfig
 from weekcast.operators import (analysis, baselines, classify, dimensions, evaluation, features, folds,
-                                intervals, lines, panel, reporting, scope, selection)
+                                intervals, lines, panel, provincial, reporting, scope, selection, vintages)
 from weekcast.plans.stages import NUMERIC_FEATURES, Stages
+from weekcast.sources.tables import Sources
 
 KEY = ["sku", "iso_year", "iso_week"]
 
@@ -209,7 +210,8 @@ def feature_matrix(spark, base):
 
 def demand_statistics(spark, base):
     """Statistics of positive training weeks per product."""
-    return classify.demand_statistics(_st(spark, base).panel)
+    st = _st(spark, base)
+    return classify.demand_statistics(st.weekly, st.cfg, st.first_test_t)
 
 
 def demand_classes(spark, base):
@@ -334,6 +336,33 @@ def operating_cost(spark, base):
     return evaluation.operating_cost(rows, unit_cost=st.cfg.overstock_unit_cost)
 
 
+def point_in_time_backtest(spark, base):
+    """Naive forecasts from the lines loaded by each origin week beside those from the final lines."""
+    st = _st(spark, base)
+    known = vintages.known_forecasts(st.raw_lines, st.src.trade_customers, st.src.channel_map, st.bounds[0],
+                                     st.first_test_t, st.last_t, st.cfg)
+    rows = st.evaluation.join(known, ["sku", "t"], "left").withColumn("pred_known", F.coalesce("pred_known", F.lit(0.0)))
+    return rows.select(*KEY, "pred_known", F.col("p").alias("pred_final"), F.col("y").alias("actual"),
+                       F.abs(F.col("y") - F.col("pred_known")).alias("error_known"), F.abs(F.col("y") - F.col("p")).alias("error_final"))
+
+
+def provincial_forecast(spark, base):
+    """National forecast split over provinces beside each province's own recent demand."""
+    st = _st(spark, base)
+    return provincial.provincial_forecasts(st.evaluation, st.scoped, st.customer_dim, st.bounds[0], st.first_test_t, st.last_t, st.cfg)
+
+
+def provincial_accuracy(spark, base):
+    """WMAPE of both provincial forecasts on identical rows."""
+    return provincial.provincial_accuracy(provincial_forecast(spark, base))
+
+
+def week_context_from_csv(spark, folder):
+    """Weather and races per ISO week from the CSV exports in a folder."""
+    src = Sources(spark, folder, "csv")
+    return panel.week_context(panel.weather_rollup(src.weekly_weather), panel.event_rollup(src.race_calendar))
+
+
 # ---- planning-table columns -------------------------------------------------
 
 def provincial_profile(spark, base):

@@ -8,6 +8,7 @@ that reach the driver are the calendar bounds (two dates).
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,15 +103,21 @@ class Stages:
         lo, hi = self.bounds
         return (hi - lo).days // 7
 
+    @cached_property
+    def first_test_t(self) -> int:
+        """Index of the first test week, which is also the number of training weeks."""
+        lo, _ = self.bounds
+        return min(max((dt.date.fromisocalendar(self.cfg.test_year, 1, 1) - lo).days // 7, 0), self.last_t + 1)
+
     @cached_property
     def panel(self) -> DataFrame:
-        return panel.dense_panel(self.weekly, self.weekly, self.calendar,
+        return panel.dense_panel(self.weekly, self.calendar,
                                  panel.weather_rollup(self.src.weekly_weather),
                                  panel.event_rollup(self.src.race_calendar))
 
     @cached_property
     def classes(self) -> DataFrame:
-        return classify.classify_demand(self.panel, self.cfg)
+        return classify.classify_demand(self.weekly, self.cfg, self.first_test_t)
 
     # ---- windows over the panel -----------------------------------------
     @cached_property

@@ -111,10 +111,13 @@ def read_table(spark: SparkSession, base: str, name: str, path: str | None = Non
     """
     schema = SCHEMAS[name]
     if fmt == "csv":
-        # columns are matched by header name (never by position) and cast to the declared types;
+        # columns are matched by header name (never by position), whatever its case and outer spaces, and cast;
         # a value that does not parse becomes null instead of failing the job
         location = path or f"{base.rstrip('/')}/{name}.csv"
         raw = spark.read.option("header", True).option("inferSchema", False).csv(location)
+        names = [c.strip().lower() for c in raw.columns]
+        # of columns whose names become equal the first counts
+        raw = raw.toDF(*(c if c not in names[:i] else f"{c}#{i}" for i, c in enumerate(names)))
         require_columns(raw, schema.fieldNames(), f"table {name}")
         return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
     location = path or table_path(base, name)
