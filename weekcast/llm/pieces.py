@@ -1,11 +1,14 @@
-"""SentencePiece encoding and decoding with an Aho-Corasick automaton and one Viterbi pass.
+"""SentencePiece encoding and decoding with an Aho-Corasick automaton.
 
 The automaton holds every piece of the model.  While it reads a text, its output
-links name all pieces that end at the current character, and each of them may
-improve the best score that is known up to there.  Characters without a piece
-of their own become byte pieces, so decoding gives back the exact text.
-
-No piece goes on after a space inside a text, so the best segmentation of a text is
+links name all pieces that end at the current character.  The scores of a BPE model
+are the order of its merges: starting from single characters, the two neighbours that
+form the piece with the highest score are joined, the leftmost first, until no two
+form a piece.  The scores of other models are log-probabilities, and a Viterbi pass
+finds the pieces with the highest sum.  Characters without a piece of their own become
+byte pieces, so decoding gives back the exact text.
+
+No piece goes on after a space inside a text, so the segmentation of a text is
 that of its words one by one.  Each task remembers the words it has seen and
 reads the new words of a batch in step, one character of all of them at a time.
 """
@@ -13,20 +16,23 @@ reads the new words of a batch in step, one character of all of them at a time.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter, deque
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 REMEMBERED_WORDS = 200_000
 REMEMBERED_LENGTH = 48
 TABLE_CHARACTERS = 255
 BATCH_CHARACTERS = 1_000_000
-WORDS_IN_STEP = 30_000
+WORDS_IN_STEP = 10_000
 
 
 class Automaton:
@@ -87,6 +93,12 @@ class PieceModel:
             else:
                 pieces.append((piece.replace("▁", " "), model.get_score(i), i))
                 self.bytes_of.append(pieces[-1][0].encode())
+        self.merges = ModelProto.FromString(proto).trainer_spec.model_type == TrainerSpec.BPE
+        # by piece id: its turn in the order of merges; the last entry, also reached by -1, stands for no piece
+        self.turn = np.full(self.size + 1, self.size, np.int64)
+        self.turn[[i for _, _, i in pieces]] = np.unique([-s for _, s, _ in pieces], return_inverse=True)[1]
+        self.turns = self.turn.tolist()
+        self.width = max(len(p) for p, _, _ in pieces) + 1
         self.single = {p for p, _, _ in pieces if len(p) == 1}
         self.missing = min(s for _, s, _ in pieces) - 10
         uses = Counter(c for p, _, _ in pieces for c in p if c in self.single)
@@ -100,6 +112,42 @@ class PieceModel:
         self.known: dict[str, bytes] = {}
 
     def segment(self, text: str) -> list[int]:
+        """The model's own piece ids of a text."""
+        return self.joined(text) if self.merges else self.likeliest(text)
+
+    def joined(self, text: str) -> list[int]:
+        """The piece ids that are left when no two neighbours form a piece any more."""
+        a, node, width, n = self.automaton, 0, self.width, len(text)
+        found = array("i", [-1]) * (n * width)  # by start and length
+        for end, c in enumerate(text, 1):
+            node = a.follow(node, c)
+            piece = a.output[node]
+            while piece >= 0:
+                length = a.length[piece]
+                found[(end - length) * width + length] = a.piece_id[piece]
+                piece = a.link[piece]
+        size, before = [1] * n, list(range(-1, n - 1))  # by start of a piece: its length and the start of the one before
+        agenda = [(self.turns[found[i * width + 2]], i, 1, 1) for i in range(n - 1) if found[i * width + 2] >= 0] if width > 2 else []
+        heapify(agenda)
+        while agenda:
+            _, start, left, right = heappop(agenda)
+            if size[start] != left or size[start + left] != right:
+                continue
+            size[start + left], size[start] = 0, left + right
+            after = start + left + right
+            if after < n:
+                before[after] = start
+            for i, j in ((before[start], start), (start, after)):
+                if i >= 0 and j < n and size[i] + size[j] < width and (piece := found[i * width + size[i] + size[j]]) >= 0:
+                    heappush(agenda, (self.turns[piece], i, size[i], size[j]))
+        ids = []
+        for i, length in enumerate(size):
+            if length:
+                piece = found[i * width + length]
+                ids.extend([piece] if piece >= 0 else [self.byte_ids[b] for b in text[i].encode()])
+        return ids
+
+    def likeliest(self, text: str) -> list[int]:
         """The piece ids of the segmentation with the highest sum of scores."""
         a, node = self.automaton, 0
         best, back = [0.0], [(0, -1)]
@@ -134,7 +182,53 @@ class PieceModel:
         if not len(order):
             return out
         order = order[np.argsort(-size[order], kind="stable")]
-        size, starts, n = size[order], starts[order], len(order)
+        ids, counts = (self.joined_all if self.merges else self.likeliest_all)(codes, starts[order], size[order])
+        ids, ends, start = ids.tobytes(), (4 * np.cumsum(counts)).tolist(), 0
+        for i, end in zip(order.tolist(), ends):
+            out[i] = ids[start:end]
+            start = end
+        return out
+
+    def joined_all(self, codes: np.ndarray, starts: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``joined`` of words by falling size: all ids, and how many each word has."""
+        output, link, length, _, piece_id = self.automaton.arrays
+        base = np.cumsum(size) - size
+        total, width = int(size.sum()), self.width
+        found = np.full(total * width, -1, np.int32)  # by start and length
+        node = np.zeros(len(size), np.int64)
+        for end in range(1, size[0] + 1):
+            m = int(np.searchsorted(-size, -end, side="right"))  # words that have this character
+            node = self.automaton.table[node[:m], codes[starts[:m] + end - 1]]
+            at, piece = base[:m] + end, output[node]
+            while len(at):
+                long = length.take(piece)
+                found[(at - long) * width + long] = piece_id.take(piece)
+                piece = link.take(piece)
+                more = piece >= 0
+                at, piece = at[more], piece[more]
+        # each round joins two neighbours in every word that still has such
+        own = np.ones(total, np.int64)
+        at, word = np.arange(total), np.repeat(np.arange(len(size)), size)
+        while len(at):
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            both = own.take(at)
+            both[:-1] += both[1:]
+            both[np.append(first[1:], len(at)) - 1] = 0
+            both[both >= width] = 0
+            best = np.minimum.reduceat(self.turn.take(found.take(at * width + both)) * total + np.arange(len(at)), first)
+            going = best < self.size * total
+            left = best[going] % total
+            own[at[left]] = both[left]
+            own[at[left + 1]] = 0
+            keep = np.repeat(going, np.diff(first, append=len(at)))
+            keep[left + 1] = False
+            at, word = at[keep], word[keep]
+        at = np.flatnonzero(own)
+        return found[at * width + own[at]], np.add.reduceat(own > 0, base, dtype=np.int64)
+
+    def likeliest_all(self, codes: np.ndarray, starts: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``likeliest`` of words by falling size: all ids, and how many each word has."""
+        n = len(size)
         output, link, length, score, piece_id = self.automaton.arrays
         best = np.full((size[0] + 1, n), -np.inf)
         best[0] = 0
@@ -161,13 +255,7 @@ class PieceModel:
             at[who] -= step[at[who], who]
             who = who[at[who] > 0]
         rows, ids = np.concatenate(rows)[::-1], np.concatenate(ids)[::-1]
-        ids = ids[np.argsort(rows, kind="stable")].tobytes()
-        ends = (4 * np.cumsum(np.bincount(rows, minlength=n))).tolist()
-        start = 0
-        for i, end in zip(order.tolist(), ends):
-            out[i] = ids[start:end]
-            start = end
-        return out
+        return ids[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=n)
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; a space goes before the first word, as in all words after it."""
