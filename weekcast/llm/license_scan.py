@@ -1,9 +1,9 @@
-"""Licences of files: headers against known notices, and licence files inherited by directory.
+"""Licences of files: texts against known notices, headers and licence texts, and licence files inherited by directory.
 
-Every line, paragraph and whole text is a sparse TF-IDF vector over the words of the
-known notices, with word frequencies from all texts; the best cosine with a notice
-names the file's licence.  Only texts with a word that a match cannot do without
-are split up.  Files without a licence of their own inherit the one of the licence
+Every line, paragraph, block comment and whole text is a sparse TF-IDF vector over the
+words of the short notices, the standard file headers and the full licence texts, with
+word frequencies from all texts; the best cosine with one of these names the file's
+licence.  Only texts with a word that a match cannot do without are split up.  Files without a licence of their own inherit the one of the licence
 file in the nearest directory above them, found by joins on paths.
 """
 
@@ -12,6 +12,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from importlib.resources import files as resources
 from math import log, sqrt
 
 import numpy as np
@@ -42,7 +44,35 @@ NOTICES = [
     ("MPL-2.0", "This source code form is subject to the terms of the Mozilla Public License, version 2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+# what to put at the start of a source file, by SPDX identifier
+GNU_HEADER = (
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the "
+    "Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+    "This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details.",
+    "You should have received a copy of the GNU {name} along with this {work}. If not, see <https://www.gnu.org/licenses/>.")
+GNU_LICENCES = [
+    ("AGPL-3.0", "program", "Affero General Public License", "3"), ("GPL-2.0", "program", "General Public License", "2"),
+    ("GPL-3.0", "program", "General Public License", "3"), ("LGPL-2.1", "library", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "library", "Lesser General Public License", "3"),
+]
+HEADERS = [
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+                   "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+                   "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in "
+                   'writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either '
+                   "express or implied. See the License for the specific language governing permissions and limitations under the License."),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with "
+                "this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    *((key, part.format(work=work, name=name, version=version)) for key, work, name, version in GNU_LICENCES for part in (GNU_HEADER[0], " ".join(GNU_HEADER))),
+]
+# every header and licence text has one of these
+LEGAL_WORDS = {"license", "licensed", "copyright", "permission", "warranty", "warranties"}
 WORD = re.compile(r"[^\W_]+")
+COMMENT = re.compile(r"(?s)/\*.*?\*/|<!--.*?-->")
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice|unlicense)([._-].*)?$"
 
 
@@ -50,14 +80,26 @@ def word_counts(text: str) -> Counter:
     return Counter(WORD.findall(text.lower()))
 
 
+@lru_cache(maxsize=1)
+def templates() -> list[tuple[str, str]]:
+    """Notices, headers and the full texts in the folder ``licences``, by SPDX identifier."""
+    full = sorted((f for f in resources("weekcast.llm").joinpath("licences").iterdir() if f.name.endswith(".txt")), key=lambda f: f.name)
+    return [*NOTICES, *HEADERS, *((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in full)]
+
+
 class Notices:
-    """The notices as unit vectors, and the words without which no text reaches ``least``."""
+    """The templates as unit vectors, and the words without which no text is like one of them."""
 
     def __init__(self, idf: dict[str, float], least: float = MIN_COSINE):
-        self.idf, self.least, self.known, self.needed = idf, least, [], set()
-        for name, text in NOTICES:
+        self.idf, self.least, self.needed = idf, least, set(LEGAL_WORDS)
+        self.names = [name for name, _ in templates()]
+        self.row = {w: i for i, w in enumerate(idf)}
+        self.known = np.zeros((len(idf), len(self.names)))
+        for k, (_, text) in enumerate(templates()):
             vector = self.vector(text)
-            self.known.append((name, vector))
+            self.known[[self.row[w] for w in vector], k] = list(vector.values())
+            if k >= len(NOTICES):
+                continue
             rest = 1.0
             for word, value in sorted(vector.items(), key=lambda x: -x[1]):
                 if sqrt(max(rest, 0)) < least:
@@ -74,17 +116,17 @@ class Notices:
         return {w: v / norm for w, v in weights.items()}
 
     def best(self, text: str) -> tuple[str | None, float]:
-        """The licence and cosine of the closest notice to any line, paragraph or the whole text."""
-        lines = text.split("\n")
-        parts = {line for line in lines if not self.needed.isdisjoint(WORD.findall(line.lower()))}
-        parts |= {p for p in re.split(r"\n\s*\n", text) if "\n" in p} | {text}
+        """The licence and cosine of the closest template to any line, paragraph, block comment or the whole text."""
+        # the second kind of paragraph ends at lines like "#" and " *"
+        parts = {*text.split("\n"), *re.split(r"\n\s*\n", text), *re.split(r"\n[^\w\n]*\n", text), *COMMENT.findall(text)}
+        parts = {p for p in parts if not self.needed.isdisjoint(WORD.findall(p.lower()))} | {text}
         found = (None, 0.0)
         for part in sorted(parts):
-            vector = self.vector(part)
-            for name, notice in self.known:
-                score = sum(v * vector.get(w, 0.0) for w, v in notice.items())
-                if score > found[1] + 1e-12:
-                    found = name, score
+            vector = {w: v for w, v in self.vector(part).items() if w in self.row}
+            scores = np.array(list(vector.values())) @ self.known[[self.row[w] for w in vector]] if vector else np.zeros(1)
+            k = int(np.argmax(scores > scores.max() - 1e-12))
+            if scores[k] > found[1] + 1e-12:
+                found = self.names[k], float(scores[k])
         return found if found[1] >= self.least else (None, found[1])
 
 
@@ -94,8 +136,8 @@ def _hashes(words: list[str]) -> np.ndarray:
 
 
 def word_weights(files: DataFrame) -> dict[str, float]:
-    """Inverse document frequency over all texts of each word that a notice holds."""
-    words = sorted({w for _, text in NOTICES for w in word_counts(text)})
+    """Inverse document frequency over all texts of each word that a template holds."""
+    words = sorted({w for _, text in templates() for w in word_counts(text)})
     order = np.argsort(_hashes(words))
     known = _hashes(words)[order]
 
