@@ -2,7 +2,8 @@
 
 Every document gets a key u^(1/w), with u uniform from a hash of its id and w the
 quality weight of its text (Efraimidis and Spirakis).  Taking documents by falling
-key until a budget of words is spent is a weighted sample.  A source whose target
+key until a budget of words is spent is a weighted sample; a document that does not
+fit into what is left is skipped.  A source whose target
 exceeds its size is taken completely as often as it fits, and the sample fills the rest.
 
 The running sums that end at a budget never need a whole source in one task: sums of
@@ -67,9 +68,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 def sampling_limits(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source: epochs, and the last key and doc_id that the sample takes.
 
-    ``rows`` has _source, doc_id, _size, _weight and _key.  The sample stops before the
-    document that would exceed the budget.  ``extra`` is one later document, that of the
-    size closest to the gap, if it brings the source closer to its target.
+    ``rows`` has _source, doc_id, _size, _weight and _key.  ``stop`` is the first
+    document that would exceed the budget.  ``extra`` are later documents: all that still
+    fit, in order, and then the smallest of the others if it brings the source closer to its target.
     """
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
     levels = [k / WEIGHT_LEVELS for k in range(1, WEIGHT_LEVELS + 1)]
@@ -90,18 +91,47 @@ def sampling_limits(rows: DataFrame, targets: DataFrame) -> DataFrame:
     spent = ending.groupBy("_source").agg(F.max(F.when(F.col("sum") <= F.col("left"), F.col("sum"))).alias("sum"), F.min("before").alias("before"))
     limits = stop.join(spent, "_source").select("_source", "stop", F.coalesce("sum", "before").alias("spent"))
     limits = checkpointed(goal.select("_source", "source_size", "target", "epochs", "left").join(limits, "_source", "left"))
-    gap = F.col("left") - F.col("spent")
-    later = rows.join(small_side(limits.where("stop is not null"), BROADCAST_SOURCES), "_source").withColumn("place", F.struct((-F.col("_key")).alias("k"), F.col("doc_id").alias("id")))
-    closest = (later.where((F.col("place") >= F.col("stop")) & (F.abs(F.col("_size") - gap) < gap))
-               .groupBy("_source").agg(F.min_by("place", F.struct(F.abs(F.col("_size") - gap), "place")).alias("extra")))
-    return checkpointed(limits.join(closest, "_source", "left"))
+    stops = limits.where("stop is not null").select("_source", "stop", (F.col("left") - F.col("spent")).alias("gap"))
+    # rows that repeat an id and its size are taken together
+    later = checkpointed(ranged.join(small_side(stops, BROADCAST_SOURCES), "_source").withColumn("place", _place())
+                         .where((F.struct("place.k", "place.id") >= F.col("stop")) & (F.col("_size") > 0) & (F.col("_size") < 2 * F.col("gap")))
+                         .groupBy("_source", "gap", "range", "place").agg(F.sum("_size").alias("words")))
+    filled = checkpointed(_filled(later.where("words <= gap")))
+    rest = (later.join(small_side(filled, BROADCAST_SOURCES), "_source", "left").withColumn("gap", F.coalesce("open", "gap"))
+            .where((F.abs(F.col("words") - F.col("gap")) < F.col("gap")) & ~F.coalesce(F.array_contains("fitting", F.col("place")), F.lit(False))))
+    closest = rest.groupBy("_source").agg(F.array(F.min_by("place", F.struct("words", "place"))).alias("closest"))
+    none = F.array().cast(later.select(F.array("place")).schema[0].dataType)
+    return checkpointed(limits.join(filled, "_source", "left").join(closest, "_source", "left").withColumn(
+        "extra", F.concat(F.coalesce("fitting", none), F.coalesce("closest", none))).drop("fitting", "closest", "open"))
+
+
+def _place() -> Column:
+    """Orders documents by falling key."""
+    return F.struct((-F.col("_key")).alias("k"), F.col("doc_id").alias("id"), F.col("_size").alias("size"))
+
+
+def _filled(later: DataFrame) -> DataFrame:
+    """(_source, fitting, open): the places taken if each document that fits into the rest of the gap is taken, and what stays open.
+
+    Once a document does not fit, no later one of its size does.  So of each size only the
+    first can be taken, as many as fill the gap, and only these are put in order.
+    """
+    order = Window.partitionBy("_source", "words").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    reach = checkpointed(later.groupBy("_source", "gap", "words", "range").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(order), F.lit(0)))
+                         .where((F.col("before") + 1) * F.col("words") <= F.col("gap")).groupBy("_source", "words").agg(F.max("range").alias("reach")))
+    first = (later.join(small_side(reach), ["_source", "words"]).where("range <= reach")
+             .groupBy("_source", "gap").agg(F.sort_array(F.collect_list(F.struct("place", "words"))).alias("docs")))
+    start = F.struct(F.col("gap").alias("open"), F.slice("docs.place", 1, 0).alias("fitting"))
+    taken = F.aggregate("docs", start, lambda state, doc: F.when(doc["words"] <= state["open"], F.struct(
+        (state["open"] - doc["words"]).alias("open"), F.concat(state["fitting"], F.array(doc["place"])).alias("fitting"))).otherwise(state))
+    return first.select("_source", taken.alias("taken")).select("_source", "taken.fitting", "taken.open")
 
 
 def takes(limits: DataFrame, rows: DataFrame) -> DataFrame:
     """Adds ``_copies`` to rows with _source, _key and doc_id: how often the mix takes them."""
-    place = F.struct((-F.col("_key")).alias("k"), F.col("doc_id").alias("id"))
+    before = F.struct((-F.col("_key")).alias("k"), F.col("doc_id").alias("id")) < F.col("stop")
     # without a stop the epochs meet the target
-    sampled = F.coalesce((place < F.col("stop")) | F.coalesce(place == F.col("extra"), F.lit(False)), F.lit(False))
+    sampled = F.coalesce(before | F.array_contains("extra", _place()), F.lit(False))
     return rows.join(small_side(limits, BROADCAST_SOURCES), "_source").withColumn("_copies", F.col("epochs") + sampled.cast("long"))
 
 
