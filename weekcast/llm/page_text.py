@@ -10,7 +10,9 @@ paragraphs, belong to it, too.
 
 Elements that are no article by their meaning never give lines: scripts, styles,
 navigation, page headers and footers, asides, forms, and containers whose class,
-id or role names an advert, a sidebar, a notice, comments and the like.
+id or role names an advert, a sidebar, a notice, comments and the like.  Headings and
+paragraphs may have any name.  In articles and sections, where ids are often made from
+headings, only whole class names and usual compounds such as "related-posts" count.
 """
 
 from __future__ import annotations
@@ -37,6 +39,31 @@ NO_ARTICLE_NAMES = re.compile(
     r"cookies?|consent|gdpr|notices?|alerts?|popups?|modals?|overlays?|newsletter|subscri\w*|sign-?up|login|search|social|shar(?:e|ing)|"
     r"related|recommend\w*|breadcrumbs?|nav|navbar|navigation|menus?|toolbar|paginat\w*|pager|footer|header|masthead|complementary|contentinfo)"
     r"(?:$|[\s_-])", re.I)
+ANY_NAME = set("h1 h2 h3 h4 h5 h6 hgroup p".split())
+# a whole class name or role inside an article
+WHOLE_NAMES = re.compile(NO_ARTICLE_NAMES.pattern.replace(r"[\s_-]", r"\s"), re.I)
+# a whole class name or id inside an article
+COMPOUND_NAMES = re.compile(
+    r"(?:^|\s)(?:(?:related|recommended|popular|latest|more)[_-](?:posts?|articles?|stories|links?|content|reading|news)|"
+    r"(?:social|share|sharing)[_-](?:links?|buttons?|icons?|bar|media|share|tools)|comments?[_-](?:list|section|form|area|thread|wrapper)|"
+    r"(?:cookies?|consent|gdpr)[_-](?:banner|notice|bar|consent|popup)|(?:ads?|advert|advertisement|sponsored|promo|banner)[_-](?:\d+|ad|box|banner|container|slot|unit|wrapper|content|block)|"
+    r"(?:newsletter|login|search|subscribe|sign-?up)[_-](?:form|box|bar|widget|modal|popup|sign-?up|subscribe)|"
+    r"(?:site|page|post|entry|article)[_-](?:nav|navigation|footer|sidebar|comments|ads?)|(?:nav|navigation|menu)[_-](?:menu|links?|bar|list)|"
+    r"sidebar[_-](?:left|right|widget|content)|disqus[_-]thread|comments|respond|sidebar|breadcrumbs?)(?:$|\s)", re.I)
+
+
+def names_no_article(tag: str, attrs: list, in_article: bool) -> bool:
+    """Whether an element's class, id or role says that it is no part of an article."""
+    if tag in ANY_NAME or tag in ("html", "body", "article", "main"):
+        return False
+    for key, value in attrs:
+        if value and key in ("class", "id", "role"):
+            if not (in_article or tag == "section"):
+                if NO_ARTICLE_NAMES.search(value):
+                    return True
+            elif COMPOUND_NAMES.search(value) or key != "id" and WHOLE_NAMES.search(value):
+                return True
+    return False
 
 
 class Lines(HTMLParser):
@@ -70,8 +97,7 @@ class Lines(HTMLParser):
             return
         outside, container = self.open[-1][1:] if self.open else (False, 0)
         if not outside:
-            outside = tag in NO_ARTICLE or tag not in ("html", "body", "article", "main") and any(
-                k in ("class", "id", "role") and v and NO_ARTICLE_NAMES.search(v) for k, v in attrs)
+            outside = tag in NO_ARTICLE or names_no_article(tag, attrs, self.in_article[container])
             outside = outside or any(k == "hidden" for k, _ in attrs)
         if tag in CONTAINERS:
             self.in_article.append(self.in_article[container] or tag in ("article", "main"))
