@@ -2,11 +2,12 @@
 
 The standard library's parser reads a page as a stream of events.  Each block
 element gives a line with its text and the number of tags around it.  The ratio of
-characters to tags is high in prose and low in menus and link lists; a Gaussian
-filter evens it out over neighbouring lines, and lines at or above one standard
-deviation of the smoothed ratios are clustered as content.  The containers that
-hold these lines are the article: their other lines, such as headings and short
-paragraphs, belong to it, too.
+characters to tags is high in prose and low in menus and link lists; from a full
+paragraph on it counts as equally high, so that one very long line does not set the
+measure for a page.  A Gaussian filter evens it out over neighbouring lines, and lines
+at or above one standard deviation of the smoothed ratios are clustered as content.
+The innermost container that holds all these lines is the article: its other lines,
+such as headings and short paragraphs, belong to it, too.
 
 Elements that are no article by their meaning never give lines: scripts, styles,
 navigation, page headers and footers, asides, forms, and containers whose class,
@@ -26,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 SMOOTHING = 1.0
+FULL_PARAGRAPH = 100
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 NO_ARTICLE = set("script style noscript template head title nav menu header footer aside form fieldset button select textarea "
@@ -74,6 +76,7 @@ class Lines(HTMLParser):
         self.open: list[tuple[str, bool, int]] = []  # tag, whether inside something that is no article, container
         self.lines: list[tuple[str, int, int]] = []
         self.in_article: list[bool] = [False]  # by container: whether it is or lies in an article or main element
+        self.parents = [0]  # by container: the one around it; the page itself is 0
         self.text: list[str] = []
         self.tags = 0
 
@@ -101,6 +104,7 @@ class Lines(HTMLParser):
             outside = outside or any(k == "hidden" for k, _ in attrs)
         if tag in CONTAINERS:
             self.in_article.append(self.in_article[container] or tag in ("article", "main"))
+            self.parents.append(container)
             container = len(self.in_article) - 1
         self.open.append((tag, outside, container))
 
@@ -126,6 +130,13 @@ class Lines(HTMLParser):
             if self.open[i][0] in within:
                 return
 
+    def around(self, container: int) -> list[int]:
+        """The containers from the page down to this one."""
+        path = [container]
+        while path[-1]:
+            path.append(self.parents[path[-1]])
+        return path[::-1]
+
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
             self.text.append(data)
@@ -148,11 +159,18 @@ def main_text(html: str | None, sigma: float = SMOOTHING) -> str:
     page.finish()
     if not page.lines:
         return ""
-    ratio = smoothed(np.array([len(text) / max(tags, 1) for text, tags, _ in page.lines]), sigma)
+    ratio = smoothed(np.array([min(len(text) / max(tags, 1), FULL_PARAGRAPH) for text, tags, _ in page.lines]), sigma)
     chosen = {page.lines[i][2] for i in np.flatnonzero(ratio >= ratio.std())}
     if any(page.in_article[c] for c in chosen):
         return "\n".join(text for text, _, c in page.lines if page.in_article[c])
-    return "\n".join(text for text, _, c in page.lines if c in chosen)
+    common = page.around(chosen.pop())
+    for c in chosen:
+        common = [a for a, b in zip(common, page.around(c)) if a == b]
+    # containers are numbered in page order, so those inside one follow it
+    inside = [False] * len(page.parents)
+    for c, parent in enumerate(page.parents):
+        inside[c] = c == common[-1] or c > 0 and inside[parent]
+    return "\n".join(text for text, _, c in page.lines if inside[c])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
