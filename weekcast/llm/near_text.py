@@ -220,9 +220,22 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, coordina
 def without_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The documents without all but one of each group of near-duplicates; columns unchanged.
 
-    The one with the smallest doc_id stays.  Of rows that repeat that doc_id one
-    stays; rows with a null doc_id all stay.
+    The one with the smallest doc_id stays.  Of rows that repeat that doc_id and its
+    text one stays; different texts with one doc_id are different documents.  Rows
+    with a null doc_id all stay.
     """
+    text = F.xxhash64(F.col("text").cast("string"))
+    if docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("a"), F.max(text).alias("b")).where("a != b").isEmpty():
+        return _first_of_each(docs, percent)
+    # each text gets a number of its own, in the order of the ids
+    numbers = checkpointed(docs.where("doc_id is not null").select(F.col("doc_id").alias("_id"), text.alias("_text")).distinct()
+                           .sort("_id", "_text").withColumn("_number", F.monotonically_increasing_id()))
+    numbered = docs.join(numbers, (F.col("doc_id") == F.col("_id")) & (text == F.col("_text")), "left").withColumns({"_id": F.col("doc_id"), "doc_id": F.col("_number")})
+    return _first_of_each(numbered, percent).withColumn("doc_id", F.col("_id")).select(*docs.columns)
+
+
+def _first_of_each(docs: DataFrame, percent: int) -> DataFrame:
+    """``without_near_duplicates`` of documents whose doc_id stands for one text."""
     found = near_duplicates(docs, percent)
     gone = found.where("not kept").select("doc_id").distinct()
     twice = found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
