@@ -208,21 +208,23 @@ class PieceModel:
                 at, piece = at[more], piece[more]
         # each round joins two neighbours in every word that still has such
         own = np.ones(total, np.int64)
-        at, word = np.arange(total), np.repeat(np.arange(len(size)), size)
+        at, counts, row, turn = np.arange(total), size, np.arange(total), self.turn * total
         while len(at):
-            first = np.flatnonzero(np.diff(word, prepend=-1))
+            ends = np.cumsum(counts)
             both = own.take(at)
             both[:-1] += both[1:]
-            both[np.append(first[1:], len(at)) - 1] = 0
-            both[both >= width] = 0
-            best = np.minimum.reduceat(self.turn.take(found.take(at * width + both)) * total + np.arange(len(at)), first)
+            both[ends - 1] = 0
+            both *= both < width
+            key = turn.take(found.take(at * width + both))
+            key += row[:len(at)]
+            best = np.minimum.reduceat(key, ends - counts)
             going = best < self.size * total
             left = best[going] % total
             own[at[left]] = both[left]
             own[at[left + 1]] = 0
-            keep = np.repeat(going, np.diff(first, append=len(at)))
+            keep = np.repeat(going, counts)
             keep[left + 1] = False
-            at, word = at[keep], word[keep]
+            at, counts = at[keep], counts[going] - 1
         at = np.flatnonzero(own)
         return found[at * width + own[at]], np.add.reduceat(own > 0, base, dtype=np.int64)
 
