@@ -23,7 +23,8 @@ _STEPS = np.array([pow(0xD6E8FEB86659FD93, k + 1, 1 << 64) for k in range(SHINGL
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _NO_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-_LOWER = np.arange(1, 257, dtype=_U)
+_EXACT = np.arange(1, 257, dtype=_U)
+_LOWER = _EXACT.copy()
 _LOWER[65:91] += _U(32)
 
 
@@ -51,10 +52,11 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, letters_only: bool = False, keep_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of some texts, and the index of each text's first word (one more entry at the end).
 
     With ``letters_only`` ASCII characters other than letters and digits separate words, too.
+    With ``keep_case`` A-Z differ from a-z.
     """
     n = len(data)
     if n == 0:
@@ -71,7 +73,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, letters_only: bool = Fals
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
     total = np.zeros(n + 1, dtype=_U)
-    np.cumsum(_LOWER[data] * powers, out=total[1:])
+    np.cumsum((_EXACT if keep_case else _LOWER)[data] * powers, out=total[1:])
     back = np.full(n, _U(_INVERSE))
     back[0] = 1
     np.multiply.accumulate(back, out=back)
