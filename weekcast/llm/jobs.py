@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from weekcast.llm import mixing, near_text, packing, page_text, pieces, secret_scan, toxicity, vector_dedup, vector_search
+from weekcast.llm import mixing, near_text, packing, page_text, phrases, pieces, prefix_trie, repeats, secret_scan, toxicity, vector_dedup, vector_search
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -64,3 +64,18 @@ def piece_ids(spark: SparkSession, base: str) -> DataFrame:
 def packed_ids(spark: SparkSession, base: str) -> DataFrame:
     """Token ids of all documents in packed matrices."""
     return packing.pack_texts(table(spark, base, "documents"), piece_model())
+
+
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words per language."""
+    return phrases.collocations(table(spark, base, "documents"))
+
+
+def conversation_trie(spark: SparkSession, base: str) -> DataFrame:
+    """Every shared beginning of conversations with the totals of its subtree."""
+    return prefix_trie.prefix_trie(table(spark, base, "conversations"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages of 35 or more words that occur more than once."""
+    return repeats.without_repeats(table(spark, base, "documents")).drop("kept")
