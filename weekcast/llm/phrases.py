@@ -3,38 +3,123 @@
 Each word starts one window of the longest phrase length, padded at the end of
 its piece of text.  Only these windows are counted.  Every shorter phrase is a
 prefix of a window, so a ROLLUP over the window's columns sums the counts of all
-shorter phrases from the counted windows; the texts are exploded once, not once
-per phrase length.
+shorter phrases from the counted windows.
+
+Most windows occur once, and counting them all would shuffle several times the
+texts.  So the pairs of neighbouring words are counted by hash first.  A window
+ends before a pair that is too rare for any phrase, which changes no count that
+matters.  The filter of common pairs has a fixed size: with very many of them it
+saves less, and the counts stay the same.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from weekcast.llm.graph import checkpointed
+from weekcast.llm.words import byte_hashes, mix, text_batches, word_bounds
 
-SEPARATORS = ".,;:!?\n\x0b\x0c\r"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 COUNT = "decimal(19,0)"
 SLICES = 64
-
-
-def windows(docs: DataFrame, longest: int) -> DataFrame:
-    """(lang, w1, w2, ...): the words from each word on, empty beyond the end of its piece."""
-    plain = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), UPPER + SEPARATORS + "\t", LOWER + "\n" * len(SEPARATORS) + " ")
-    pieces = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.explode(F.split(plain, "\n")).alias("piece"))
-    words = pieces.select("lang", F.filter(F.split("piece", " "), lambda w: w != "").alias("w")).where(F.size("w") > 0)
-    leads = [F.slice("w", k + 1, F.greatest(F.size("w"), F.lit(1))).alias(f"w{k + 1}") for k in range(longest)]
-    rows = words.select("lang", F.inline(F.arrays_zip(*leads)))
-    return rows.fillna("", [f"w{k + 1}" for k in range(longest)])
+FILTER_BITS = 27
+BLOCK_BITS = 13
+
+_U = np.uint64
+_STEPS = np.array([pow(0xA0761D6478BD642F, k + 1, 1 << 64) for k in range(16)], dtype=_U)
+_ENDS = np.zeros(256, dtype=bool)
+_ENDS[list(SEPARATORS)] = True
+_BETWEEN = _ENDS.copy()
+_BETWEEN[list(b" \t")] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+class Words:
+    """The words of some texts, their hashes and which of them follow each other within a piece of text."""
+
+    def __init__(self, languages: pa.Array, data: np.ndarray, offsets: np.ndarray):
+        self.start, self.end = word_bounds(data, offsets, _BETWEEN)
+        self.text = np.searchsorted(offsets, self.start, side="right") - 1
+        piece = np.cumsum(_ENDS[data])[self.start]
+        self.joined = (piece[1:] == piece[:-1]) & (self.text[1:] == self.text[:-1])
+        codes = languages.dictionary_encode()
+        names = [name.encode() for name in codes.dictionary.to_pylist()]
+        sizes = np.cumsum([0, *(len(x) + 1 for x in names)])
+        named = byte_hashes(np.frombuffer(b"\0".join([*names, b""]), np.uint8), sizes[:-1], sizes[1:], keep_case=True)
+        self.language = named[codes.indices.to_numpy()][self.text]
+        self.hash = byte_hashes(data, self.start, self.end)
+        self.pair = mix(self.hash[:-1] * _STEPS[0] + self.hash[1:] * _STEPS[1] + self.language[:-1]) >> _U(64 - FILTER_BITS)
+
+    def strings(self, data: np.ndarray) -> pa.Array:
+        inside = ~_BETWEEN[data]
+        bounds = np.append(0, np.cumsum(self.end - self.start))
+        return pa.LargeStringArray.from_buffers(len(self.start), pa.py_buffer(bounds), pa.py_buffer(_LOWER[data[inside]]))
+
+
+def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Words]]:
+    for rows, data, offsets in text_batches(batches, "text"):
+        if len(data) and not _BETWEEN[data].all():
+            yield rows, data, Words(rows.column("lang"), data, offsets)
+
+
+def common_pairs(docs: DataFrame, least: int) -> np.ndarray:
+    """A bit for each hash of neighbouring words that occurs at least ``least`` times, packed into 2 ** FILTER_BITS bits."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, words in word_batches(batches):
+            pair, n = np.unique(words.pair[words.joined], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pair.astype(np.int32)), pa.array(n.astype(np.int32))], ["pair", "n"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = []
+            for bits in batch.column("bits"):
+                own = np.zeros(1 << BLOCK_BITS, bool)
+                own[bits.values.to_numpy()] = True
+                packed.append(np.packbits(own).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("block"), pa.array(packed, pa.binary())], ["block", "bits"])
+
+    often = docs.mapInArrow(run, "pair int, n int").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    blocks = often.groupBy(F.shiftright("pair", BLOCK_BITS).alias("block")).agg(F.collect_list(F.col("pair").bitwiseAND((1 << BLOCK_BITS) - 1)).alias("bits"))
+    found = np.zeros((1 << FILTER_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
+    for row in blocks.mapInArrow(pack, "block int, bits binary").toLocalIterator():
+        found[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+    return found.ravel()
+
+
+def windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
+    """(lang, w1, w2, ..., n): the words from each word on, empty beyond the end of its piece or before a rare pair."""
+    columns = [f"w{k + 1}" for k in range(longest)]
+    common = docs.sparkSession.sparkContext.broadcast(common_pairs(docs, least))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, words in word_batches(batches):
+            n = len(words.start)
+            pair = words.pair.astype(np.int64)
+            goes_on = np.append(words.joined & (common.value[pair >> 3] >> (7 - (pair & 7)) & 1).astype(bool), np.zeros(longest, bool))
+            # reach: how many words the window has
+            reach, on, name = np.ones(n, np.int64), np.ones(n, bool), words.hash * _STEPS[0] + words.language
+            for k in range(1, longest):
+                on &= goes_on[k - 1:k - 1 + n]
+                reach += on
+                name += np.where(on, np.roll(words.hash, -k) * _STEPS[k], _U(0))
+            _, at, times = np.unique(mix(name), return_index=True, return_counts=True)
+            strings = words.strings(data)
+            parts = [strings.take(pa.array(np.minimum(at + k, n - 1), mask=reach[at] <= k)).fill_null("").cast(pa.string()) for k in range(longest)]
+            yield pa.RecordBatch.from_arrays([rows.column("lang").take(pa.array(words.text[at])), *parts, pa.array(times)], ["lang", *columns, "n"])
+
+    return docs.mapInArrow(run, ", ".join(["lang string", *(f"{c} string" for c in columns), "n long"]))
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """(lang, size, w1, ..., f): phrases that occur at least ``least`` times; size 0 is the number of words of a language."""
     columns = [f"w{k + 1}" for k in range(longest)]
-    full = windows(docs, longest).groupBy("lang", *columns).agg(F.count("*").alias("f"))
+    full = windows(docs, longest, least).groupBy("lang", *columns).agg(F.sum("n").alias("f"))
     sums = full.rollup("lang", *columns).agg(F.sum("f").alias("f"), F.grouping_id().alias("left_out"))
     # each column that a level leaves out sets one more bit from the right
     size = F.lit(longest) - F.bit_count("left_out")
@@ -68,7 +153,8 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, absorbed_pe
     rows count each time, an empty table gives an empty result, and other columns
     are ignored.
     """
-    counts = checkpointed(phrase_counts(docs.select("lang", "text"), longest, least))
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
+    counts = checkpointed(phrase_counts(texts, longest, least))
     words = F.filter(F.array(*(f"w{k + 1}" for k in range(longest))), lambda w: w.isNotNull() & (w != ""))
     known = counts.where("size > 0").select("lang", F.array_join(words, " ").alias("phrase"), words.alias("words"), "size", "f")
     found = known.where("size > 1").withColumnRenamed("f", "a")

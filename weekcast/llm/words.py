@@ -52,6 +52,15 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         row = end
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word of some texts; ``between`` marks the byte values that separate words."""
+    inside = ~between[data]
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[offsets] = True
+    before, after = np.append(False, inside[:-1]), np.append(inside[1:], False)
+    return np.flatnonzero(inside & (~before | edge[:-1])), np.flatnonzero(inside & (~after | edge[1:])) + 1
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, letters_only: bool = False, keep_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of some texts, and the index of each text's first word (one more entry at the end).
 
@@ -61,14 +70,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, letters_only: bool = Fals
     n = len(data)
     if n == 0:
         return np.empty(0, _U), np.zeros(len(offsets), np.int64)
-    inside = ~(_NO_LETTER if letters_only else _IS_SPACE)[data]
-    edge = np.zeros(n + 1, dtype=bool)
-    edge[offsets] = True
-    before, after = np.empty(n, dtype=bool), np.empty(n, dtype=bool)
-    before[0], before[1:] = False, inside[:-1]
-    after[-1], after[:-1] = False, inside[1:]
-    starts = np.flatnonzero(inside & (~before | edge[:-1]))
-    ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
+    starts, ends = word_bounds(data, offsets, _NO_LETTER if letters_only else _IS_SPACE)
+    return byte_hashes(data, starts, ends, keep_case), np.searchsorted(starts, offsets)
+
+
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keep_case: bool = False) -> np.ndarray:
+    """Hash of each data[start:end]; there is at least one byte."""
+    n = len(data)
     powers = np.full(n, _U(_BASE))
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
@@ -77,7 +85,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, letters_only: bool = Fals
     back = np.full(n, _U(_INVERSE))
     back[0] = 1
     np.multiply.accumulate(back, out=back)
-    return mix((total[ends] - total[starts]) * back[starts]), np.searchsorted(starts, offsets)
+    return mix((total[ends] - total[starts]) * back[starts])
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
