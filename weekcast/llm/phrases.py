@@ -6,10 +6,11 @@ prefix of a window, so a ROLLUP over the window's columns sums the counts of all
 shorter phrases from the counted windows.
 
 Most windows occur once, and counting them all would shuffle several times the
-texts.  So the pairs of neighbouring words are counted by hash first.  A window
-ends before a pair that is too rare for any phrase, which changes no count that
-matters.  The filter of common pairs has a fixed size: with very many of them it
-saves less, and the counts stay the same.
+texts.  So hashes are counted first, those of word pairs, then those of longer
+phrases made of common pairs only.  A window ends where it becomes too rare for
+any phrase, which changes no count that matters.  The filters of common hashes
+have a fixed size: with very many of them they save less, and the counts stay the
+same.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from weekcast.llm.graph import checkpointed
@@ -54,7 +56,25 @@ class Words:
         named = byte_hashes(np.frombuffer(b"\0".join([*names, b""]), np.uint8), sizes[:-1], sizes[1:], keep_case=True)
         self.language = named[codes.indices.to_numpy()][self.text]
         self.hash = byte_hashes(data, self.start, self.end)
-        self.pair = mix(self.hash[:-1] * _STEPS[0] + self.hash[1:] * _STEPS[1] + self.language[:-1]) >> _U(64 - FILTER_BITS)
+
+    def phrases(self, size: int) -> np.ndarray:
+        """Hash of the ``size`` words from each word on."""
+        name = self.hash * _STEPS[0] + self.language
+        for k in range(1, size):
+            name += np.roll(self.hash, -k) * _STEPS[k]
+        return mix(name)
+
+    def possible(self, filters: list[np.ndarray]) -> list[np.ndarray]:
+        """For 1, 2, ... words from each word on, whether they are one phrase whose parts are common.
+
+        ``filters`` tells which phrases of 2, 3, ... words are; the last entry goes one word beyond them.
+        """
+        out = [np.ones(len(self.start), bool), np.append(self.joined, False)]
+        for size, common in enumerate(filters, 2):
+            at = (self.phrases(size) >> _U(64 - FILTER_BITS)).astype(np.int64)
+            out[-1] &= (common[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)
+            out.append(out[-1] & np.append(out[-1][1:], False))
+        return out
 
     def strings(self, data: np.ndarray) -> pa.Array:
         inside = ~_BETWEEN[data]
@@ -68,12 +88,12 @@ def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
             yield rows, data, Words(rows.column("lang"), data, offsets)
 
 
-def common_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """A bit for each hash of neighbouring words that occurs at least ``least`` times, packed into 2 ** FILTER_BITS bits."""
+def common_phrases(docs: DataFrame, size: int, filters: list[Broadcast], least: int) -> np.ndarray:
+    """A bit for the hash of every phrase of ``size`` words that occurs at least ``least`` times, packed into 2 ** FILTER_BITS bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, words in word_batches(batches):
-            pair, n = np.unique(words.pair[words.joined], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair.astype(np.int32)), pa.array(n.astype(np.int32))], ["pair", "n"])
+            found, n = np.unique(words.phrases(size)[words.possible([f.value for f in filters])[-1]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["phrase", "n"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,31 +104,28 @@ def common_pairs(docs: DataFrame, least: int) -> np.ndarray:
                 packed.append(np.packbits(own).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("block"), pa.array(packed, pa.binary())], ["block", "bits"])
 
-    often = docs.mapInArrow(run, "pair int, n int").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    blocks = often.groupBy(F.shiftright("pair", BLOCK_BITS).alias("block")).agg(F.collect_list(F.col("pair").bitwiseAND((1 << BLOCK_BITS) - 1)).alias("bits"))
-    found = np.zeros((1 << FILTER_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
-    for row in blocks.mapInArrow(pack, "block int, bits binary").toLocalIterator():
-        found[row["block"]] = np.frombuffer(row["bits"], np.uint8)
-    return found.ravel()
+    often = docs.mapInArrow(run, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    place = often.select(F.shiftrightunsigned("phrase", 64 - FILTER_BITS).alias("bit"))
+    blocks = place.groupBy(F.shiftright("bit", BLOCK_BITS).alias("block")).agg(F.collect_set(F.col("bit").bitwiseAND((1 << BLOCK_BITS) - 1)).alias("bits"))
+    packed = np.zeros((1 << FILTER_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
+    for row in blocks.mapInArrow(pack, "block long, bits binary").toLocalIterator():
+        packed[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+    return packed.ravel()
 
 
 def windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
-    """(lang, w1, w2, ..., n): the words from each word on, empty beyond the end of its piece or before a rare pair."""
+    """(lang, w1, w2, ..., n): the words from each word on, empty beyond the end of its piece or where they become too rare."""
     columns = [f"w{k + 1}" for k in range(longest)]
-    common = docs.sparkSession.sparkContext.broadcast(common_pairs(docs, least))
+    filters: list[Broadcast] = []
+    for size in range(2, longest + 1):
+        filters.append(docs.sparkSession.sparkContext.broadcast(common_phrases(docs, size, filters, least)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, words in word_batches(batches):
             n = len(words.start)
-            pair = words.pair.astype(np.int64)
-            goes_on = np.append(words.joined & (common.value[pair >> 3] >> (7 - (pair & 7)) & 1).astype(bool), np.zeros(longest, bool))
-            # reach: how many words the window has
-            reach, on, name = np.ones(n, np.int64), np.ones(n, bool), words.hash * _STEPS[0] + words.language
-            for k in range(1, longest):
-                on &= goes_on[k - 1:k - 1 + n]
-                reach += on
-                name += np.where(on, np.roll(words.hash, -k) * _STEPS[k], _U(0))
-            _, at, times = np.unique(mix(name), return_index=True, return_counts=True)
+            reach = np.sum(words.possible([f.value for f in filters])[:longest], axis=0)
+            name = np.choose(reach - 1, [words.phrases(size) + _U(size) for size in range(1, longest + 1)])
+            _, at, times = np.unique(name, return_index=True, return_counts=True)
             strings = words.strings(data)
             parts = [strings.take(pa.array(np.minimum(at + k, n - 1), mask=reach[at] <= k)).fill_null("").cast(pa.string()) for k in range(longest)]
             yield pa.RecordBatch.from_arrays([rows.column("lang").take(pa.array(words.text[at])), *parts, pa.array(times)], ["lang", *columns, "n"])
