@@ -52,6 +52,9 @@ class ForecastConfig:
     gbt_max_iter: int = 30
     gbt_depth_occurrence: int = 6
     gbt_depth_volume: int = 5
+    volume_trees: int = 30
+    volume_tree_depth: int = 8
+    volume_leaf_rows: int = 20
     selection_trees: int = 200
     selection_min_importance_pct: float = 1.0
 

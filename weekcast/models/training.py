@@ -1,4 +1,4 @@
-"""Model inputs and MLlib fits: the regular-demand Tweedie GLM and the hurdle GBTs.
+"""Model inputs and MLlib fits: the regular-demand Tweedie GLM and the two parts of the hurdle model.
 
 The feature matrix is prepared once per split: target encodings and median
 fills are fitted on the split's fit rows only (never on validation or test
@@ -15,13 +15,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression
+from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, RandomForestRegressor
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.config import DEFAULT, ForecastConfig
 from weekcast.functions.quantiles import exact_quantiles
+from weekcast.models.volume import QuantileForest
 from weekcast.plans.stages import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from weekcast.session import shared_dir
 
@@ -31,9 +32,15 @@ UNIT_SCALE = {"lag_1w", "lag_5w", "lag_9w", "lag_52w", "roll_4w", "roll_8w", "ro
               "roll_std_12w", "ewm_4w", "ewm_8w", "ewm_12w", "weekly_plan", "te_sku", "te_range_cat", "te_area_cat"}
 
 
-def model_inputs() -> tuple[list[str], list[str]]:
-    numeric = [c for c in NUMERIC_FEATURES if c not in ("iso_year",)] + [f"te_{c}" for c in TE_COLUMNS]
-    return numeric, list(CATEGORICAL_FEATURES)
+KEY_INPUTS = ("iso_year", "iso_week")  # keys as well as inputs; they stay whole numbers
+
+
+def model_inputs(chosen: list[str] | None = None) -> tuple[list[str], list[str]]:
+    """Numeric and categorical inputs: every one with the encodings, or the ``chosen`` ones."""
+    numeric = NUMERIC_FEATURES + [f"te_{c}" for c in TE_COLUMNS]
+    if chosen is None:
+        return numeric, list(CATEGORICAL_FEATURES)
+    return [c for c in numeric if c in chosen], [c for c in CATEGORICAL_FEATURES if c in chosen]
 
 
 @dataclass
@@ -63,30 +70,53 @@ def split_rows(labelled: DataFrame, train_end: int, test_filter, cfg: ForecastCo
     return Split(rows, fit_end, val_start)
 
 
-def prepare(split: Split, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Encodings and fill values from fit rows, applied to every row; checkpointed."""
-    rows = split.rows
-    fit = rows.where(F.col("role") == "fit")
+@dataclass
+class Preparation:
+    """What scoring needs besides the models: target encodings and fill values, all learned from fit rows."""
+    encodings: DataFrame  # column, value, encoding
+    mean: float
+    fills: dict[str, float]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        out = rows
+        for c in TE_COLUMNS:
+            enc = self.encodings.where(F.col("column") == c).select(F.col("value").alias(c), F.col("encoding").alias(f"te_{c}"))
+            out = out.join(enc, c, "left").withColumn(f"te_{c}", F.coalesce(F.col(f"te_{c}"), F.lit(self.mean)))
+        return out.withColumns({c: F.coalesce(F.col(c).cast("int" if c in KEY_INPUTS else "double"), F.lit(v).cast("int" if c in KEY_INPUTS else "double"))
+                                for c, v in self.fills.items()})
+
+    def save(self, path: str) -> None:
+        spark = self.encodings.sparkSession
+        self.encodings.write.mode("overwrite").parquet(f"{path}/encodings")
+        values = [("", self.mean), *self.fills.items()]
+        spark.createDataFrame(values, "feature string, value double").coalesce(1).write.mode("overwrite").parquet(f"{path}/fills")
+
+    @classmethod
+    def load(cls, path: str, spark: SparkSession) -> Preparation:
+        fills = {r["feature"]: r["value"] for r in spark.read.parquet(f"{path}/fills").collect()}
+        return cls(spark.read.parquet(f"{path}/encodings"), fills.pop(""), fills)
+
+
+def learn_preparation(fit: DataFrame, cfg: ForecastConfig = DEFAULT) -> Preparation:
     k = cfg.te_smoothing
-    g = fit.agg(F.avg("target").alias("g")).first()["g"] or 0.0
-    out = rows
-    for c in TE_COLUMNS:
-        enc = (fit.groupBy(c).agg(F.count(F.lit(1)).alias("_n"), F.avg("target").alias("_m"))
-                  .select(c, ((F.col("_n") * F.col("_m") + k * g) / (F.col("_n") + k)).alias(f"te_{c}")))
-        out = out.join(enc, c, "left").withColumn(f"te_{c}", F.coalesce(F.col(f"te_{c}"), F.lit(float(g))))
-    numeric, _ = model_inputs()
-    nullable = [c for c in numeric if not c.startswith("te_")]
+    mean = float(fit.agg(F.avg("target").alias("g")).first()["g"] or 0.0)
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in TE_COLUMNS])).alias("v")
+    encodings = (fit.select("target", values).groupBy("v.column", "v.value").agg(F.count("target").alias("n"), F.sum("target").alias("s"))
+                 .select("column", "value", ((F.col("s") + k * mean) / (F.col("n") + k)).alias("encoding")))
     # fill values only need to be typical, so a mergeable sketch (rank error 1e-4) replaces an exact sort
-    row = fit.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, 10000).alias(c) for c in nullable]).first()
-    med = {c: (row[c] if row[c] is not None else 0.0) for c in nullable}
-    types = dict(out.dtypes)
-    out = out.fillna({c: (float(med.get(c, 0.0)) if types[c] == "double" else int(round(med.get(c, 0.0))))
-                      for c in nullable})
-    for c in numeric:
-        if c != "iso_week":  # a key column as well as an input; the assembler takes it as an int
-            out = out.withColumn(c, F.col(c).cast("double"))
-    shared_dir(rows.sparkSession)
-    return out.checkpoint()
+    row = fit.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, 10000).alias(c) for c in NUMERIC_FEATURES]).first()
+    return Preparation(encodings, mean, {c: float(row[c] or 0.0) for c in NUMERIC_FEATURES})
+
+
+def prepare(split: Split, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Encodings and fill values from fit rows, applied to every row; checkpointed."""
+    shared_dir(split.rows.sparkSession)
+    return in_full_tasks(learn_preparation(split.rows.where(F.col("role") == "fit"), cfg).apply(split.rows).checkpoint())
+
+
+def in_full_tasks(rows: DataFrame, per_task: int = 20_000) -> DataFrame:
+    """Checkpointed rows in as few partitions as their number needs: boosting starts tasks for every level of every tree."""
+    return rows.coalesce(max(1, -(-rows.count() // per_task)))
 
 
 def _indexers(cats: list[str]) -> list[StringIndexer]:
@@ -117,8 +147,8 @@ def with_log_inputs(df: DataFrame) -> DataFrame:
 
 
 def gbt_pipeline(kind: str, cfg: ForecastConfig = DEFAULT, max_iter: int | None = None, depth: int | None = None,
-                 label: str = "label", step: float = 0.1, with_validation: bool = True) -> Pipeline:
-    numeric, cats = model_inputs()
+                 label: str = "label", step: float = 0.1, with_validation: bool = True, inputs: list[str] | None = None) -> Pipeline:
+    numeric, cats = model_inputs(inputs)
     asm = VectorAssembler(inputCols=numeric + [f"{c}_idx" for c in cats], outputCol="features", handleInvalid="keep")
     common = dict(labelCol=label, maxIter=max_iter or cfg.gbt_max_iter, maxBins=256, stepSize=step, seed=cfg.seed,
                   cacheNodeIds=True, checkpointInterval=10)
@@ -131,6 +161,14 @@ def gbt_pipeline(kind: str, cfg: ForecastConfig = DEFAULT, max_iter: int | None
     return Pipeline(stages=[*_indexers(cats), asm, est])
 
 
+def forest_pipeline(cfg: ForecastConfig = DEFAULT, inputs: list[str] | None = None) -> Pipeline:
+    numeric, cats = model_inputs(inputs)
+    asm = VectorAssembler(inputCols=numeric + [f"{c}_idx" for c in cats], outputCol="features", handleInvalid="keep")
+    forest = RandomForestRegressor(labelCol="label", leafCol="leaf", numTrees=cfg.volume_trees, maxDepth=cfg.volume_tree_depth,
+                                   minInstancesPerNode=cfg.volume_leaf_rows, featureSubsetStrategy="onethird", maxBins=256, seed=cfg.seed)
+    return Pipeline(stages=[*_indexers(cats), asm, forest])
+
+
 def has_rows(df: DataFrame) -> bool:
     return df.limit(1).count() > 0
 
@@ -150,35 +188,40 @@ def score_regular(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return out.withColumn("pred", F.greatest(F.col("prediction"), F.lit(0.0)))
 
 
-def fit_hurdle(prepared: DataFrame, cfg: ForecastConfig = DEFAULT, occ_kw: dict | None = None,
-               vol_kw: dict | None = None, volume_rows: str = "positive",
-               label_cap: float | None = None) -> tuple[PipelineModel, PipelineModel, float]:
-    """Occurrence GBT (log loss) and volume GBT on log1p(target) of positive rows.
+@dataclass
+class Hurdle:
+    """Occurrence model and volume forest of sporadic demand."""
+    occurrence: PipelineModel
+    volume: QuantileForest
+
+
+def label_caps(fit: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """(sb_class, cap): a high quantile of the positive labels of each class that has enough of them."""
+    q = exact_quantiles(fit.where(F.col("target") > 0), ["sb_class"], "target", {"cap": cfg.cap_quantile})
+    return q.where(F.col("n") > cfg.cap_min_positive).select("sb_class", "cap")
 
-    The volume model's 0.65 quantile is a calibrated shift: the 0.65 quantile of
-    log-scale residuals on positive validation rows is added to its prediction.
+
+def fit_hurdle(prepared: DataFrame, cfg: ForecastConfig = DEFAULT, inputs: list[str] | None = None, caps: DataFrame | None = None) -> Hurdle:
+    """Boosted trees for the probability of any demand, a quantile forest for the volume where there is some.
+
+    The volume labels of the fit rows are capped per demand class, so a few
+    extraordinary orders do not set the level of all others.
     """
-    train = prepared.where(F.col("role").isin("fit", "validation")).withColumn(
-        "is_validation", F.col("role") == "validation")
-    occ = gbt_pipeline("occurrence", cfg, **(occ_kw or {})).fit(
-        train.withColumn("label", (F.col("target") > 0).cast("double")))
-    vol_rows = train.where(F.col("target") > 0) if volume_rows == "positive" else train
-    y = F.least(F.col("target"), F.lit(label_cap)) if label_cap is not None else F.col("target")
-    vol = gbt_pipeline("volume", cfg, **(vol_kw or {})).fit(
-        vol_rows.withColumn("label", F.log1p(F.greatest(y, F.lit(0.0)))))
-    val = vol.transform(prepared.where((F.col("role") == "validation") & (F.col("target") > 0)))
-    res = val.select(F.lit(1).alias("_k"), (F.log1p("target") - F.col("prediction")).alias("r"))
-    q = exact_quantiles(res, ["_k"], "r", {"q": cfg.volume_quantile}).collect()
-    shift = float(q[0]["q"]) if q and q[0]["q"] is not None else 0.0
-    return occ, vol, shift
-
-
-def score_hurdle(occ: PipelineModel, vol: PipelineModel, shift: float, rows: DataFrame,
-                 cfg: ForecastConfig = DEFAULT, hard: bool = False) -> DataFrame:
-    p = occ.transform(rows).withColumn("p_occurrence", vector_to_array("probability")[1]) \
-        .drop("features", "rawPrediction", "probability", "prediction",
-              *[f"{c}_idx" for c in CATEGORICAL_FEATURES])
-    v = vol.transform(p).withColumn("volume", F.greatest(F.expm1(F.col("prediction") + F.lit(shift)), F.lit(0.0)))
+    train = prepared.where(F.col("role").isin("fit", "validation")).withColumn("is_validation", F.col("role") == "validation")
+    occ = gbt_pipeline("occurrence", cfg, inputs=inputs).fit(train.withColumn("label", (F.col("target") > 0).cast("double")))
+    fit = prepared.where((F.col("role") == "fit") & (F.col("target") > 0))
+    capped = fit.join(F.broadcast(label_caps(fit, cfg) if caps is None else caps), "sb_class", "left")
+    capped = capped.withColumn("label", F.log1p(F.least("target", "cap")))
+    return Hurdle(occ, QuantileForest.fit(forest_pipeline(cfg, inputs), capped.drop("cap")))
+
+
+def with_occurrence(occ: PipelineModel, rows: DataFrame) -> DataFrame:
+    return occ.transform(rows).withColumn("p_occurrence", vector_to_array("probability")[1]).select(*rows.columns, "p_occurrence")
+
+
+def score_hurdle(model: Hurdle, rows: DataFrame, cfg: ForecastConfig = DEFAULT, hard: bool = False) -> DataFrame:
+    """Adds p_occurrence, volume (the quantile ``volume_quantile`` of demand, given some) and pred."""
+    v = model.volume.with_quantile(with_occurrence(model.occurrence, rows), cfg.volume_quantile, "volume")
     pred = (F.when(F.col("p_occurrence") >= cfg.hurdle_threshold, F.col("volume")).otherwise(F.lit(0.0))
             if hard else F.col("p_occurrence") * F.col("volume"))
     return v.withColumn("pred", pred)

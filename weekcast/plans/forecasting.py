@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.config import DEFAULT, ForecastConfig
-from weekcast.models import training as tr
-from weekcast.operators import baselines, evaluation, folds, intervals, panel, selection
-from weekcast.plans.stages import Stages
+from weekcast.models import bundle as bundles, training as tr
+from weekcast.operators import baselines, classify, evaluation, folds, intervals, panel, selection, stacking
+from weekcast.plans.stages import CATEGORICAL_FEATURES, FEATURE_COLUMNS, NUMERIC_FEATURES, Stages
 from weekcast.session import shared_dir
 from weekcast.sources.tables import SCHEMAS, table_path
 
@@ -69,6 +69,15 @@ def stage(spark: SparkSession, path: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def labelled_matrix(st: Stages) -> DataFrame:
+    """Feature matrix with classes and the naive and MA4 forecasts, computed once per run for all fits."""
+    if getattr(st, "_labelled_matrix", None) is None:
+        shared_dir(st.spark)
+        rows = st.with_features(st.labelled).select(*FEATURE_COLUMNS, "naive", "ma4")
+        st._labelled_matrix = rows.join(st.classes.select("sku", "sb_class", "lumpy_subtype", "n_pos"), "sku", "left").checkpoint()
+    return st._labelled_matrix
+
+
 class ModelRun:
     """Feature matrix, classes and the train/validation/test split of one fold."""
 
@@ -78,8 +87,7 @@ class ModelRun:
         starts = folds.fold_starts(st.calendar, st.cfg)
         t0 = starts.get(self.fold_year, st.last_t + 1)
         self.train_end = t0 - st.cfg.horizon - 1
-        self.classes = st.classes.select("sku", "sb_class", "lumpy_subtype", "n_pos")
-        self.matrix = st.feature_matrix.join(self.classes, "sku", "left")
+        self.matrix = labelled_matrix(st)
         self.split = tr.split_rows(self.matrix, self.train_end, F.col("iso_year") == self.fold_year, st.cfg, holdout)
         self._prepared = None
 
@@ -96,16 +104,40 @@ class ModelRun:
         return self.prepared.where(F.col("sb_class").isin("Intermittent", "Lumpy") & (F.col("n_pos") > 0))
 
 
+def input_importance(st: Stages, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Share of each matrix input in a boosted model of the sampled sporadic products, and whether it is kept."""
+    run = ModelRun(st, holdout="none")
+    sample = folds.sku_sample(classify.route(st.classes).where(F.col("route") == "sporadic"), cfg.sample_fraction, cfg.seed)
+    rows = (run.prepared.where(F.col("role") == "fit").join(sample, "sku", "left_semi")
+            .withColumn("label", F.log1p(F.greatest(F.col("target"), F.lit(0.0)))))
+    rows = tr.in_full_tasks(rows.checkpoint())
+    model = tr.gbt_pipeline("volume", cfg, max_iter=cfg.selection_trees, depth=4, with_validation=False,
+                            inputs=NUMERIC_FEATURES + CATEGORICAL_FEATURES).fit(rows)
+    shares = [(n, n in CATEGORICAL_FEATURES, float(v), bool(v > cfg.selection_min_importance_pct or n in CATEGORICAL_FEATURES))
+              for n, v in tr.importances(model, model.transform(rows.limit(0)))]
+    return st.spark.createDataFrame(shares, "feature string, is_categorical boolean, importance double, kept boolean")
+
+
+def feature_selection(spark: SparkSession, base: str, cfg: ForecastConfig = DEFAULT, st: Stages | None = None) -> DataFrame:
+    """Rank the inputs of the feature matrix; the sporadic models use those it keeps."""
+    path = run_dir(spark, base, "feature_selection", cfg)
+    return stage(spark, f"{path}/inputs", lambda: input_importance(st or Stages(spark, base, cfg), cfg).coalesce(1))
+
+
+def kept_inputs(importance: DataFrame) -> list[str]:
+    return sorted(r["feature"] for r in importance.where("kept").collect())
+
+
 def _regular_scores(run: ModelRun, save_to: str | None = None) -> DataFrame:
+    """Adds ``pred`` and its source ``_src``: the model, or the naive forecast where no regular product has fit weeks."""
     rows = run.regular_rows()
     scored_rows = rows.where(F.col("role").isin("validation", "test"))
     if not tr.has_rows(rows.where(F.col("role") == "fit")):
-        # no regular product has fit weeks: score with the naive-equivalent forecast
-        return scored_rows.withColumn("pred", tr.naive_equivalent())
+        return scored_rows.withColumns({"pred": F.col("naive"), "_src": F.lit("naive")})
     model = tr.fit_regular(rows, run.cfg)
     if save_to:
         model.write().overwrite().save(save_to)
-    return tr.score_regular(model, scored_rows)
+    return tr.score_regular(model, scored_rows).withColumn("_src", F.lit("ml"))
 
 
 def _with_intervals(scored: DataFrame, cfg: ForecastConfig) -> DataFrame:
@@ -127,43 +159,44 @@ def regular_demand_model(spark: SparkSession, base: str, cfg: ForecastConfig = D
 def _naive_hurdle(rows: DataFrame) -> DataFrame:
     """Occurrence = share of sale weeks among the last 12, volume = naive total / occurrence."""
     p = F.col("sale_freq_12w") / 12.0
-    return (rows.withColumn("p_occurrence", p)
-                .withColumn("volume", F.when(p > 0, tr.naive_equivalent() / p).otherwise(F.lit(0.0)))
-                .withColumn("pred", tr.naive_equivalent()))
-
+    return rows.withColumns({"p_occurrence": p, "volume": F.when(p > 0, F.col("naive") / p).otherwise(F.lit(0.0)),
+                             "pred": F.col("naive"), "_src": F.lit("naive")})
 
-def _hurdle_fittable(rows: DataFrame) -> bool:
-    train = rows.where(F.col("role").isin("fit", "validation"))
-    return tr.has_rows(train.where(F.col("target") > 0)) and tr.has_rows(train.where(F.col("target") <= 0))
 
-
-def _hurdle_scores(run: ModelRun, save_to: str | None = None, hard: bool = False) -> DataFrame:
+def _hurdle_scores(run: ModelRun, inputs: list[str] | None, save_to: str | None = None, hard: bool = False) -> DataFrame:
     rows = run.sporadic_rows()
-    if not _hurdle_fittable(rows):
-        return _naive_hurdle(rows.where(F.col("role").isin("validation", "test")))
-    occ, vol, shift = tr.fit_hurdle(rows, run.cfg)
+    scored_rows = rows.where(F.col("role").isin("validation", "test"))
+    if not bundles.hurdle_fittable(rows):
+        return _naive_hurdle(scored_rows)
+    model = tr.fit_hurdle(rows, run.cfg, inputs)
     if save_to:
-        occ.write().overwrite().save(f"{save_to}/occurrence")
-        vol.write().overwrite().save(f"{save_to}/volume")
-    return tr.score_hurdle(occ, vol, shift, rows.where(F.col("role").isin("validation", "test")), run.cfg, hard)
+        model.occurrence.write().overwrite().save(f"{save_to}/occurrence")
+        model.volume.save(f"{save_to}/volume", run.st.spark)
+    return tr.score_hurdle(model, scored_rows, run.cfg, hard).withColumn("_src", F.lit("hurdle"))
+
+
+def _scored_hurdle(spark: SparkSession, base: str, cfg: ForecastConfig) -> DataFrame:
+    """Scores of the hurdle model on validation and test rows, a finished stage shared by the jobs that read them."""
+    path = run_dir(spark, base, "hurdle_model", cfg)
+
+    def build() -> DataFrame:
+        st = Stages(spark, base, cfg)
+        inputs = kept_inputs(feature_selection(spark, base, cfg, st))
+        return _hurdle_scores(ModelRun(st), inputs, f"{path}/model").select(*KEY, "role", "sb_class", "target", "p_occurrence", "volume", "pred")
+
+    return stage(spark, f"{path}/scores", build)
 
 
 def hurdle_model(spark: SparkSession, base: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Occurrence probability x 0.65-quantile volume for sporadic products with training sales."""
-    run = ModelRun(Stages(spark, base, cfg))
-    path = run_dir(spark, base, "hurdle_model", cfg)
-    scored = stage(spark, f"{path}/scores", lambda: _hurdle_scores(run, f"{path}/model").select(
-        *KEY, "role", "sb_class", "target", "p_occurrence", "volume", "pred"))
+    scored = _scored_hurdle(spark, base, cfg)
     return scored.where(F.col("role") == "test").select(
         *KEY, F.col("target").alias("actual"), "p_occurrence", "volume", "pred")
 
 
 def hurdle_intervals(spark: SparkSession, base: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Soft and hard gated P10-P90 from residual quantiles of positive validation rows."""
-    run = ModelRun(Stages(spark, base, cfg))
-    path = run_dir(spark, base, "hurdle_model", cfg)
-    scored = stage(spark, f"{path}/scores", lambda: _hurdle_scores(run, f"{path}/model").select(
-        *KEY, "role", "sb_class", "target", "p_occurrence", "volume", "pred"))
+    scored = _scored_hurdle(spark, base, cfg)
     res = (scored.where((F.col("role") == "validation") & (F.col("target") > 0))
            .select("sb_class", (F.col("target") - F.col("volume")).alias("r")))
     q = intervals.residual_quantiles(res, ["sb_class"], cfg)
@@ -181,40 +214,32 @@ def hurdle_intervals(spark: SparkSession, base: str, cfg: ForecastConfig = DEFAU
         F.when(gate, F.greatest(v + q90, F.lit(0.0))).otherwise(0.0).alias("p90_hard"))
 
 
-def method_residuals(rows: DataFrame, baselines: list[str]) -> DataFrame:
-    """(sb_class, method, r): target minus the forecast of each baseline and of the learned model named by ``_src``."""
-    methods = [F.struct(F.lit(b).alias("method"), F.col(b).alias("pred")) for b in baselines]
-    methods.append(F.struct(F.col("_src").alias("method"), F.col("learned").alias("pred")))
-    stacked = rows.select("sb_class", "target", F.explode(F.array(*methods)).alias("m"))
-    return (stacked.where(F.col("m.method").isNotNull() & F.col("m.pred").isNotNull())
-            .select("sb_class", "m.method", (F.col("target") - F.col("m.pred")).alias("r")))
+def _croston_candidates(st: Stages) -> DataFrame:
+    return baselines.croston_backtest(st.panel, None, st.cfg).select("sku", "t", "croston", "sba")
 
 
-def _baseline_candidates(run: ModelRun) -> DataFrame:
-    st = run.st
-    cro = baselines.croston_backtest(st.panel, None, st.cfg).select("sku", "t", "croston", "sba")
-    return (st.labelled.select("sku", "t", "naive", "ma4").join(cro, ["sku", "t"], "left")
-            .fillna({"croston": 0.0, "sba": 0.0}))
+CANDIDATES = ["learned", "naive", "ma4", "croston", "sba"]
 
 
-def backtest(spark: SparkSession, base: str, cfg: ForecastConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
-    """Forecasts per product and test-year origin, and the metrics report, with stage-level resume."""
-    st = Stages(spark, base, cfg)
-    run = ModelRun(st)
-    path = run_dir(spark, base, "backtest", cfg)
-    reg = stage(spark, f"{path}/regular", lambda: _regular_scores(run, f"{path}/models/regular").select(
-        *KEY, "t", "role", "sb_class", "target", "pred"))
-    hur = stage(spark, f"{path}/hurdle", lambda: _hurdle_scores(run, f"{path}/models/hurdle").select(
-        *KEY, "t", "role", "sb_class", "target", "pred"))
-    learned = reg.withColumn("_src", F.lit("ml")).unionByName(hur.withColumn("_src", F.lit("hurdle")))
+def candidate_forecasts(st: Stages, path: str, fold_year: int | None = None) -> DataFrame:
+    """Learned and statistical forecasts of the validation and test rows of one fold, as finished stages under ``path``."""
+    run = ModelRun(st, fold_year)
+    reg = stage(st.spark, f"{path}/regular", lambda: _regular_scores(run, f"{path}/models/regular").select(*KEY, "t", "pred", "_src"))
+    hur = stage(st.spark, f"{path}/hurdle", lambda: _hurdle_scores(run, None, f"{path}/models/hurdle").select(*KEY, "t", "pred", "_src"))
 
     def candidates() -> DataFrame:
         return (run.split.rows.where(F.col("role").isin("validation", "test"))
-                .select(*KEY, "t", "role", "sb_class", "lumpy_subtype", "n_pos", "target")
-                .join(learned.select("sku", "t", F.col("pred").alias("learned"), "_src"), ["sku", "t"], "left")
-                .join(_baseline_candidates(run), ["sku", "t"], "left"))
+                .select(*KEY, "t", "role", "sb_class", "lumpy_subtype", "n_pos", "target", "naive", "ma4")
+                .join(reg.unionByName(hur).select("sku", "t", F.col("pred").alias("learned"), "_src"), ["sku", "t"], "left")
+                .join(_croston_candidates(st), ["sku", "t"], "left").fillna({"croston": 0.0, "sba": 0.0}))
 
-    rows = stage(spark, f"{path}/candidates", candidates)
+    return stage(st.spark, f"{path}/candidates", candidates)
+
+
+def backtest(spark: SparkSession, base: str, cfg: ForecastConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """Forecasts per product and test-year origin, and the metrics report, with stage-level resume."""
+    path = run_dir(spark, base, "backtest", cfg)
+    rows = candidate_forecasts(Stages(spark, base, cfg), path)
 
     def assemble() -> DataFrame:
         test_rows = rows.where(F.col("role") == "test")
@@ -227,7 +252,7 @@ def backtest(spark: SparkSession, base: str, cfg: ForecastConfig = DEFAULT) -> t
         newborn = F.coalesce(F.col("n_pos"), F.lit(0)) == 0
         method = (F.when(newborn, "zero")
                    .when(F.col("sb_class") == "Intermittent",
-                         F.when(F.col("_sel") == "ml", F.lit("hurdle")).otherwise(F.col("_sel")))
+                         F.when(F.col("_sel") == "ml", F.col("_src")).otherwise(F.col("_sel")))
                    .when((F.col("sb_class") == "Lumpy") & (F.col("lumpy_subtype") == "dead"), "ma4")
                    .otherwise(F.coalesce(F.col("_src"), F.lit("ml"))))
         pred = (F.when(newborn, 0.0)
@@ -239,7 +264,7 @@ def backtest(spark: SparkSession, base: str, cfg: ForecastConfig = DEFAULT) -> t
     chosen = stage(spark, f"{path}/chosen", lambda: assemble().select(
         *KEY, "role", "sb_class", "lumpy_subtype", "method", "target", "pred"))
     # every method has residuals on the validation weeks, also where it wasn't chosen
-    res = method_residuals(rows.where(F.col("role") == "validation"), ["naive", "ma4", "croston", "sba"])
+    res = bundles.learned_residuals(rows.where(F.col("role") == "validation"), ["naive", "ma4", "croston", "sba"])
     test = chosen
     iv = intervals.recalibrate(test.select(*KEY, "sb_class", "method", "pred"), res, cfg)
     out = (test.select(*KEY, "sb_class", "lumpy_subtype", "method", F.col("target").alias("actual"))
@@ -255,6 +280,32 @@ def backtest_forecast(spark: SparkSession, base: str) -> DataFrame:
     return backtest(spark, base)[0]
 
 
+def stacked(spark: SparkSession, base: str, cfg: ForecastConfig = DEFAULT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Blended forecasts of the test year, the weights per class, and the WMAPE of the blend and each candidate.
+
+    The weights come from the origins of the year before whose labels end before
+    the test year, with models that knew no label of that year.
+    """
+    st = Stages(spark, base, cfg)
+    path = run_dir(spark, base, "stacked_forecast", cfg)
+    earlier = candidate_forecasts(st, f"{path}/earlier", cfg.test_year - 1)
+    known = (F.col("role") == "test") & (F.col("t") + cfg.horizon < st.first_test_t) & (F.col("n_pos") > 0)
+    weights = stacking.fit_weights(earlier.where(known).checkpoint(), "sb_class", CANDIDATES, "target")
+    table = stage(spark, f"{path}/weights", lambda: spark.createDataFrame(
+        [(g, *map(float, w)) for g, w in weights.items()], ", ".join(["sb_class string", *(f"{c} double" for c in CANDIDATES)])).coalesce(1))
+    test = candidate_forecasts(st, run_dir(spark, base, "backtest", cfg)).where((F.col("role") == "test") & (F.col("n_pos") > 0))
+    pred = stacking.blend(weights, F.col("sb_class"), CANDIDATES)
+    inside = F.least(F.greatest(pred, F.least(*CANDIDATES)), F.greatest(*CANDIDATES))  # whatever the sum's rounding
+    out = stage(spark, f"{path}/forecasts", lambda: test.select(*KEY, "sb_class", *CANDIDATES, inside.alias("pred"), F.col("target").alias("actual")))
+    report = stage(spark, f"{path}/metrics", lambda: out.agg(*(evaluation.wmape_agg("actual", c).alias(c) for c in [*CANDIDATES, "pred"])))
+    return out, table, report
+
+
+def stacked_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Learned, naive, moving-average, Croston and SBA forecasts blended per demand class."""
+    return stacked(spark, base)[0]
+
+
 # ---- production ------------------------------------------------------------
 
 def future_rows(st: Stages) -> DataFrame:
@@ -278,61 +329,48 @@ def future_frame(spark: SparkSession, base: str) -> DataFrame:
                                   "roll_12w", "tsls")
 
 
+def train_production(st: Stages, folder: str, inputs: list[str], cfg: ForecastConfig = DEFAULT) -> bundles.Bundle:
+    """Fit on all labelled history but its last 12 weeks, which calibrate, and save the models."""
+    if _exists(st.spark, f"{folder}/report"):
+        return bundles.load(st.spark, folder)
+    split = tr.split_rows(labelled_matrix(st), st.last_t - cfg.horizon, F.lit(False), cfg, holdout="last")
+    return bundles.train(split.rows, inputs, folder, cfg)
+
+
+def forecast_ahead(st: Stages, models: bundles.Bundle, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Forecasts of every product for the weeks after the panel by fitted models and the routing rule.
+
+    Intermittent products take the latest naive value if it is positive, dead
+    lumpy ones the latest MA4, products without training sales 0, all others the
+    learned forecast.
+    """
+    fut = (future_rows(st).join(st.classes.select("sku", "sb_class", "lumpy_subtype", "n_pos"), "sku", "left")
+           .withColumns({"role": F.lit("test"), "target": F.lit(None).cast("double")})).checkpoint()
+    rows = fut.select(*KEY, "sb_class", "lumpy_subtype", "n_pos", "naive", "ma4").join(models.score(fut, cfg).select(*KEY, "learned", "_src"), KEY, "left")
+    method = (F.when(F.coalesce(F.col("n_pos"), F.lit(0)) == 0, "zero")
+               .when((F.col("sb_class") == "Intermittent") & (F.col("naive") > 0), "naive")
+               .when((F.col("sb_class") == "Lumpy") & (F.col("lumpy_subtype") == "dead"), "ma4")
+               .otherwise(F.col("_src")))
+    pred = (F.when(F.col("method") == "zero", 0.0).when(F.col("method") == "naive", F.col("naive"))
+             .when(F.col("method") == "ma4", F.col("ma4")).otherwise(F.col("learned")))
+    chosen = rows.withColumn("method", method).withColumn("pred", F.greatest(pred, F.lit(0.0)))
+    iv = intervals.recalibrate(chosen.select(*KEY, "sb_class", "method", "pred"), models.residuals, cfg)
+    return (chosen.select(*KEY, "sb_class", "method").join(iv.select(*KEY, "pred", "pred_p10", "pred_p90"), KEY)
+            .select(*KEY, "sb_class", "method", "pred", "pred_p10", "pred_p90"))
+
+
+def _trained(spark: SparkSession, base: str, cfg: ForecastConfig) -> tuple[Stages, str, bundles.Bundle]:
+    st, folder = Stages(spark, base, cfg), f"{run_dir(spark, base, 'production_models', cfg)}/models"
+    return st, folder, train_production(st, folder, kept_inputs(feature_selection(spark, base, cfg, st)), cfg)
+
+
+def retrain_models(spark: SparkSession, base: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Train and save the production models; one row per model with what it was trained on."""
+    _, folder, _ = _trained(spark, base, cfg)
+    return spark.read.parquet(f"{folder}/report")
+
+
 def production_forecast(spark: SparkSession, base: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Refit on all labelled history (last 12 labelled weeks held out) and forecast the next 12 weeks."""
-    st = Stages(spark, base, cfg)
-    path = run_dir(spark, base, "production_forecast", cfg)
-    classes = st.classes.select("sku", "sb_class", "lumpy_subtype", "n_pos")
-    matrix = st.feature_matrix.join(classes, "sku", "left")
-    train_end = st.last_t - cfg.horizon
-    split = tr.split_rows(matrix, train_end, F.lit(False), cfg, holdout="last")
-    fut = (future_rows(st).withColumn("target", F.lit(None).cast("double")).join(classes, "sku", "left")
-           .withColumn("role", F.lit("test")))
-    rows = split.rows.unionByName(fut.select(*split.rows.columns))
-    prepared = tr.prepare(tr.Split(rows, split.fit_end, split.validation_start), cfg)
-    regular = prepared.where(F.col("sb_class").isin("Smooth", "Erratic"))
-    sporadic = prepared.where(F.col("sb_class").isin("Intermittent", "Lumpy") & (F.col("n_pos") > 0))
-
-    def scores() -> DataFrame:
-        reg_rows = regular.where(F.col("role") != "fit")
-        if tr.has_rows(regular.where(F.col("role") == "fit")):
-            reg_model = tr.fit_regular(regular, cfg)
-            reg_model.write().overwrite().save(f"{path}/models/regular")
-            r = tr.score_regular(reg_model, reg_rows)
-        else:
-            r = reg_rows.withColumn("pred", tr.naive_equivalent())
-        r = r.withColumn("_src", F.lit("ml"))
-        spo_rows = sporadic.where(F.col("role") != "fit")
-        if _hurdle_fittable(sporadic):
-            occ, vol, shift = tr.fit_hurdle(sporadic, cfg)
-            occ.write().overwrite().save(f"{path}/models/occurrence")
-            vol.write().overwrite().save(f"{path}/models/volume")
-            h = tr.score_hurdle(occ, vol, shift, spo_rows, cfg)
-        else:
-            h = _naive_hurdle(spo_rows)
-        h = h.withColumn("_src", F.lit("hurdle"))
-        cols = [*KEY, "role", "sb_class", "target", "pred", "_src"]
-        return r.select(*cols).unionByName(h.select(*cols))
-
-    scored = stage(spark, f"{path}/scores", scores)
-    latest = baselines.latest_baselines(st.panel, st.last_t, cfg)
-    allrows = (fut.select("sku", "step", *KEY[1:], "sb_class", "lumpy_subtype", "n_pos")
-               .join(scored.where(F.col("role") == "test").select(*KEY, "pred", "_src"), KEY, "left")
-               .join(latest, "sku", "left"))
-    newborn = F.coalesce(F.col("n_pos"), F.lit(0)) == 0
-    is_int = F.col("sb_class") == "Intermittent"
-    method = (F.when(newborn, "zero")
-               .when(is_int & (F.col("naive_last") > 0), "naive")
-               .when((F.col("sb_class") == "Lumpy") & (F.col("lumpy_subtype") == "dead"), "ma4")
-               .otherwise(F.coalesce(F.col("_src"), F.lit("ml"))))
-    pred = (F.when(method == "zero", 0.0).when(method == "naive", F.col("naive_last"))
-             .when(method == "ma4", F.col("ma4_last")).otherwise(F.coalesce(F.col("pred"), F.lit(0.0))))
-    chosen = allrows.withColumn("method", method).withColumn("pred", F.greatest(pred, F.lit(0.0)))
-    # calibration residuals of all methods on the held-out labelled weeks
-    val = (scored.where(F.col("role") == "validation").withColumnRenamed("pred", "learned")
-           .join(st.labelled.select(*KEY, "naive", "ma4"), KEY))
-    res = method_residuals(val, ["naive", "ma4"])
-    iv = intervals.recalibrate(chosen.select(*KEY, "sb_class", "method", "pred"), res, cfg)
-    final = chosen.select(*KEY, "sb_class", "method").join(iv.select(*KEY, "pred", "pred_p10", "pred_p90"), KEY)
-    # the forward planning table, kept with the fitted models of this run
-    return stage(spark, f"{path}/forecast", lambda: final)
+    st, _, models = _trained(spark, base, cfg)
+    return stage(spark, f"{run_dir(spark, base, 'production_forecast', cfg)}/forecast", lambda: forecast_ahead(st, models, cfg))

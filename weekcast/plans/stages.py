@@ -35,14 +35,22 @@ NUMERIC_FEATURES = [c for c in FEATURE_COLUMNS
 
 
 class Stages:
-    """Lazily built DataFrames of one run over the raw tables in ``base``."""
+    """Lazily built DataFrames of one run over the raw tables in ``base``.
+
+    Other ``delivery_lines`` may replace those of the folder; an incremental run
+    passes its stored weekly demand and panel instead.
+    """
 
     def __init__(self, spark: SparkSession, base: str, cfg: ForecastConfig = DEFAULT,
-                 delivery_lines: DataFrame | None = None):
+                 delivery_lines: DataFrame | None = None, weekly: DataFrame | None = None, stored_panel: DataFrame | None = None):
         self.spark = spark
         self.cfg = cfg
         self.src = Sources(spark, base)
         self._lines = delivery_lines
+        if weekly is not None:
+            self.weekly = weekly
+        if stored_panel is not None:
+            self.panel = stored_panel
 
     # ---- lines -----------------------------------------------------------
     @cached_property
