@@ -7,7 +7,8 @@ paragraph on it counts as equally high, so that one very long line does not set
 measure for a page.  A Gaussian filter evens it out over neighbouring lines, and lines
 at or above one standard deviation of the smoothed ratios are clustered as content.
 The innermost container that holds all these lines is the article: its other lines,
-such as headings and short paragraphs, belong to it, too.
+such as headings and short paragraphs, belong to it, too.  Lists that hold nothing but
+links and stay below the same measure are menus wherever they stand.
 
 Elements that are no article by their meaning never give lines: scripts, styles,
 navigation, page headers and footers, asides, forms, and containers whose class,
@@ -19,8 +20,10 @@ headings, only whole class names and usual compounds such as "related-posts" cou
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +38,7 @@ NO_ARTICLE = set("script style noscript template head title nav menu header foot
 BLOCKS = set("address article blockquote body caption center dd details dir div dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr "
              "html legend li main ol p pre search section summary table tbody tfoot thead tr ul".split()) | NO_ARTICLE
 CONTAINERS = set("article main section div body td blockquote".split())
+LISTS = {"ul", "ol"}
 CLOSES_PARAGRAPH = BLOCKS - {"body", "html", "caption", "tbody", "tfoot", "thead", "tr"}
 NO_ARTICLE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banners?|sidebars?|side|widgets?|comments?|commentlist|disqus|replies|respond|"
@@ -54,9 +58,19 @@ COMPOUND_NAMES = re.compile(
     r"sidebar[_-](?:left|right|widget|content)|disqus[_-]thread|comments|respond|sidebar|breadcrumbs?)(?:$|\s)", re.I)
 
 
+# readers' comments are often marked up as articles of their own
+COMMENT_NAMES = re.compile(r"(?:^|\s)(?:(?:user-?)?comments?|reply|replies|comment[_-](?:\d+|body|item|content|text))(?:$|\s)", re.I)
+WORD = re.compile(r"\w")
+NOT_SHOWN = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+
+
 def names_no_article(tag: str, attrs: list, in_article: bool) -> bool:
-    """Whether an element's class, id or role says that it is no part of an article."""
-    if tag in ANY_NAME or tag in ("html", "body", "article", "main"):
+    """Whether an element's class, id, role or style says that it is no part of an article."""
+    if any(k == "hidden" or k == "style" and v and NOT_SHOWN.search(v) for k, v in attrs):
+        return True
+    if tag == "article":
+        return any(v and k in ("class", "id", "itemprop") and COMMENT_NAMES.search(v) for k, v in attrs)
+    if tag in ANY_NAME or tag in ("html", "body", "main"):
         return False
     for key, value in attrs:
         if value and key in ("class", "id", "role"):
@@ -68,45 +82,68 @@ def names_no_article(tag: str, attrs: list, in_article: bool) -> bool:
     return False
 
 
+class Element(NamedTuple):
+    """An open element with what its text inherits."""
+    tag: str
+    outside: bool  # inside something that is no article
+    container: int
+    outer_list: int  # the outermost list around it, 0 for none
+    linked: bool
+
+
+class Line(NamedTuple):
+    text: str
+    tags: int
+    container: int
+    outer_list: int
+    plain: bool  # whether there are words outside links
+
+
 class Lines(HTMLParser):
     """The lines of a page: text, tags and the container that each lies in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether inside something that is no article, container
-        self.lines: list[tuple[str, int, int]] = []
+        self.open = [Element("", False, 0, 0, False)]
+        self.times: Counter[str] = Counter()  # how many of each tag are open
+        self.lines: list[Line] = []
         self.in_article: list[bool] = [False]  # by container: whether it is or lies in an article or main element
         self.parents = [0]  # by container: the one around it; the page itself is 0
+        self.lists = 0
         self.text: list[str] = []
-        self.tags = 0
+        self.tags, self.plain = 0, False
 
     def flush(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
-                self.lines.append((text, self.tags, self.open[-1][2] if self.open else 0))
+                self.lines.append(Line(text, self.tags, self.open[-1].container, self.open[-1].outer_list, self.plain))
             self.text = []
-        self.tags = 0
+        self.tags, self.plain = 0, False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
             if tag in CLOSES_PARAGRAPH:
                 self.leave("p", within=CONTAINERS)
+            if tag == "li":
+                self.leave("li", within=LISTS)
             self.flush()
         elif tag in ("br", "td", "th"):
             self.text.append(" ")
         self.tags += 1
         if tag in VOID:
             return
-        outside, container = self.open[-1][1:] if self.open else (False, 0)
-        if not outside:
-            outside = tag in NO_ARTICLE or names_no_article(tag, attrs, self.in_article[container])
-            outside = outside or any(k == "hidden" for k, _ in attrs)
+        _, outside, container, outer_list, linked = self.open[-1]
+        outside = outside or tag in NO_ARTICLE or names_no_article(tag, attrs, self.in_article[container])
         if tag in CONTAINERS:
             self.in_article.append(self.in_article[container] or tag in ("article", "main"))
             self.parents.append(container)
             container = len(self.in_article) - 1
-        self.open.append((tag, outside, container))
+        if tag in LISTS and not outer_list:
+            self.lists += 1
+            outer_list = self.lists
+        self.times[tag] += 1
+        self.open.append(Element(tag, outside, container, outer_list, linked or tag == "a"))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -121,15 +158,24 @@ class Lines(HTMLParser):
 
     def leave(self, tag: str, within: set | tuple) -> None:
         """Closes the innermost such element, unless one of ``within`` lies between."""
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+        if not self.times[tag]:
+            return
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag == tag:
                 if tag in BLOCKS:
                     self.flush()
+                self.times.subtract(e.tag for e in self.open[i:])
                 del self.open[i:]
                 return
-            if self.open[i][0] in within:
+            if self.open[i].tag in within:
                 return
 
+    def handle_data(self, data: str) -> None:
+        if not self.open[-1].outside:
+            self.text.append(data)
+            if not self.open[-1].linked:
+                self.plain = self.plain or WORD.search(data) is not None
+
     def around(self, container: int) -> list[int]:
         """The containers from the page down to this one."""
         path = [container]
@@ -137,10 +183,6 @@ class Lines(HTMLParser):
             path.append(self.parents[path[-1]])
         return path[::-1]
 
-    def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
-            self.text.append(data)
-
 
 def smoothed(ratio: np.ndarray, sigma: float) -> np.ndarray:
     """Gaussian filter over neighbouring lines, normalised at the ends."""
@@ -150,6 +192,16 @@ def smoothed(ratio: np.ndarray, sigma: float) -> np.ndarray:
     return total / np.convolve(np.ones(len(ratio)), weights)[reach:reach + len(ratio)]
 
 
+def without_menus(lines: list[Line], ratio: np.ndarray, least: float) -> list[Line]:
+    """The lines outside lists of two or more links without other text and with little text per tag."""
+    members: dict[int, list[int]] = {}
+    for i, line in enumerate(lines):
+        if line.outer_list:
+            members.setdefault(line.outer_list, []).append(i)
+    menus = {k for k, own in members.items() if len(own) > 1 and not any(lines[i].plain for i in own) and ratio[own].mean() < least}
+    return [line for line in lines if line.outer_list not in menus]
+
+
 def main_text(html: str | None, sigma: float = SMOOTHING) -> str:
     """The article of a page, one line per block; empty if the page has none."""
     if not html:
@@ -159,10 +211,12 @@ def main_text(html: str | None, sigma: float = SMOOTHING) -> str:
     page.finish()
     if not page.lines:
         return ""
-    ratio = smoothed(np.array([min(len(text) / max(tags, 1), FULL_PARAGRAPH) for text, tags, _ in page.lines]), sigma)
-    chosen = {page.lines[i][2] for i in np.flatnonzero(ratio >= ratio.std())}
+    own = np.array([min(len(line.text) / max(line.tags, 1), FULL_PARAGRAPH) for line in page.lines])
+    ratio = smoothed(own, sigma)
+    lines = without_menus(page.lines, own, ratio.std())
+    chosen = {page.lines[i].container for i in np.flatnonzero(ratio >= ratio.std())}
     if any(page.in_article[c] for c in chosen):
-        return "\n".join(text for text, _, c in page.lines if page.in_article[c])
+        return "\n".join(line.text for line in lines if page.in_article[line.container])
     common = page.around(chosen.pop())
     for c in chosen:
         common = [a for a, b in zip(common, page.around(c)) if a == b]
@@ -170,7 +224,7 @@ def main_text(html: str | None, sigma: float = SMOOTHING) -> str:
     inside = [False] * len(page.parents)
     for c, parent in enumerate(page.parents):
         inside[c] = c == common[-1] or c > 0 and inside[parent]
-    return "\n".join(text for text, _, c in page.lines if inside[c])
+    return "\n".join(line.text for line in lines if inside[line.container])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
