@@ -140,10 +140,15 @@ def lifecycle_features(panel: DataFrame, gap: int = 1) -> DataFrame:
     })
 
 
-def stockout_proxy(panel: DataFrame, gap: int = 1, outside_season_only: bool = False) -> DataFrame:
-    """Zero weeks after steady demand (>= 4 observed weeks, mean > 2), counted over 12 weeks."""
+def stockout_week() -> Column:
+    """Whether a week looks like a stock-out: nothing sold after steady demand (>= 4 observed weeks, mean > 2)."""
     prior = past(12, 1)
-    flag = (units() == 0) & (F.count(units()).over(prior) >= 4) & (F.avg(units()).over(prior) > 2)
+    return (units() == 0) & (F.count(units()).over(prior) >= 4) & (F.avg(units()).over(prior) > 2)
+
+
+def stockout_proxy(panel: DataFrame, gap: int = 1, outside_season_only: bool = False) -> DataFrame:
+    """Suspected stock-out weeks, counted over 12 weeks."""
+    flag = stockout_week()
     if outside_season_only:
         flag = flag & ~F.col("iso_week").between(14, 39)
     flagged = panel.withColumn("_stockout", flag.cast("int"))

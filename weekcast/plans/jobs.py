@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.config import DEFAULT, ForecastConfig
-from weekcast.operators import (analysis, baselines, classify, dimensions, evaluation, features, folds,
-                                intervals, lines, panel, provincial, reporting, scope, selection, vintages)
+from weekcast.operators import (analysis, baselines, censoring, classify, clusters, dimensions, evaluation, features, folds,
+                                intervals, lines, panel, provincial, reporting, returns, scope, selection, sessions, vintages)
 from weekcast.plans.stages import NUMERIC_FEATURES, Stages
 from weekcast.sources.tables import Sources
 
@@ -57,6 +57,16 @@ def lenient_dates(spark, base):
     return lines.parse_lenient(_st(spark, base).src.delivery_lines)
 
 
+def matched_returns(spark, base):
+    """Every returned line with the sale it most likely undoes."""
+    return returns.match_returns(_st(spark, base).typed)
+
+
+def order_sessions(spark, base):
+    """Deliveries of each customer grouped into order sessions."""
+    return sessions.order_sessions(sessions.order_days(_st(spark, base).typed))
+
+
 # ---- dimensions and scope ---------------------------------------------------
 
 def product_dimension(spark, base):
@@ -150,6 +160,16 @@ def weekly_panel(spark, base):
     return _st(spark, base).panel.select(*panel.PANEL_COLUMNS)
 
 
+def repaired_demand(spark, base):
+    """Panel with an estimate of demand in weeks with a suspected stock-out."""
+    return censoring.repaired_demand(_st(spark, base).panel)
+
+
+def repair_error(spark, base):
+    """Error of that estimate, and of taking 0, on weeks whose known sales were hidden."""
+    return censoring.repair_error(_st(spark, base).panel)
+
+
 # ---- features ---------------------------------------------------------------
 
 def _panel_cols(spark, base, cols):
@@ -229,6 +249,22 @@ def class_distribution(spark, base):
     return classify.class_distribution(_st(spark, base).classes)
 
 
+def clustered_products(st: Stages) -> tuple[DataFrame, list[tuple[int, float]]]:
+    """Profiles and groups of the sporadic products, and the mean silhouette per number of groups."""
+    sporadic = classify.route(st.classes).where(F.col("route") == "sporadic")
+    return clusters.cluster(clusters.seasonal_profiles(st.panel, sporadic, st.cfg), st.cfg.seed)
+
+
+def sporadic_clusters(spark, base):
+    """Sporadic products grouped by their seasonal pattern."""
+    return clustered_products(_st(spark, base))[0].select("sku", "cluster", "peak_month", "autocorrelation")
+
+
+def sporadic_cluster_profiles(spark, base):
+    """Size and mean seasonal profile of each group of sporadic products."""
+    return clusters.cluster_profiles(clustered_products(_st(spark, base))[0])
+
+
 def fold_classes(spark, base):
     """Demand class recomputed on each expanding fold's training years."""
     st = _st(spark, base)
@@ -357,6 +393,22 @@ def provincial_accuracy(spark, base):
     return provincial.provincial_accuracy(provincial_forecast(spark, base))
 
 
+def reconciled_forecast(spark, base):
+    """The provinces' own forecasts made to add up to the backtest's national forecast."""
+    from weekcast.plans.forecasting import backtest_forecast
+    st = _st(spark, base)
+    national = backtest_forecast(spark, base).select(*KEY, F.col("pred").alias("pred_national"))
+    rows = provincial.provincial_rows(st.evaluation.select(*KEY, "t"), st.scoped, st.customer_dim, st.bounds[0], st.first_test_t,
+                                      st.last_t, st.cfg, unknown="SIN_DATOS")
+    return provincial.reconciled(rows.withColumnRenamed("own", "pred_own").join(national, KEY))
+
+
+def reconciled_accuracy(spark, base):
+    """WMAPE of the national and provincial forecasts before and after they are made to agree."""
+    from weekcast.plans.forecasting import backtest_forecast
+    return provincial.reconciled_accuracy(reconciled_forecast(spark, base), backtest_forecast(spark, base))
+
+
 def week_context_from_csv(spark, folder):
     """Weather and races per ISO week from the CSV exports in a folder."""
     src = Sources(spark, folder, "csv")

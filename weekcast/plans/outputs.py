@@ -14,7 +14,7 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from weekcast.operators import lines, reporting, scope
+from weekcast.operators import clusters, lines, provincial, reporting, scope
 from weekcast.plans import jobs
 from weekcast.plans.stages import Stages
 from weekcast.session import build_session
@@ -62,6 +62,29 @@ def write_production_forecast(spark: SparkSession, base: str, out: str) -> None:
     write_partitioned(production_forecast(spark, base), f"{out}/production_forecast")
 
 
+def write_reconciled_forecast(spark: SparkSession, base: str, out: str) -> None:
+    """Reconciled forecasts per province and for the nation, with their accuracy before and after."""
+    write_partitioned(jobs.reconciled_forecast(spark, base), f"{out}/reconciled_provinces")
+    provinces = spark.read.parquet(f"{out}/reconciled_provinces")
+    write_partitioned(provincial.reconciled_national(provinces), f"{out}/reconciled_national")
+    jobs.reconciled_accuracy(spark, base).write.mode("overwrite").parquet(f"{out}/reconciled_accuracy")
+
+
+def write_repaired_panel(spark: SparkSession, base: str, out: str) -> None:
+    """The panel with repaired demand, and the repair's error on hidden weeks."""
+    write_partitioned(jobs.repaired_demand(spark, base), f"{out}/repaired_panel")
+    jobs.repair_error(spark, base).write.mode("overwrite").parquet(f"{out}/repair_error")
+
+
+def write_sporadic_clusters(spark: SparkSession, base: str, out: str) -> None:
+    """Groups of sporadic products, their size and mean profile, and the mean silhouette per number of groups."""
+    st = Stages(spark, base)
+    found, silhouettes = jobs.clustered_products(st)
+    found.write.mode("overwrite").parquet(f"{out}/sporadic_clusters")
+    clusters.cluster_profiles(spark.read.parquet(f"{out}/sporadic_clusters")).write.mode("overwrite").parquet(f"{out}/cluster_profiles")
+    spark.createDataFrame(silhouettes, "k int, silhouette double").write.mode("overwrite").parquet(f"{out}/cluster_silhouettes")
+
+
 WRITERS = [write_typed_lines, write_scoped_lines, write_panel, write_feature_matrix, write_planning_table]
 
 
