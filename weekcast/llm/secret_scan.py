@@ -3,14 +3,16 @@
 Three patterns find assignments to password-like names, access keys and long
 hexadecimal strings.  Beyond them, every run of 20 or more key characters that
 mixes letters and digits is tested for randomness within the alphabet it seems
-to use: a chi-squared test that all characters are equally frequent, a runs test
-above and below the alphabet's middle, and the correlation of neighbours.  The
-smallest of the three p-values, times three, speaks against a random string.
+to use: chi-squared tests that all characters, and that capitals, small letters and
+digits, are as frequent as the alphabet has them; a test that runs of one such
+class are not too long; and the correlation of neighbours.  Together they give a
+p-value, which is evenly spread for random strings and tiny for names and paths.
 
 Short strings give weak tests and long ones strong ones, so the decision is made
-per length class: strings are dismissed as ordinary text by the procedure of
-Benjamini and Hochberg, which keeps the share of random strings among the
-dismissed below ``FALSE_DISMISSALS``.  The others count as secrets.
+per length class: the limit of the p-value rises until at most ``FALSE_SHARE`` of
+the strings above it are ordinary.  How many there are random follows from the
+upper half of the p-values, where ordinary strings are missing.  The limit is also
+the share of random strings missed, so it stays within ``MISSED``.
 
 All of it is column expressions; texts never leave the engine.
 """
@@ -20,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 KINDS = ["assign", "access", "hex", "random"]
-FALSE_DISMISSALS = 0.05
+FALSE_SHARE = 0.05
+MISSED = (0.02, 0.1)
 MASK = "[secret]"
 
 # kind: pattern, a quick condition for it, group that must have the least length, least length
@@ -30,11 +33,15 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{24,}", r"[0-9a-f]{24}", 0, 24),
     "random": (r"[A-Za-z0-9+/_=-]{20,}", r"[A-Za-z0-9+/_=-]{20}", 0, 20),
 }
+# characters of one class stand together
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base36": "abcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
+# places of the last character of the first and of the second class
+CLASS_ENDS = {"hex": (10, 16), "base32": (26, 32), "base36": (26, 36), "base64": (26, 52)}
 SPAN = "array<struct<start:bigint,rank:int,end:bigint,found:string>>"
 BINS_PER_DECADE = 20
 
@@ -73,37 +80,57 @@ def upper_tail(z: Column) -> Column:
 
 
 def against_random(found: Column) -> Column:
-    """p-value of the three tests together: small for strings that are not random."""
+    """p-value of the four tests together: small for strings that are not random."""
     def total(values: Column, of) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda a, x: a + of(x))
 
     def characters(bare: Column) -> Column:
-        is_hex = bare.rlike("^[0-9a-f]+$|^[0-9A-F]+$")
-        alphabet = F.when(is_hex, ALPHABETS["hex"]).when(bare.rlike("^[A-Z2-7]+$"), ALPHABETS["base32"]).otherwise(ALPHABETS["base64"])
-        return F.struct(F.regexp_extract_all(F.when(is_hex, F.lower(bare)).otherwise(bare), F.lit("."), F.lit(0)).alias("c"), alphabet.alias("a"))
+        def one_case(small: str) -> Column:
+            return bare.rlike(f"^[0-9{small}]+$|^[0-9{small.upper()}]+$")
+
+        def kind(name: str) -> Column:
+            ends = CLASS_ENDS[name]
+            return F.struct(F.lit(ALPHABETS[name]).alias("a"), F.lit(float(ends[0])).alias("e1"), F.lit(float(ends[1])).alias("e2"))
+
+        base32 = bare.rlike("^[A-Z2-7]+$")
+        alphabet = F.when(one_case("a-f"), kind("hex")).when(base32, kind("base32")).when(one_case("a-z"), kind("base36")).otherwise(kind("base64"))
+        folded = F.when(one_case("a-f") | (one_case("a-z") & ~base32), F.lower(bare)).otherwise(bare)
+        return F.struct(F.regexp_extract_all(folded, F.lit("."), F.lit(0)).alias("c"), alphabet.alias("of"))
 
     def places(g: Column) -> Column:
-        return F.struct(F.transform(g["c"], lambda c: F.position(c, g["a"]).cast("double")).alias("v"),
-                        F.char_length(g["a"]).cast("double").alias("k"), F.size(g["c"]).cast("double").alias("n"))
+        return F.struct(F.transform(g["c"], lambda c: F.position(c, g["of"]["a"]).cast("double")).alias("v"), g["of"]["e1"].alias("e1"), g["of"]["e2"].alias("e2"),
+                        F.char_length(g["of"]["a"]).cast("double").alias("k"), F.size(g["c"]).cast("double").alias("n"))
 
     def sums(g: Column) -> Column:
         v, k, n = g["v"], g["k"], g["n"]
         pairs = F.zip_with(F.slice(v, F.lit(1), F.size(v) - 1), F.slice(v, F.lit(2), F.size(v) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+
+        def apart(p: Column) -> Column:
+            return ((p["a"] > g["e1"]) != (p["b"] > g["e1"])) | ((p["a"] > g["e2"]) != (p["b"] > g["e2"]))
+
         return F.struct(
             k.alias("k"), n.alias("n"), (total(v, lambda x: x) / n).alias("mean"), total(v, lambda x: x * x).alias("squares"),
             total(F.sequence(F.lit(1), k.cast("int")), lambda i: F.pow(F.size(F.filter(v, lambda x: x == i)).cast("double"), F.lit(2.0))).alias("equal"),
-            total(v, lambda x: (x > k / 2).cast("double")).alias("high"),
-            total(pairs, lambda p: ((p["a"] > k / 2) != (p["b"] > k / 2)).cast("double")).alias("changes"),
+            (g["e1"] / k).alias("s1"), ((g["e2"] - g["e1"]) / k).alias("s2"), (1 - g["e2"] / k).alias("s3"),
+            total(v, lambda x: (x <= g["e1"]).cast("double")).alias("n1"), total(v, lambda x: (x > g["e2"]).cast("double")).alias("n3"),
+            total(pairs, lambda p: apart(p).cast("double")).alias("changes"),
             total(pairs, lambda p: p["a"] * p["b"]).alias("products"), (v[0] + F.element_at(v, -1)).alias("ends"))
 
     def scores(g: Column) -> Column:
-        k, n, both = g["k"], g["n"], 2 * g["high"] * (g["n"] - g["high"])
+        k, n = g["k"], g["n"]
+        shares = [g["s1"], g["s2"], g["s3"]]
         z_equal = (g["equal"] * k / n - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
-        z_runs = F.when(both > n, (g["changes"] - both / n) / F.sqrt(both * (both - n) / (n * n * (n - 1)))).otherwise(9.0)
+        chi = sum(F.coalesce(F.try_divide(F.pow(count - n * s, F.lit(2.0)), n * s), F.lit(0.0))
+                  for count, s in zip([g["n1"], n - g["n1"] - g["n3"], g["n3"]], shares))
+        classes = F.when(g["s3"] > 0, F.exp(-chi / 2)).otherwise(2 * upper_tail(F.sqrt(chi)))
+        # neighbours are of one class with probability same; neighbouring pairs share a character
+        same, cubes = sum(s * s for s in shares), sum(s * s * s for s in shares)
+        z_runs = ((n - 1) * (1 - same) - g["changes"]) / F.sqrt((n - 1) * same * (1 - same) + 2 * (n - 2) * (cubes - same * same))
         spread = g["squares"] - n * g["mean"] * g["mean"]
         beside = g["products"] - g["mean"] * (2 * n * g["mean"] - g["ends"]) + (n - 1) * g["mean"] * g["mean"]
         z_serial = F.when(spread > 0, (beside / spread + 1 / n) * F.sqrt(n)).otherwise(9.0)
-        return F.least(F.lit(1.0), 3 * F.least(upper_tail(z_equal), 2 * upper_tail(F.abs(z_runs)), 2 * upper_tail(F.abs(z_serial))))
+        least = F.least(upper_tail(z_equal), classes, upper_tail(z_runs), 2 * upper_tail(F.abs(z_serial)))
+        return F.greatest(1 - F.pow(1 - F.least(least, F.lit(1.0)), F.lit(4.0)), F.lit(1e-15))
 
     value = F.translate(F.regexp_replace(found, "=+$", ""), "-_", "+/")
     for step in (characters, places, sums, scores):
@@ -133,24 +160,27 @@ def with_spans(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_found", bound(both, apart))
 
 
-def dismissal_limits(docs: DataFrame, rate: float = FALSE_DISMISSALS) -> dict[int, float]:
-    """Per length class the p-value up to which strings are dismissed as not random.
+def random_limits(docs: DataFrame, false_share: float = FALSE_SHARE) -> dict[int, float]:
+    """Per length class the p-value above which strings count as random.
 
-    The ranks come from counts in narrow bins of the p-value, so nothing is sorted as a whole.
+    Counts in narrow bins of the p-value are enough, so nothing is sorted as a whole.
     """
     tests = with_spans(docs.select("text")).select(F.explode("_found.more").alias("s")).select("s.class", "s.p")
     width = F.lit(float(BINS_PER_DECADE))
-    bins = tests.groupBy("class", F.ceil(F.log10("p") * width).alias("bin")).agg(F.count("*").alias("n"))
+    bins = tests.groupBy("class", F.ceil(F.log10("p") * width).alias("bin")).agg(F.count("*").alias("n"), F.count_if(F.col("p") > 0.5).alias("upper"))
     own = Window.partitionBy("class")
-    ranked = bins.withColumn("rank", F.sum("n").over(own.orderBy("bin"))).withColumn("all", F.sum("n").over(own))
-    ranked = ranked.withColumn("p", F.pow(F.lit(10.0), F.col("bin") / width))
-    return {r["class"]: r["limit"] for r in ranked.where(F.col("p") <= rate * F.col("rank") / F.col("all"))
-            .groupBy("class").agg(F.max("p").alias("limit")).collect()}
+    above = own.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (bins.withColumn("above", F.sum("n").over(above)).withColumn("random", 2 * F.sum("upper").over(own))
+              .withColumn("p", F.pow(F.lit(10.0), F.col("bin") / width)))
+    clean = F.col("above") - F.col("random") * (1 - F.col("p")) <= false_share * F.col("above")
+    least, most = (F.lit(m) for m in MISSED)
+    limit = F.least(F.greatest(F.min(F.when(clean & (F.col("p") >= least), F.col("p"))), least), most)
+    return {r["class"]: r["limit"] for r in ranked.groupBy("class").agg(F.coalesce(limit, most).alias("limit")).collect()}
 
 
 def scanned(docs: DataFrame) -> DataFrame:
     """Adds ``_spans``: every secret of a text by start, then kind."""
-    limits = dismissal_limits(docs)
+    limits = random_limits(docs)
 
     def plain(s: Column) -> Column:
         return F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"))
