@@ -79,6 +79,8 @@ JOB_FUNCTIONS = {
     "outlier_capping": jobs.outlier_capping,
     "median_imputation": jobs.median_imputation,
     "export_planning_table": jobs.planning_table,
+    "fleet_forecast": jobs.fleet_forecast,
+    "launch_forecast": jobs.launch_forecast,
 }
 
 

@@ -74,19 +74,17 @@ def test_history_features_on_series(spark):
     assert at(df, 0, "lifecycle_ratio") == 1.0 and at(df, 0, "age_weeks") == 0
 
 
-def test_ewm_closed_form_matches_fold(spark):
+@pytest.mark.parametrize("weeks", [120, 4000])
+def test_ewm_closed_form_matches_recursion(spark, weeks):
     import random
     rnd = random.Random(7)
-    vals = [rnd.choice([0, 0, 0, 1, 3, 10, 50]) for _ in range(120)]
-    df = series(spark, vals)
-    out = df.select("t", *[features.ewm_column(n).alias(f"c{n}") for n in (4, 8, 12)],
-                    *[features.ewm_fold_column(n).alias(f"f{n}") for n in (4, 8, 12)]).collect()
-    for r in out:
-        for n in (4, 8, 12):
-            if r[f"f{n}"] is None:
-                assert r[f"c{n}"] is None
-            else:
-                assert math.isclose(r[f"c{n}"], r[f"f{n}"], rel_tol=1e-9, abs_tol=1e-9)
+    vals = [rnd.choice([0, 0, 0, 1, 3, 10, 50]) for _ in range(weeks)]
+    out = series(spark, vals).select("t", *[features.ewm_column(n, weeks - 1).alias(f"c{n}") for n in (4, 8, 12)]).orderBy("t").collect()
+    for n in (4, 8, 12):
+        a, mean = 2 / (n + 1), None
+        for r, units in zip(out, vals):
+            assert r[f"c{n}"] is None if mean is None else math.isclose(r[f"c{n}"], mean, rel_tol=1e-9, abs_tol=1e-9)
+            mean = units if mean is None else a * units + (1 - a) * mean
 
 
 def test_trend_ratio(spark):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekcast.config import DEFAULT, ForecastConfig
-from weekcast.operators.features import series_window, units
+from weekcast.operators.features import decayed_sum, history, series_window, units
 
 def sba_factor(alpha: float) -> float:
     """Syntetos-Boylan bias correction of Croston's forecast."""
@@ -76,6 +76,23 @@ def croston_backtest(panel: DataFrame, skus: DataFrame | None = None, cfg: Forec
     return out.drop("_i", "_q", "_first_u", "_first_q", "_eu", "_eq")
 
 
+def tsb_backtest(panel: DataFrame, last_t: int, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Adds ``tsb``, the Teunter-Syntetos-Babai forecast: mean sale size times the chance of a sale, 0 before the first.
+
+    The chance q is updated every week, so the forecast fades when sales stop:
+    the first sale, in week f (from 0), sets q = 1 / (f + 1), and every later week
+    moves it by ``croston_alpha`` towards 1 or 0.  Hence, after week k,
+        q = (1-alpha)^(k-f) (1 / (f+1) - alpha) + alpha * sum over sale weeks j of (1-alpha)^(k-j)
+    """
+    a = cfg.croston_alpha
+    terms = _croston_terms(panel, a)
+    _, size, _ = _croston_from_frame(history(cfg.gap), a, cfg.horizon)
+    first = F.min(F.when(units() > 0, F.col("t"))).over(history(cfg.gap))
+    recent = decayed_sum((units() > 0).cast("double"), 1.0 - a, last_t, cfg.gap)
+    chance = F.pow(F.lit(1.0 - a), F.col("t") - cfg.gap - first) * (1 / (first + 1) - a) + a * recent
+    return terms.withColumn("tsb", F.coalesce(cfg.horizon * size * chance, F.lit(0.0))).select(*panel.columns, "tsb")
+
+
 def croston_state(panel: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Smoothed size z, interval p and forecasts per SKU over its whole history."""
     a, h = cfg.croston_alpha, cfg.horizon

@@ -42,6 +42,13 @@ def wmape_agg(y: str = "y", p: str = "p") -> Column:
     return 100.0 * F.sum(F.abs(F.col(y) - F.col(p))) / F.greatest(F.sum(F.abs(F.col(y))), F.lit(1.0))
 
 
+def accuracy_by_forecast(rows: DataFrame, forecasts: list[str], actual: str = "actual") -> DataFrame:
+    """(forecast, n_rows, wmape_pct) of several forecast columns on identical rows, those with an actual."""
+    each = F.array(*(F.struct(F.lit(c).alias("forecast"), F.col(c).alias("p")) for c in forecasts))
+    return (rows.where(F.col(actual).isNotNull()).select(F.col(actual).alias("y"), F.inline(each))
+            .groupBy("forecast").agg(F.count(F.lit(1)).alias("n_rows"), wmape_agg().alias("wmape_pct")))
+
+
 def global_metrics(rows: DataFrame, y: str = "y", p: str = "p") -> DataFrame:
     return rows.agg(*metric_aggs(y, p))
 

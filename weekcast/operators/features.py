@@ -52,47 +52,38 @@ def rolling_features(panel: DataFrame, gap: int = 1) -> DataFrame:
     return panel.withColumns(cols)
 
 
-def ewm_column(span: int, gap: int = 1) -> Column:
+def decayed_sum(value: Column, keep: float, last_t: int, gap: int = 1) -> Column:
+    """Sum of value(j) * keep^(k - j) over the weeks j up to k = t - gap, in one pass.
+
+    It is a running sum of value(j) * keep^-j, scaled back by keep^k.  Those powers
+    would leave the range of doubles in a long series, so every stretch of weeks
+    has a running sum of its own, scaled to the stretch's first week.
+    """
+    c = -math.log(keep)
+    stretch = int(600 / c)
+    k, t = F.col("t") - gap, F.col("t")
+    total = F.lit(0.0)
+    for start in range(0, last_t + 1, stretch):
+        own = F.when((t >= start) & (t < start + stretch), value * F.exp(F.lit(c) * (t - start)))
+        total += F.when(k >= start, F.exp(-F.lit(c) * (k - start)) * F.coalesce(F.sum(own).over(history(gap)), F.lit(0.0))).otherwise(0.0)
+    return total
+
+
+def ewm_column(span: int, last_t: int, gap: int = 1) -> Column:
     """Exponentially weighted mean s(t - gap), seeded with the first value.
 
     Closed form of s(k) = a u(k) + (1 - a) s(k-1), s(0) = u(0):
         s(k) = a * sum_j (1-a)^(k-j) u(j) + (1-a)^(k+1) u(0)
-    The sum is a running window sum of u(j) * exp(c j), c = -ln(1 - a), scaled
-    back by exp(-c k).  Units are non-negative, so the sum has no cancellation;
-    one pass replaces the O(T^2) fold.  :func:`ewm_fold_column` is the exact
-    fold for series too long for the exponent range.
+    Units are non-negative, so the sum has no cancellation.
     """
     a = 2.0 / (span + 1)
-    c = -math.log(1.0 - a)
     k = F.col("t") - gap
-    scaled = F.sum(units() * F.exp(F.lit(c) * F.col("t"))).over(history(gap))
     u0 = F.first(units()).over(history(gap))
-    value = F.lit(a) * F.exp(-F.lit(c) * k) * scaled + F.pow(F.lit(1.0 - a), k + 1) * u0
-    return F.when(k >= 0, value)
-
+    return F.when(k >= 0, F.lit(a) * decayed_sum(units(), 1.0 - a, last_t, gap) + F.pow(F.lit(1.0 - a), k + 1) * u0)
 
-def ewm_fold_column(span: int, gap: int = 1, frame_weeks: int | None = None) -> Column:
-    """Exact recursive EWM by folding the collected history (O(T * frame))."""
-    a = 2.0 / (span + 1)
-    frame = history(gap) if frame_weeks is None else past(frame_weeks, gap)
-    hist = F.collect_list(units()).over(frame)
-    folded = F.aggregate(F.slice(hist, 2, F.size(hist)), F.element_at(hist, 1),
-                         lambda s, x: F.lit(a) * x + F.lit(1.0 - a) * s)
-    return F.when(F.size(hist) > 0, folded)
-
-
-def ewm_safe_weeks(span: int) -> int:
-    """Largest week index for which the closed form stays inside double range."""
-    c = -math.log(1.0 - 2.0 / (span + 1))
-    return int(600 / c)
 
-
-def ewm_features(panel: DataFrame, gap: int = 1, last_t: int | None = None) -> DataFrame:
-    cols = {}
-    for n in EWM_SPANS:
-        fast = last_t is not None and last_t <= ewm_safe_weeks(n)
-        cols[f"ewm_{n}w"] = ewm_column(n, gap) if fast else ewm_fold_column(n, gap)
-    return panel.withColumns(cols)
+def ewm_features(panel: DataFrame, last_t: int, gap: int = 1) -> DataFrame:
+    return panel.withColumns({f"ewm_{n}w": ewm_column(n, last_t, gap) for n in EWM_SPANS})
 
 
 def ratio_features(panel: DataFrame, gap: int = 1, compat: bool = False) -> DataFrame:
@@ -183,12 +174,12 @@ HISTORY_FEATURES = [
 ]
 
 
-def history_features(panel: DataFrame, cfg: ForecastConfig = DEFAULT, last_t: int | None = None) -> DataFrame:
+def history_features(panel: DataFrame, last_t: int, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """All history features of the panel in one pass over the per-SKU window."""
     g = cfg.gap
     return (panel.transform(lambda d: lag_features(d, g))
                  .transform(lambda d: rolling_features(d, g))
-                 .transform(lambda d: ewm_features(d, g, last_t))
+                 .transform(lambda d: ewm_features(d, last_t, g))
                  .transform(lambda d: ratio_features(d, g))
                  .transform(lambda d: recency_features(d, g))
                  .transform(lambda d: lifecycle_features(d, g))

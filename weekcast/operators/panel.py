@@ -94,14 +94,27 @@ def week_context(weather: DataFrame, events: DataFrame) -> DataFrame:
         F.coalesce(F.col("had_race"), F.lit(0)).cast("int").alias("had_race"))
 
 
-def dense_panel(weekly: DataFrame, calendar: DataFrame, weather: DataFrame, events: DataFrame) -> DataFrame:
-    """SKU x week grid with explicit zero weeks and the week-level exogenous columns.
+def with_empty_weeks(weekly: DataFrame, calendar: DataFrame, last_t: int, sums: list[str]) -> DataFrame:
+    """(sku, t, sums): each SKU's weekly sums with zeros in the weeks it lacks.
 
     Each SKU's sales weeks are gathered in one array, bounded by the number of
     weeks, and the missing weeks are added to it before it is spread out again.
     So only the sales weeks are shuffled, once and by ``sku``, and the per-SKU
-    windows downstream reuse that partitioning.  Week-level columns come from one
-    broadcast of the calendar (bounded by the number of weeks, too).
+    windows downstream reuse that partitioning.
+    """
+    week_t = F.broadcast(calendar.select("t", "iso_year", "iso_week"))
+    sales = (weekly.join(week_t, ["iso_year", "iso_week"], "inner").groupBy("sku")
+                   .agg(F.collect_list(F.struct("t", *(F.col(c).cast("double").alias(c) for c in sums))).alias("weeks")))
+    missing = F.transform(F.array_except(F.sequence(F.lit(0), F.lit(last_t)), F.col("weeks.t")),
+                          lambda t: F.struct(t.alias("t"), *(F.lit(0.0).alias(c) for c in sums)))
+    return sales.select("sku", F.inline(F.concat("weeks", missing)))
+
+
+def dense_panel(weekly: DataFrame, calendar: DataFrame, weather: DataFrame, events: DataFrame) -> DataFrame:
+    """SKU x week grid with explicit zero weeks and the week-level exogenous columns.
+
+    Week-level columns come from one broadcast of the calendar, which is bounded
+    by the number of weeks.
     """
     n_weeks_row = calendar.agg(F.max("t").alias("m")).first()
     last_t = int(n_weeks_row["m"])
@@ -112,13 +125,7 @@ def dense_panel(weekly: DataFrame, calendar: DataFrame, weather: DataFrame, even
                          F.coalesce(F.col("n_races"), F.lit(0)).cast("long").alias("n_races"),
                          F.coalesce(F.col("race_days"), F.lit(0.0)).alias("race_days"),
                          F.coalesce(F.col("had_race"), F.lit(0)).cast("int").alias("had_race")))
-    week_t = F.broadcast(calendar.select("t", "iso_year", "iso_week"))
-    sums = ["units", "net_amount", "discount_wavg"]
-    sales = (weekly.join(week_t, ["iso_year", "iso_week"], "inner").groupBy("sku")
-                   .agg(F.collect_list(F.struct("t", *(F.col(c).cast("double").alias(c) for c in sums))).alias("weeks")))
-    missing = F.transform(F.array_except(F.sequence(F.lit(0), F.lit(last_t)), F.col("weeks.t")),
-                          lambda t: F.struct(t.alias("t"), *(F.lit(0.0).alias(c) for c in sums)))
-    return (sales.select("sku", F.inline(F.concat("weeks", missing)))
+    return (with_empty_weeks(weekly, calendar, last_t, ["units", "net_amount", "discount_wavg"])
                 .join(F.broadcast(week_cols), "t", "inner")
                 .select("sku", "iso_year", "iso_week", "t",
                         F.coalesce(F.col("units"), F.lit(0.0)).alias("units"),

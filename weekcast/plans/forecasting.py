@@ -11,11 +11,13 @@ import datetime as dt
 import hashlib
 from pathlib import Path
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.config import DEFAULT, ForecastConfig
-from weekcast.models import bundle as bundles, training as tr
+from weekcast.models import attribution, bundle as bundles, training as tr
+from weekcast.models.volume import QuantileForest
 from weekcast.operators import baselines, classify, evaluation, folds, intervals, panel, selection, stacking
 from weekcast.plans.stages import CATEGORICAL_FEATURES, FEATURE_COLUMNS, NUMERIC_FEATURES, Stages
 from weekcast.session import shared_dir
@@ -194,6 +196,37 @@ def hurdle_model(spark: SparkSession, base: str, cfg: ForecastConfig = DEFAULT)
         *KEY, F.col("target").alias("actual"), "p_occurrence", "volume", "pred")
 
 
+def explained_sporadic_forecasts(spark: SparkSession, base: str, cfg: ForecastConfig = DEFAULT, draws: int = 8) -> DataFrame:
+    """Units that each input adds to or takes from the hurdle model's forecast, both models taken together.
+
+    Where no hurdle model could be fitted the naive forecast is explained, whose only input is the 12-week mean.
+    """
+    def build() -> DataFrame:
+        fitted = f"{run_dir(spark, base, 'hurdle_model', cfg)}/model"
+        _scored_hurdle(spark, base, cfg)  # fits and saves the models unless that is done
+        st = Stages(spark, base, cfg)
+        rows = ModelRun(st).sporadic_rows()
+        if _exists(spark, f"{fitted}/occurrence/metadata"):
+            model = tr.Hurdle(PipelineModel.load(f"{fitted}/occurrence"), QuantileForest.load(f"{fitted}/volume", spark))
+            inputs = sum(tr.model_inputs(kept_inputs(feature_selection(spark, base, cfg, st))), [])
+        else:
+            model, inputs = None, ["roll_12w"]
+
+        def score(d: DataFrame) -> DataFrame:
+            return tr.score_hurdle(model, d, cfg) if model else d.withColumn("pred", tr.naive_equivalent())
+
+        others = attribution.background_rows(rows.where(F.col("role") != "test"), inputs, draws, cfg.seed)
+        return attribution.shapley_values(rows.where(F.col("role") == "test"), KEY, inputs, score, others, cfg.seed)
+
+    return stage(spark, f"{run_dir(spark, base, 'explained_sporadic_forecasts', cfg)}/draws={draws}", build)
+
+
+def sporadic_input_ranking(spark: SparkSession, base: str) -> DataFrame:
+    """Mean absolute units that each input moves the forecasts of sporadic products by."""
+    return (explained_sporadic_forecasts(spark, base).groupBy("feature")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.avg(F.abs("contribution")).alias("mean_abs_contribution")))
+
+
 def hurdle_intervals(spark: SparkSession, base: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Soft and hard gated P10-P90 from residual quantiles of positive validation rows."""
     scored = _scored_hurdle(spark, base, cfg)

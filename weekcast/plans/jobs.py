@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekcast.config import DEFAULT, ForecastConfig
-from weekcast.operators import (analysis, baselines, censoring, classify, clusters, dimensions, evaluation, features, folds,
-                                intervals, lines, panel, provincial, reporting, returns, scope, selection, sessions, vintages)
+from weekcast.operators import (analysis, baselines, censoring, classify, clusters, dimensions, evaluation, features, fleet, folds,
+                                intervals, launches, lines, panel, provincial, reporting, returns, scope, selection, sessions, vintages)
 from weekcast.plans.stages import NUMERIC_FEATURES, Stages
 from weekcast.sources.tables import Sources
 
@@ -409,6 +409,31 @@ def reconciled_accuracy(spark, base):
     return provincial.reconciled_accuracy(reconciled_forecast(spark, base), backtest_forecast(spark, base))
 
 
+def fleet_forecast(spark, base):
+    """Forecasts of rare, large fleet orders at each test-year week, with the actual total."""
+    st = _st(spark, base)
+    bounds = panel.week_bounds(st.fleet_weekly)
+    if bounds is None:
+        raise ValueError("no fleet lines to forecast from")
+    return fleet.fleet_forecast(st.fleet_weekly, panel.week_calendar(spark, *bounds), (bounds[1] - bounds[0]).days // 7, st.cfg)
+
+
+def fleet_accuracy(spark, base):
+    """WMAPE of the three fleet forecasts on identical rows."""
+    return evaluation.accuracy_by_forecast(fleet_forecast(spark, base), ["naive", "croston", "tsb"])
+
+
+def launch_forecast(spark, base):
+    """Forecasts of products launched in the test year from the launch curve of earlier products."""
+    st = _st(spark, base)
+    return launches.launch_forecast(st.panel, st.first_test_t, st.last_t, st.cfg)
+
+
+def launch_accuracy(spark, base):
+    """WMAPE of the launch forecast, the naive one and 0 on identical rows."""
+    return evaluation.accuracy_by_forecast(launch_forecast(spark, base).withColumn("zero", F.lit(0.0)), ["pred", "naive", "zero"])
+
+
 def week_context_from_csv(spark, folder):
     """Weather and races per ISO week from the CSV exports in a folder."""
     src = Sources(spark, folder, "csv")

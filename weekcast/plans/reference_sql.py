@@ -959,3 +959,42 @@ PLANNING_TABLE_SQL = _with(*_EVAL_CHAIN, CUSTOMERS, PROFILE) + """SELECT e.sku,
 FROM ev e LEFT JOIN classes c USING (sku) LEFT JOIN pdim d USING (sku) LEFT JOIN profile pr USING (sku)"""
 
 BY_JOB["export_planning_table"] = PLANNING_TABLE_SQL
+
+FLEET_FORECAST_SQL = FLEET_WEEKLY_SQL.replace("SELECT sku, iso_year, iso_week, count(*)", ", fleet AS (SELECT sku, iso_year, iso_week, count(*)").rstrip() + """),
+edges AS (SELECT min(m) AS lo, max(m) AS hi FROM (
+  SELECT strptime(iso_year || '-' || lpad(iso_week::VARCHAR, 2, '0') || '-1', '%G-%V-%u')::DATE AS m FROM fleet)),
+weeks AS (
+  SELECT (row_number() OVER (ORDER BY m) - 1)::INT AS t, isoyear(m)::INT AS iso_year, weekofyear(m)::INT AS iso_week
+  FROM edges, generate_series(lo, hi, INTERVAL 7 DAY) g(m)),
+panel AS (
+  SELECT s.sku, w.t, w.iso_year, w.iso_week, coalesce(f.units, 0) AS units
+  FROM (SELECT DISTINCT sku FROM fleet) s CROSS JOIN weeks w LEFT JOIN fleet f USING (sku, iso_year, iso_week)),
+""" + WINDOWS + ", " + CROSTON + """,
+chance AS (
+  SELECT sku, t, list_reduce(list({'t': t, 'sold': units > 0, 'q': 0.0::DOUBLE}) OVER (PARTITION BY sku ORDER BY t
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         lambda acc, x: {'t': x.t, 'sold': x.sold, 'q': CASE
+           WHEN acc.q = 0 AND x.sold THEN 1 / (x.t + 1) WHEN x.sold THEN acc.q + 0.1 * (1 - acc.q) ELSE 0.9 * acc.q END},
+         {'t': -1, 'sold': false, 'q': 0.0::DOUBLE}).q AS q
+  FROM panel)
+SELECT w.sku, w.iso_year, w.iso_week, w.naive, CASE WHEN w.t >= 12 THEN coalesce(12 * zp.z / zp.p, 0) ELSE 0 END AS croston,
+  coalesce(12 * zp.z * q, 0) AS tsb, w.target AS actual
+FROM win w JOIN cro USING (sku, t) JOIN chance USING (sku, t) WHERE w.iso_year = 2024"""
+
+LAUNCH_FORECAST_SQL = _with(*_PANEL_CHAIN, WINDOWS)[:-1] + """,
+first AS (SELECT sku, min(t) FILTER (WHERE units > 0) AS f FROM panel GROUP BY sku),
+test AS (SELECT count(*) FILTER (WHERE iso_year < 2024) AS t0 FROM weeks),
+means AS (
+  SELECT t - f AS age, avg(units) AS m FROM panel JOIN first USING (sku), test
+  WHERE f BETWEEN 52 AND t0 - 1 AND t BETWEEN f AND t0 - 1 GROUP BY age),
+curve AS (
+  SELECT a AS age, coalesce(m, (SELECT arg_max(m, age) FROM means)) AS m FROM range(0, 80) r(a) LEFT JOIN means ON age = a),
+so_far AS (
+  SELECT p.*, f, sum(units) OVER (PARTITION BY p.sku ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS sold
+  FROM win p JOIN first USING (sku))
+SELECT sku, iso_year, iso_week, (t - f)::INT AS age_weeks,
+  coalesce(sold * (SELECT sum(m) FROM curve WHERE age BETWEEN t - f + 1 AND t - f + 12)
+           / (SELECT sum(m) FROM curve WHERE age <= t - f - 1), naive) AS pred, naive, target AS actual
+FROM so_far, test WHERE iso_year = 2024 AND f >= t0 AND t > f"""
+
+BY_JOB.update({"fleet_forecast": FLEET_FORECAST_SQL, "launch_forecast": LAUNCH_FORECAST_SQL})

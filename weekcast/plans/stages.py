@@ -93,6 +93,13 @@ class Stages:
         shared_dir(self.spark)
         return panel.weekly_demand(self.scoped).checkpoint()
 
+    @cached_property
+    def fleet_weekly(self) -> DataFrame:
+        """Weekly sums of fleet lines, checkpointed for the same reason."""
+        shared_dir(self.spark)
+        fleet = scope.fleet_lines(self.typed, self.src.trade_customers, self.src.channel_map, self.cfg)
+        return scope.fleet_weekly_demand(fleet).checkpoint()
+
     # ---- calendar and panel ---------------------------------------------
     @cached_property
     def bounds(self):
@@ -133,7 +140,7 @@ class Stages:
         """Panel with history features, naive/MA4 and the (nullable) target, all rows."""
         h = self.cfg.horizon
         frame = features.series_window().rowsBetween(1, h)
-        return (features.history_features(self.panel, self.cfg, self.last_t)
+        return (features.history_features(self.panel, self.last_t, self.cfg)
                 .transform(lambda d: features.naive_baselines(d, self.cfg))
                 .withColumn("target", F.when(F.count(features.units()).over(frame) == h,
                                              F.sum(features.units()).over(frame))))
