@@ -48,3 +48,26 @@ def test_near_vectors_equal_brute_force(spark):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert vector_dedup.near_vectors(none).count() == vector_search.top_k(none, F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_top_k_of_flat_repeated_and_short_vectors(spark):
+    rng = np.random.default_rng(5)
+    flat = rng.normal(size=(300, 2)) @ rng.normal(size=(2, 6))
+    flat[100:200] = flat[7]
+    rows = [(i, x.tolist(), 1) for i, x in enumerate(flat)] + [(1000 + i, [0.0, 0.5 * i], None) for i in range(0, 40)]
+    found = {}
+    for r in vector_search.top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0, k=5).collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
+    whole = {i: np.floor(64 * np.array(x)).astype(int) for i, x, _ in rows}
+    for q in (i for i in whole if i % 20 == 0):
+        best = sorted((-int(whole[q] @ x), i) for i, x in whole.items() if i != q and len(x) == len(whole[q]))[:5]
+        assert sorted(found[q]) == [(n, i, -s) for n, (s, i) in enumerate(best, 1)]
+
+
+def test_few_candidates_are_scored():
+    rng = np.random.default_rng(6)
+    x = np.floor(64 * rng.normal(size=(2000, 16))).astype(np.int64)
+    pivots = x[:14].astype(float)
+    far, ids = np.linalg.norm(x[:, None] - pivots, axis=2), np.arange(len(x))
+    found = vector_search.best_of_block(x[:50], far[:50], ids[:50], x, far, ids, pivots, 20)
+    assert np.mean([scored for _, _, scored in found]) < len(x) / 4

@@ -1,10 +1,12 @@
 """Exact top-k search by inner product, with a table of distances to pivots that rules candidates out.
 
-An inner product follows from lengths and a distance: 2 q.x = |q|^2 + |x|^2 - |q - x|^2.
-By the triangle inequality the distance is at least |d(q, p) - d(x, p)| for every
-pivot p, so the largest of these differences gives an upper bound of the score.
-Candidates are scored in the order of their bounds until no bound can reach the
-k-th score found; what is left cannot enter the result.
+An inner product follows from lengths and a distance: 2 q.x = |q|^2 + |x|^2 - |q - x|^2,
+so the least distance that two vectors can have gives the highest score.  Each pivot
+bounds that distance by |d(q, p) - d(x, p)|; all pivots together allow a greater
+bound, the greatest that follows from the table: their distances fix where a vector
+lies in the space that the pivots span and how far it is from that space, but not in
+which direction.  Candidates are scored in the order of their bounds until no bound can
+reach the k-th score found; what is left cannot enter the result.
 
 Queries and candidates are dealt into blocks, and a task holds one block of each.
 Each task returns at most k rows per query.
@@ -22,9 +24,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from weekcast.llm.graph import checkpointed, group_bounds, per_group
 from weekcast.llm.vectors import as_binary, as_matrix, usable_vectors
 
-CANDIDATE_BLOCK = 8192
-QUERY_BLOCK = 1024
-PIVOTS = 32
+CANDIDATE_BLOCK = 16384
+QUERY_BLOCK = 4096
+QUERIES_AT_ONCE = 64
+PIVOTS_PER_DIMENSION = 7 / 8
 PIVOT_SAMPLE = 2000
 
 
@@ -46,20 +49,31 @@ def integer_vectors(vectors: DataFrame, scale: int) -> DataFrame:
             .mapInArrow(run, "vec_id long, dims int, vector binary"))
 
 
-def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS, sample: int = PIVOT_SAMPLE) -> dict[int, np.ndarray]:
-    """Per vector length, up to ``pivots`` far-apart vectors out of a hashed sample of ``sample`` rows."""
+def choose_pivots(vectors: DataFrame, per_dimension: float = PIVOTS_PER_DIMENSION, sample: int = PIVOT_SAMPLE) -> dict[int, np.ndarray]:
+    """Per vector length, pivots out of a hashed sample of ``sample`` rows, each as far as possible from the space of those before."""
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("dims", "vector").collect()
     chosen = {}
     for dims in {r.dims for r in rows}:
         x = np.array([np.frombuffer(r.vector, np.int64) for r in rows if r.dims == dims], dtype=np.float64)
-        picked, nearest = [0], np.linalg.norm(x - x[0], axis=1)
-        while len(picked) < pivots and nearest.max() > 0:
-            picked.append(int(nearest.argmax()))
-            nearest = np.minimum(nearest, np.linalg.norm(x - x[picked[-1]], axis=1))
-        chosen[dims] = x[picked]
+        picked, rest, longest = [], x.copy(), (x ** 2).sum(1).max()
+        while len(picked) < ceil(per_dimension * dims):
+            far = (rest ** 2).sum(1)
+            best = int(far.argmax())
+            if far[best] <= 1e-6 * longest:
+                break
+            picked.append(best)
+            axis = rest[best] / np.sqrt(far[best])
+            rest -= np.outer(rest @ axis, axis)
+        if picked:
+            chosen[dims] = x[picked]
     return chosen
 
 
+def pivots_of(pivots: dict[int, np.ndarray], dims: int) -> np.ndarray:
+    """The pivots of a vector length; one unit vector for a length that the sample lacked."""
+    return pivots.get(dims, np.eye(1, dims))
+
+
 def with_pivot_distances(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
     """Adds the pivot table: the distance of each vector to every pivot of its length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,50 +81,56 @@ def with_pivot_distances(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> D
             dims = batch.column("dims").to_numpy()
             for d in np.unique(dims):
                 part = batch.filter(pa.array(dims == d))
-                x, p = as_matrix(part.column("vector"), np.int64).astype(np.float64), pivots.get(int(d), np.zeros((1, int(d))))
-                far = np.stack([np.linalg.norm(x - row, axis=1) for row in p], axis=1)
-                yield part.append_column("to_pivots", as_binary(far))
+                x, p = as_matrix(part.column("vector"), np.int64).astype(np.float64), pivots_of(pivots, int(d))
+                square = (x ** 2).sum(1)[:, None] + (p ** 2).sum(1) - 2 * x @ p.T
+                yield part.append_column("to_pivots", as_binary(np.sqrt(np.maximum(square, 0))))
 
     return vectors.mapInArrow(run, "vec_id long, dims int, vector binary, to_pivots binary")
 
 
+def places(square: np.ndarray, far: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """Each vector's place in the space of the pivots and, last, its distance from that space.
+
+    ``square`` holds the squared lengths, ``far`` the distances to the pivots ``p``.
+    The inner product of two places is the highest that the vectors can have.
+    """
+    products = (square[:, None] + (p ** 2).sum(1) - far ** 2) / 2
+    inside = np.linalg.solve(np.linalg.cholesky(p @ p.T), products.T).T
+    # rounded up, so that no bound is too low
+    outside = np.maximum(square - (inside ** 2).sum(1), 0) + 1e-9 * square
+    return np.column_stack([inside, np.sqrt(outside)])
+
+
 def best_of_block(q: np.ndarray, q_far: np.ndarray, q_ids: np.ndarray, x: np.ndarray, x_far: np.ndarray, x_ids: np.ndarray,
-                  k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(query index, vec_ids, scores) of each query's k best candidates; ``x_ids`` ascend."""
+                  pivots: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Per query the vec_ids and scores of its k best candidates, and how many candidates were scored."""
     top = max(float(np.abs(q).max()), float(np.abs(x).max()), 1.0)
-    kind = np.float64 if top * top * q.shape[1] < 2 ** 52 else np.int64
+    kind = np.float64 if top * top * q.shape[1] < 2 ** 52 else np.int64  # exact either way
     exact_x, exact_q = x.astype(kind), q.astype(kind)
     q2, x2 = (q.astype(np.float64) ** 2).sum(1), (x.astype(np.float64) ** 2).sum(1)
-    slack = np.float32(1e-6 * max(q_far.max(), x_far.max()))  # of distances kept in single precision
-    q_far, x_far = q_far.astype(np.float32), np.ascontiguousarray(x_far.T, dtype=np.float32)
-    apart, gap = np.empty(len(x), np.float32), np.empty(len(x), np.float32)
-    for i in range(len(q)):
-        apart.fill(0)
-        for p, far in enumerate(x_far):
-            np.subtract(far, q_far[i, p], out=gap)
-            np.maximum(apart, np.abs(gap, out=gap), out=apart)
-        least = np.maximum(apart - slack, 0).astype(np.float64)
-        bound = (q2[i] + x2 - least ** 2) / 2 + 1e-9 * (q2[i] + x2 + 1)
-        bound[x_ids == q_ids[i]] = -np.inf
-        ids, scores, step = np.empty(0, np.int64), np.empty(0, kind), 4 * k
-        left = np.flatnonzero(np.isfinite(bound))
-        while len(left):
-            now, left = left, left[:0]
-            if len(now) > step and (not len(ids) or len(now) <= len(x) // 8):
-                cut = np.argpartition(-bound[now], step - 1)
-                now, left = now[cut[:step]], now[cut[step:]]
-            # when many are left, one product over the whole block costs less than picking them
-            new = (exact_x @ exact_q[i])[now] if len(now) > len(x) // 8 else exact_x[now] @ exact_q[i]
-            ids, scores = np.concatenate([ids, x_ids[now]]), np.concatenate([scores, new])
-            if len(ids) > 8 * k:
-                high = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
-                ids, scores = ids[high], scores[high]
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(ids) == k:
-                left = left[bound[left] >= scores[-1]]
-            step *= 4
-        yield i, ids, scores
+    q_place, x_place = places(q2, q_far, pivots), places(x2, x_far, pivots).T
+    for start in range(0, len(q), QUERIES_AT_ONCE):
+        bounds = q_place[start:start + QUERIES_AT_ONCE] @ x_place
+        for i, bound in enumerate(bounds, start):
+            bound += 1e-9 * (q2[i] + x2 + 1)
+            left = np.flatnonzero(x_ids != q_ids[i])
+            ids, scores, step, scored = np.empty(0, np.int64), np.empty(0, kind), 4 * k, 0
+            while len(left):
+                now, left = left, left[:0]
+                if len(now) > step:
+                    cut = np.argpartition(-bound[now], step - 1)
+                    now, left = now[cut[:step]], now[cut[step:]]
+                scored += len(now)
+                ids, scores = np.concatenate([ids, x_ids[now]]), np.concatenate([scores, exact_x[now] @ exact_q[i]])
+                if len(ids) > k:
+                    high = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
+                    ids, scores = ids[high], scores[high]
+                best = np.lexsort((ids, -scores))[:k]
+                ids, scores = ids[best], scores[best]
+                if len(ids) == k:
+                    left = left[bound[left] >= scores[-1]]
+                step *= 2
+            yield ids, scores, scored
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) -> DataFrame:
@@ -126,7 +146,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) ->
     """
     rows = checkpointed(integer_vectors(vectors.select("vec_id", "embedding"), scale).groupBy("vec_id")
                         .agg(F.min_by(F.struct("dims", "vector"), F.struct("dims", "vector")).alias("v")).select("vec_id", "v.*"))
-    table = checkpointed(with_pivot_distances(rows, choose_pivots(rows)))
+    pivots = choose_pivots(rows)
+    table = checkpointed(with_pivot_distances(rows, pivots))
     n_queries, n = table.where(is_query).count(), table.count()
     q_blocks, x_blocks = max(1, ceil(n_queries / QUERY_BLOCK)), max(1, ceil(n / CANDIDATE_BLOCK))
     part = F.xxhash64("vec_id")
@@ -145,10 +166,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) ->
             if not len(q) or not len(x):
                 continue
             vector, far = as_matrix(part.column("vector"), np.int64), as_matrix(part.column("to_pivots"), np.float64)
-            found = list(best_of_block(vector[q], far[q], ids[q], vector[x], far[x], ids[x], k))
+            found = list(best_of_block(vector[q], far[q], ids[q], vector[x], far[x], ids[x], pivots_of(pivots, vector.shape[1]), k))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(ids[q], [len(f[1]) for f in found])), pa.array(np.concatenate([f[1] for f in found])),
-                 pa.array(np.concatenate([f[2] for f in found]).astype(np.int64))], ["query_id", "vec_id", "score"])
+                [pa.array(np.repeat(ids[q], [len(f[0]) for f in found])), pa.array(np.concatenate([f[0] for f in found])),
+                 pa.array(np.concatenate([f[1] for f in found]).astype(np.int64))], ["query_id", "vec_id", "score"])
 
     found = per_group(queries.unionByName(others), ["dims", "q", "x"], run, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
