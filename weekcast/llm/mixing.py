@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from weekcast.llm.columns import beside_others
 from weekcast.llm.graph import checkpointed, small_side
 
 WEIGHTS = (3, 1, 2)
@@ -151,8 +152,12 @@ def mix_plan(docs: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as it is taken; columns unchanged."""
+    """The documents of the mix, each as often as it is taken; columns unchanged, whatever the others are called.
+
+    Null and empty texts are never taken; rows without a source are one source.  Rows
+    that repeat a doc_id are taken together.  An empty table gives an empty result.
+    """
     rows = checkpointed(sized(docs.select("doc_id", "text", "source")).select("doc_id", "_source", "_size", "_weight", "_key"))
     limits = sampling_limits(rows, source_targets(rows.groupBy("_source").agg(F.sum("_size").alias("source_size"))))
-    return (takes(limits, sized(docs)).where("_copies > 0 and _size > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    return beside_others(docs, ["doc_id", "text", "source"], lambda d: takes(limits, sized(d)).where("_copies > 0 and _size > 0").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))))

@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from weekcast.llm.columns import beside_others
 from weekcast.llm.graph import checkpointed, connected_components, group_bounds, in_block_pairs, per_group, roots, small_side
 from weekcast.llm.words import shingle_hashes, text_batches
 
@@ -222,8 +223,13 @@ def without_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT)
 
     The one with the smallest doc_id stays.  Of rows that repeat that doc_id and its
     text one stays; different texts with one doc_id are different documents.  Rows
-    with a null doc_id all stay.
+    with a null doc_id all stay.  Null and empty texts are no duplicates of one another.
+    An empty table gives an empty result.
     """
+    return beside_others(docs, ["doc_id", "text"], lambda d: _without_near_duplicates(d, percent))
+
+
+def _without_near_duplicates(docs: DataFrame, percent: int) -> DataFrame:
     text = F.xxhash64(F.col("text").cast("string"))
     if docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text).alias("a"), F.max(text).alias("b")).where("a != b").isEmpty():
         return _first_of_each(docs, percent)

@@ -21,6 +21,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from weekcast.llm.columns import beside_others
+
 KINDS = ["assign", "access", "hex", "random"]
 FALSE_SHARE = 0.05
 MISSED = (0.02, 0.1)
@@ -218,10 +220,16 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """The documents with every secret replaced by ``[secret]``; columns unchanged, ``n_chars`` counted anew.
+    """The documents with every secret replaced by ``[secret]``; other columns unchanged, but ``n_chars`` counted anew.
 
-    Overlapping secrets are replaced together.  Texts without secrets stay as they are.
+    Overlapping secrets are replaced together.  Texts without secrets, null and empty
+    ones included, stay as they are, and repeated rows stay repeated.  An empty table
+    gives an empty result.
     """
+    return beside_others(docs, ["text", "n_chars"], _masked)
+
+
+def _masked(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
 
     def add(done: Column, s: Column) -> Column:
@@ -233,4 +241,4 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     out = scanned(docs).withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.size("_spans") > 0, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+    return out
