@@ -410,11 +410,11 @@ def reconciled_accuracy(spark, base):
 
 
 def fleet_forecast(spark, base):
-    """Forecasts of rare, large fleet orders at each test-year week, with the actual total."""
+    """Forecasts of rare, large fleet orders at each test-year week, with the actual total; empty without fleet lines."""
     st = _st(spark, base)
     bounds = panel.week_bounds(st.fleet_weekly)
     if bounds is None:
-        raise ValueError("no fleet lines to forecast from")
+        return spark.createDataFrame([], "sku string, iso_year int, iso_week int, naive double, croston double, tsb double, actual double")
     return fleet.fleet_forecast(st.fleet_weekly, panel.week_calendar(spark, *bounds), (bounds[1] - bounds[0]).days // 7, st.cfg)
 
 
