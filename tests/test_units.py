@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from weekcast.functions import dates
 from weekcast.functions.exprs import fold_ascii
 from weekcast.functions.quantiles import exact_quantiles
-from weekcast.operators import (analysis, baselines, classify, evaluation, features, panel, reporting,
+from weekcast.operators import (analysis, baselines, classify, evaluation, features, lines, panel, reporting,
                                 selection)
 
 X = [0, 0, 4, 0, 0, 0, 6, 0, 2, 0, 0, 0, 0, 8]
@@ -38,6 +38,19 @@ def test_spanish_dates(spark):
                        None, None]
 
 
+def test_date_texts_are_parsed_once_per_line(spark, capsys):
+    text = F.concat(F.lit("lunes, "), F.col("id").cast("string"), F.lit(" de junio de 2021"))
+    raw = spark.range(1, 4).select(F.col("id").alias("line_id"), text.alias("delivery_date_text"), F.lit("A").alias("note_series"),
+                                   F.lit("P").alias("product_code"), F.lit("C").alias("customer_code"), F.lit(1.0).alias("units"),
+                                   F.lit(1.0).alias("net_amount"), F.lit(0.0).alias("discount2_pct"), F.lit(0).cast("timestamp").alias("loaded_at"))
+    typed = lines.typed_lines(raw).where((F.col("iso_year") >= 2021) & (F.col("iso_week") > 1))
+    assert sorted(r["delivery_date"].day for r in typed.collect()) == [1, 2, 3]
+    capsys.readouterr()
+    typed.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("regexp_") == 4  # year, day, and the month, which is checked first
+
+
 def test_iso_keys_and_working_days(spark):
     df = spark.createDataFrame([(dt.date(2021, 1, 3),)], "d date")
     r = df.select(dates.iso_year(F.col("d")).alias("y"), dates.iso_week(F.col("d")).alias("w")).first()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weekcast.functions import dates
+from weekcast.functions.exprs import computed_once
 from weekcast.functions.quantiles import exact_quantiles
 
 HOME_NAME = "ESPAÑA"
@@ -23,14 +24,14 @@ def analysis_star(current: DataFrame, customers: DataFrame, product_dim: DataFra
     names = (countries.groupBy("country_code").agg(F.min("country_name").alias("_name"))
              .select("country_code",
                      F.when(F.col("_name") == DAMAGED_HOME_NAME, HOME_NAME).otherwise(F.col("_name")).alias("_name")))
-    d = dates.parse_lenient_date(F.col("delivery_date_text"))
-    base = (current.select("line_id", "delivery_date_text", F.trim("product_code").alias("sku"), "customer_code",
-                           "units", "net_amount")
+    d = F.col("delivery_date")
+    base = (computed_once(current, "delivery_date", dates.parse_lenient_date(F.col("delivery_date_text")))
+            .select("line_id", "delivery_date", F.trim("product_code").alias("sku"), "customer_code", "units", "net_amount")
             .join(flags, "sku", "inner")
             .join(cust, "customer_code", "inner")
             .join(F.broadcast(names), "country_code", "left"))
     return base.select(
-        "line_id", d.alias("delivery_date"),
+        "line_id", "delivery_date",
         F.year(d).cast("int").alias("cal_year"), F.month(d).cast("int").alias("cal_month"),
         "sku", "customer_code", "country_code",
         F.coalesce("_name", F.lit(OTHER_COUNTRY)).alias("country_name"),
