@@ -199,12 +199,16 @@ def test_coverage_and_band(spark):
     assert cov == [999.0, 0.0, 50.0]
 
 
-def test_fortnightly_buckets(spark):
+def test_fortnightly_buckets(spark, capsys):
     days = ["2024-01-03", "2024-01-07", "2024-01-08", "2024-01-21", "2024-02-20"]
     star = spark.createDataFrame([(dt.date.fromisoformat(d), 108, 1.0, "No", "DEALER") for d in days],
                                  "delivery_date date, country_code int, units double, obsolete_flag string, customer_type string")
-    got = {r["bucket_end"].isoformat(): r["units"] for r in analysis.fortnightly_channel_demand(star).collect()}
+    buckets = analysis.fortnightly_channel_demand(star)
+    got = {r["bucket_end"].isoformat(): r["units"] for r in buckets.collect()}
     assert got == {"2024-01-07": 2.0, "2024-01-21": 2.0, "2024-02-04": 0.0, "2024-02-18": 0.0, "2024-03-03": 1.0}
+    capsys.readouterr()
+    buckets.explain()
+    assert "obsolete_flag" not in capsys.readouterr().out  # the lines are not read again for each use of the buckets
 
 
 def test_hindsight_ties_go_to_ml(spark):

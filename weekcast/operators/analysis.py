@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from weekcast.functions import dates
 from weekcast.functions.exprs import computed_once
 from weekcast.functions.quantiles import exact_quantiles
+from weekcast.session import shared_dir
 
 HOME_NAME = "ESPAÑA"
 DAMAGED_HOME_NAME = "ESPAA"
@@ -68,18 +69,21 @@ def fortnightly_channel_demand(star: DataFrame, home: int = 108, fleet_type: str
 
     The first bucket of a channel ends on the first Sunday on or after its
     earliest date.  Buckets are generated per channel with ``sequence`` over
-    the (small) per-channel date range and left-joined to the sums.
+    the (small) per-channel date range and left-joined to the sums.  Both the
+    date range and the sums come from one table of daily sums.
     """
-    lines = _home_active(star, home).withColumn(
-        "channel", F.when(F.col("customer_type") == fleet_type, "FLEET").otherwise("REGULAR"))
+    shared_dir(star.sparkSession)
+    channel = F.when(F.col("customer_type") == fleet_type, "FLEET").otherwise("REGULAR")
+    days = (_home_active(star, home).groupBy(channel.alias("channel"), "delivery_date").agg(F.sum("units").alias("units"))
+            .checkpoint())
     first_sunday = F.next_day(F.date_sub(F.col("_first"), 1), "Sun")
-    bounds = lines.groupBy("channel").agg(F.min("delivery_date").alias("_first"), F.max("delivery_date").alias("_last")) \
+    bounds = days.groupBy("channel").agg(F.min("delivery_date").alias("_first"), F.max("delivery_date").alias("_last")) \
         .withColumn("_anchor", first_sunday)
     n_buckets = F.ceil(F.datediff(F.col("_last"), F.col("_anchor")) / 14.0)
     grid = bounds.select("channel", "_anchor",
                          F.explode(F.sequence(F.lit(0), F.greatest(n_buckets, F.lit(0)).cast("int"))).alias("_b"))
     grid = grid.select("channel", F.date_add(F.col("_anchor"), F.col("_b") * 14).alias("bucket_end"))
-    with_anchor = lines.join(F.broadcast(bounds.select("channel", "_anchor")), "channel")
+    with_anchor = days.join(F.broadcast(bounds.select("channel", "_anchor")), "channel")
     k = F.greatest(F.ceil(F.datediff(F.col("delivery_date"), F.col("_anchor")) / 14.0), F.lit(0)).cast("int")
     sums = (with_anchor.withColumn("bucket_end", F.date_add(F.col("_anchor"), k * 14))
             .groupBy("channel", "bucket_end").agg(F.sum("units").alias("units")))
