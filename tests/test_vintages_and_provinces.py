@@ -40,7 +40,7 @@ def test_without_later_versions_known_equals_final(spark, sf_small):
     assert rows.where(F.abs(F.coalesce("pred_known", F.lit(0.0)) - F.col("p")) > 1e-6).count() == 0
 
 
-def test_provincial_forecasts(spark):
+def test_provincial_forecasts(spark, capsys):
     scoped = spark.createDataFrame([
         ("p", "a", 2023, 50, 6.0), ("p", "b", 2023, 50, 2.0), ("p", "b", 2024, 4, 3.0), ("p", "x", 2024, 1, 9.0), ("p", "b", 2024, 1, -5.0),
     ], "sku string, customer_code string, iso_year int, iso_week int, units double")
@@ -51,6 +51,9 @@ def test_provincial_forecasts(spark):
     assert got == {"A": (0.75, 30.0, 6.0, 0.0), "B": (0.25, 10.0, 2.0, 3.0)}
     accuracy = {r["forecast"]: r["wmape_pct"] for r in provincial.provincial_accuracy(out).collect()}
     assert accuracy == {"pred_split": pytest.approx(100 * 37 / 3), "pred_own": pytest.approx(100 * 7 / 3)}
+    capsys.readouterr()
+    out.explain()
+    assert "customer_code" not in capsys.readouterr().out  # shares and demand share one table of weekly sums
 
 
 def test_untidy_csv_headers(spark, tmp_path):
