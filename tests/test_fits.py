@@ -1,6 +1,26 @@
 """How fits read their rows, and the fill values learned for them, on made-up rows."""
 
+from pyspark.sql import functions as F
+
 from weekcast.models import training
+from weekcast.plans.stages import CATEGORICAL_FEATURES
+
+
+def test_regular_fit_computes_its_rows_once(spark):
+    """However many passes a fit needs, the rows behind it are computed a single time."""
+    n, seen = 400, spark.sparkContext.accumulator(0)
+
+    def demand(i):
+        seen.add(1)
+        return float(i * 37 % 11 + 1)
+
+    numeric, _ = training.model_inputs()
+    inputs = {c: F.rand(k) * 10 for k, c in enumerate(numeric)} | {c: F.when(F.col("id") % 3 == 0, "a").otherwise("b") for c in CATEGORICAL_FEATURES}
+    rows = spark.range(n).withColumns(inputs | {"role": F.lit("fit"), "target": F.udf(demand, "double")("id")})
+    model = training.fit_regular(rows)
+    assert seen.value == n
+    scored = training.score_regular(model, rows)
+    assert scored.where("pred > 0").count() == n
 
 
 def test_typical_values(spark):
