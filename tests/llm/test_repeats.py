@@ -69,3 +69,16 @@ def test_index_counts_occurrences():
             for symbol in text[at:at + n][::-1]:
                 low, high = index.extend(low, np.array([symbol])), index.extend(high, np.array([symbol]))
             assert high[0] - low[0] == sum(joined.startswith(joined[at:at + n], i) for i in range(701))
+
+
+def test_tables_that_grow_with_the_texts_are_not_broadcast(spark, capsys):
+    rows = [(i, r[1]) for i, r in enumerate(sample())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("doc_id", "coalesce(text, '') as text").selectExpr("*", "xxhash64(text) as print")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        repeats.repeated_ranges(docs).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan

@@ -24,13 +24,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from weekcast.llm.graph import checkpointed
+from weekcast.llm.hash_filter import marked, packed_bits
 from weekcast.llm.words import byte_hashes, mix, text_batches, word_bounds
 
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 COUNT = "decimal(19,0)"
 SLICES = 64
-FILTER_BITS = 27
-BLOCK_BITS = 13
 
 _U = np.uint64
 _STEPS = np.array([pow(0xA0761D6478BD642F, k + 1, 1 << 64) for k in range(16)], dtype=_U)
@@ -71,8 +70,7 @@ class Words:
         """
         out = [np.ones(len(self.start), bool), np.append(self.joined, False)]
         for size, common in enumerate(filters, 2):
-            at = (self.phrases(size) >> _U(64 - FILTER_BITS)).astype(np.int64)
-            out[-1] &= (common[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)
+            out[-1] &= marked(common, self.phrases(size))
             out.append(out[-1] & np.append(out[-1][1:], False))
         return out
 
@@ -89,28 +87,14 @@ def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
 
 
 def common_phrases(docs: DataFrame, size: int, filters: list[Broadcast], least: int) -> np.ndarray:
-    """A bit for the hash of every phrase of ``size`` words that occurs at least ``least`` times, packed into 2 ** FILTER_BITS bits."""
+    """A bit for the hash of every phrase of ``size`` words that occurs at least ``least`` times."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, words in word_batches(batches):
             found, n = np.unique(words.phrases(size)[words.possible([f.value for f in filters])[-1]], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["phrase", "n"])
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = []
-            for bits in batch.column("bits"):
-                own = np.zeros(1 << BLOCK_BITS, bool)
-                own[bits.values.to_numpy()] = True
-                packed.append(np.packbits(own).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("block"), pa.array(packed, pa.binary())], ["block", "bits"])
-
     often = docs.mapInArrow(run, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    place = often.select(F.shiftrightunsigned("phrase", 64 - FILTER_BITS).alias("bit"))
-    blocks = place.groupBy(F.shiftright("bit", BLOCK_BITS).alias("block")).agg(F.collect_set(F.col("bit").bitwiseAND((1 << BLOCK_BITS) - 1)).alias("bits"))
-    packed = np.zeros((1 << FILTER_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
-    for row in blocks.mapInArrow(pack, "block long, bits binary").toLocalIterator():
-        packed[row["block"]] = np.frombuffer(row["bits"], np.uint8)
-    return packed.ravel()
+    return packed_bits(often, "phrase")
 
 
 def windows(docs: DataFrame, longest: int, least: int) -> DataFrame:

@@ -13,6 +13,9 @@
    ``length`` words that occur twice are reported.
 4. A group with very many different stretches would not fit a shard.  The single
    windows of those stretches are counted by hash instead.
+
+Which groups are shared, and which stretches are wanted, is told to the tasks by
+filters of fixed size, as tables of them would grow with the texts.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from weekcast.llm.graph import checkpointed, group_bounds, per_group, small_side
+from weekcast.llm.hash_filter import marked, packed_bits
 from weekcast.llm.words import mix, text_batches, word_hashes
 
 LENGTH = 35
@@ -73,17 +77,23 @@ def stretches(words: np.ndarray, first: np.ndarray, length: int) -> tuple[np.nda
     return start, stop + length, groups[low[start]].view(np.int64)
 
 
+def placed_stretches(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Words of some texts and the start, end, group, text and place of their stretches."""
+    words, first = word_hashes(data, offsets, keep_case=True)
+    start, end, group = stretches(words, first, length)
+    text = np.searchsorted(first, start, side="right") - 1
+    return words, start, end, group, text, (start - first[text]) << PLACE_BITS | (end - start)
+
+
 def text_cuts(docs: DataFrame, length: int) -> DataFrame:
     """(doc_id, print, cuts) of every text with a window; a cut is a stretch's group, content hash and place."""
     schema = "doc_id long, print long, cuts array<struct<group:bigint,content:bigint,place:bigint>>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_batches(batches, "text"):
-            words, first = word_hashes(data, offsets, keep_case=True)
-            start, end, group = stretches(words, first, length)
+            words, start, end, group, text, place = placed_stretches(rows, data, offsets, length)
             content = range_hashes(words, start, end).view(np.int64)
-            bounds = np.searchsorted(start, first)
-            place = (start - first[np.searchsorted(first, start, side="right") - 1]) << PLACE_BITS | (end - start)
+            bounds = np.searchsorted(text, np.arange(rows.num_rows + 1))
             cuts = pa.StructArray.from_arrays([pa.array(group), pa.array(content), pa.array(place)], ["group", "content", "place"])
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("print"), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), cuts)],
                                              ["doc_id", "print", "cuts"])
@@ -91,6 +101,17 @@ def text_cuts(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(run, schema).where(F.size("cuts") > 0)
 
 
+def of_groups(cuts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The cuts of the given groups, and perhaps some others."""
+    bits = cuts.sparkSession.sparkContext.broadcast(packed_bits(groups, "group"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(marked(bits.value, batch.column("group").to_numpy().view(_U))))
+
+    return cuts.mapInArrow(run, cuts.schema)
+
+
 class FmIndex:
     """Counts occurrences of patterns in a sequence of small whole numbers by backward search.
 
@@ -196,48 +217,56 @@ def shard_parts(length: int):
         bounds = group_bounds(table)
         for lo, hi in zip(bounds[:-1], bounds[1:]):
             shard = table.slice(lo, hi - lo)
-            group, content, times = (shard.column(c).to_numpy() for c in ("group", "content", "n"))
+            group, content = (shard.column(c).to_numpy() for c in ("group", "content"))
             # a stretch comes once, however often the row of its document was repeated
             one = np.unique(np.stack([group, content]), axis=1, return_index=True)[1]
             words = [np.frombuffer(w.as_buffer(), dtype=np.uint64) for w in shard.column("words").take(pa.array(one))]
-            group, content, times = group[one], content[one], times[one]
-            # stretches that occur more often stand twice in the index; a zero ends each
-            twice = np.flatnonzero(times > 1)
-            held = [*words, *(words[i] for i in twice)]
-            size = np.array([len(w) for w in held])
+            group, content = group[one], content[one]
+            # a zero ends each stretch
+            size = np.array([len(w) for w in words])
             ends = np.cumsum(size + 1) - 1
-            values, symbols = np.unique(np.concatenate(held), return_inverse=True)
+            symbols = np.unique(np.concatenate(words), return_inverse=True)[1]
             text = np.zeros(ends[-1] + 1, np.int64)
             inner = np.ones(len(text), bool)
             inner[ends] = False
             text[inner] = symbols + 1
             index = FmIndex(text, int(size.max()) + 1)
-            start, end = (ends - size)[:len(one)], ends[:len(one)]
-            own, begin, upto = repeated_parts(index, text, start, end, length)
+            start = ends - size
+            own, begin, upto = repeated_parts(index, text, start, ends, length)
             yield pa.RecordBatch.from_arrays([pa.array(group[own]), pa.array(content[own]), pa.array(begin - start[own]), pa.array(upto - start[own])],
                                              ["group", "content", "start", "end"])
 
     return run
 
 
-def stretch_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(group, content, n, words) of the wanted stretches (doc_id, print, place, ...) from their documents."""
-    lists = wanted.groupBy("doc_id", "print").agg(F.collect_list(F.struct("group", "content", "n", "place")).alias("cuts"))
-    held = docs.join(small_side(lists), ["doc_id", "print"])
+def place_names(doc_id: np.ndarray, text: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Hash of each place in a text of a document."""
+    return mix(sum(x.view(_U) * step for x, step in zip((doc_id, text, place), _STEPS)))
+
+
+def stretch_words(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """(group, content, words) of the stretches at the wanted places (doc_id, print, place), and perhaps of some others.
+
+    The texts are cut again, which costs less than moving them to their wanted places.
+    """
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = place_names(*(batch.column(c).to_numpy() for c in ("doc_id", "print", "place")))
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64))], ["name"])
+
+    places = wanted.select("doc_id", "print", "place").mapInArrow(named, "name long")
+    bits = docs.sparkSession.sparkContext.broadcast(packed_bits(places, "name"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_batches(batches, "text"):
-            words, first = word_hashes(data, offsets, keep_case=True)
-            cuts = rows.column("cuts")
-            flat = cuts.flatten()
-            sizes = np.diff(cuts.offsets.to_numpy())
-            place = flat.field("place").to_numpy()
-            start = np.repeat(first[:-1], sizes) + (place >> PLACE_BITS)
-            end = start + (place & (1 << PLACE_BITS) - 1)
-            own = pa.array([words[a:b].tobytes() for a, b in zip(start, end)], pa.binary())
-            yield pa.RecordBatch.from_arrays([flat.field("group"), flat.field("content"), flat.field("n"), own], ["group", "content", "n", "words"])
+            words, start, end, group, text, place = placed_stretches(rows, data, offsets, length)
+            doc_id, prints = (rows.column(c).to_numpy()[text] for c in ("doc_id", "print"))
+            at = np.flatnonzero(marked(bits.value, place_names(doc_id, prints, place)))
+            content = range_hashes(words, start[at], end[at]).view(np.int64)
+            own = pa.array([words[a:b].tobytes() for a, b in zip(start[at], end[at])], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(group[at]), pa.array(content), own], ["group", "content", "words"])
 
-    return held.select("text", "cuts").mapInArrow(run, "group long, content long, n long, words binary")
+    return docs.mapInArrow(run, "group long, content long, words binary")
 
 
 def counted_windows(words: DataFrame, length: int) -> DataFrame:
@@ -253,13 +282,13 @@ def counted_windows(words: DataFrame, length: int) -> DataFrame:
             at = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             start = at + np.repeat(np.concatenate([[0], ends[:-1]]), sizes)
             window = range_hashes(np.concatenate(own), start, start + length).view(np.int64)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(row)) for c in ("group", "content", "n")), pa.array(at), pa.array(window)],
-                                             ["group", "content", "n", "start", "window"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(row)) for c in ("group", "content")), pa.array(at), pa.array(window)],
+                                             ["group", "content", "start", "window"])
 
-    windows = words.dropDuplicates(["group", "content"]).mapInArrow(run, "group long, content long, n long, start long, window long")
+    windows = words.dropDuplicates(["group", "content"]).mapInArrow(run, "group long, content long, start long, window long")
     windows = checkpointed(windows)
-    often = windows.groupBy("group", "window").agg(F.sum("n").alias("times")).where("times > 1").select("group", "window")
-    return windows.join(small_side(often), ["group", "window"]).select("group", "content", "start", (F.col("start") + length).alias("end"))
+    often = windows.groupBy("group", "window").agg(F.count("*").alias("times")).where("times > 1").select("group", "window")
+    return windows.join(often, ["group", "window"]).select("group", "content", "start", (F.col("start") + length).alias("end"))
 
 
 def repeated_ranges(docs: DataFrame, length: int = LENGTH, shard_stretches: int = SHARD_STRETCHES) -> DataFrame:
@@ -267,7 +296,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, shard_stretches: int
     cuts = checkpointed(text_cuts(docs, length))
     each = cuts.select("doc_id", "print", F.inline("cuts"))
     groups = each.groupBy("group").agg(F.count("*").alias("times"), F.min("content").alias("a"), F.max("content").alias("b")).where("times > 1")
-    shared = checkpointed(each.join(small_side(checkpointed(groups.select("group", (F.col("a") != F.col("b")).alias("differ")))), "group"))
+    groups = checkpointed(groups.select("group", (F.col("a") != F.col("b")).alias("differ")))
+    shared = checkpointed(of_groups(each, groups).join(groups, "group"))
     begin, size = F.shiftright("place", PLACE_BITS), F.col("place").bitwiseAND((1 << PLACE_BITS) - 1)
     whole = shared.where("not differ").select("doc_id", "print", begin.alias("start"), (begin + size).alias("end"))
 
@@ -275,13 +305,15 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, shard_stretches: int
              .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "print", "place")).alias("at")).select("group", "content", "n", "at.*"))
     found = checkpointed(found)
     crowded = checkpointed(found.groupBy("group").count().where(F.col("count") > shard_stretches).select("group"))
-    words = checkpointed(stretch_words(docs, found))
+    words = checkpointed(stretch_words(docs, found, length))
     n_shards = max(1, -(-found.count() // shard_stretches))
     shards = words.join(small_side(crowded), "group", "left_anti").withColumn("shard", F.pmod(F.xxhash64("group"), F.lit(n_shards)))
     parts = per_group(shards, ["shard"], shard_parts(length), "group long, content long, start long, end long")
     parts = parts.unionByName(counted_windows(words.join(small_side(crowded), "group", "left_semi"), length))
+    # a stretch that occurs more than once repeats as a whole
+    parts = parts.unionByName(found.where("n > 1").select("group", "content", F.lit(0).cast("long").alias("start"), size.alias("end")))
     parts = parts.groupBy("group", "content").agg(F.collect_set(F.struct("start", "end")).alias("parts"))
-    inner = (shared.where("differ").join(small_side(checkpointed(parts)), ["group", "content"])
+    inner = (shared.where("differ").join(parts, ["group", "content"])
              .select("doc_id", "print", begin.alias("from"), F.inline("parts"))
              .select("doc_id", "print", (F.col("from") + F.col("start")).alias("start"), (F.col("from") + F.col("end")).alias("end")))
     return whole.unionByName(inner).groupBy("doc_id", "print").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
