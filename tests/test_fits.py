@@ -28,3 +28,10 @@ def test_typical_values(spark):
                                  "a int, b double, c double, d double")
     assert training.typical_values(rows, ["a", "b", "c", "d"]) == {"a": 2.0, "b": 20.0, "c": 0.0, "d": 4.0}
     assert training.typical_values(rows.limit(0), ["a", "b"]) == {"a": 0.0, "b": 0.0}
+
+
+def test_fits_use_all_cores(spark):
+    """Rows enough for several cores are not left to one, few rows are not scattered, and many need tasks of bounded size."""
+    cores = spark.sparkContext.defaultParallelism
+    parts = {n: training.in_full_tasks(spark.range(0, n, 1, 4 * cores)).rdd.getNumPartitions() for n in (0, 1_500, 2_000 * cores, 20_000 * 3 * cores)}
+    assert parts == {0: 1, 1_500: 1, 2_000 * cores: cores, 20_000 * 3 * cores: 3 * cores}
