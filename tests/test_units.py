@@ -38,6 +38,20 @@ def test_spanish_dates(spark):
                        None, None]
 
 
+def test_dates_in_the_usual_form_are_cut_at_spaces(spark, capsys):
+    """Only other texts need the general patterns; both ways read the same dates."""
+    day = dt.date(2021, 7, 5)
+    texts = {"lunes, 5 de julio de 2021": day, "lunes, 05 de JULIO de 2021": day, "lunes,  5 de julio de 2021": day, "lunes, 5\tde julio de 2021\n": day,
+             "lunes 5, 5 de julio de 2021": day, ", 5 de julio de 2021": day, "lunes, 5 of julio in 2021": day, "a, b, 5 de julio de 2021": None,
+             "lunes, 5 de julio de 20211": None, "lunes, +5 de julio de 2021": None, "lunes, 32 de julio de 2021": None, "lunes, 5 de nada de 2021": None}
+    read = spark.createDataFrame([(t,) for t in texts], "t string").select("t", dates.parse_spanish_date(F.col("t")).alias("d"))
+    assert {r["t"]: r["d"] for r in read.collect()} == texts
+    capsys.readouterr()
+    read.explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("substring_index") < plan.index("regexp_extract")
+
+
 def test_date_texts_are_parsed_once_per_line(spark, capsys):
     text = F.concat(F.lit("lunes, "), F.col("id").cast("string"), F.lit(" de junio de 2021"))
     raw = spark.range(1, 4).select(F.col("id").alias("line_id"), text.alias("delivery_date_text"), F.lit("A").alias("note_series"),
