@@ -31,7 +31,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 REMEMBERED_WORDS = 200_000
 REMEMBERED_LENGTH = 48
 TABLE_CHARACTERS = 255
-BATCH_CHARACTERS = 1_000_000
+BATCH_CHARACTERS = 250_000
 WORDS_IN_STEP = 10_000
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE = 5
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
